@@ -1,0 +1,63 @@
+"""A Bloom filter of key values, built and probed with DataFrame operations.
+
+The filter is ``m`` bits stored as at most ``m / 64`` rows of
+``(word, bits)``; its size is fixed by the expected key count and the bits
+per key, not by the data, so it can be broadcast safely.  A key whose bits
+are not all set is certainly absent; a key whose bits are all set is
+probably present (false-positive rate about ``(1 - e^(-k n / m))^k``).
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _positions(key: Column, m_bits: int, k: int) -> Column:
+    """The ``k`` bit positions of a key (double hashing of two 64-bit hashes)."""
+    h1 = F.xxhash64(key)
+    h2 = F.xxhash64(key, F.lit(0x5BD1E995))
+    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
+                       lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(m_bits)))
+
+
+def sizing(expected_keys: int, bits_per_key: int) -> tuple[int, int]:
+    """Bits (a multiple of 64) and hash count for a filter."""
+    m = max(64, int(math.ceil(expected_keys * bits_per_key / 64.0)) * 64)
+    k = max(1, int(round(bits_per_key * math.log(2))))
+    return m, k
+
+
+def build(keys: DataFrame, column: str, m_bits: int, k: int) -> DataFrame:
+    """The filter of the non-null values of ``column`` as ``(word, bits)`` rows."""
+    pos = (keys.select(F.col(column).alias("key")).filter(F.col("key").isNotNull())
+           .select(F.explode(_positions(F.col("key"), m_bits, k)).alias("pos")))
+    return (pos.select(F.expr("pos div 64").alias("word"),
+                       F.expr("shiftleft(1L, CAST(pos % 64 AS INT))").alias("bit"))
+            .groupBy("word").agg(F.bit_or("bit").alias("bits")))
+
+
+# Largest filter shipped to every executor; bigger filters are joined by word.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def certainly_absent(df: DataFrame, column: str, bloom: DataFrame, m_bits: int,
+                     k: int) -> DataFrame:
+    """Rows of ``df`` whose non-null ``column`` is certainly not in the filter.
+
+    ``df`` must have a column ``__n`` (a row weight); rows are keyed by
+    ``column`` and tested once per key.  The filter's size is known from
+    ``m_bits``, so it is broadcast only when that size is small; otherwise
+    the probe joins it by word, which hashes evenly.
+    """
+    probes = (df.select(column, "__n").filter(F.col(column).isNotNull())
+              .select(column, "__n", F.explode(_positions(F.col(column), m_bits, k)).alias("pos"))
+              .select(column, "__n", F.expr("pos div 64").alias("word"),
+                      F.expr("CAST(pos % 64 AS INT)").alias("offset")))
+    hit = F.coalesce(F.expr("(shiftright(bits, offset) & 1L) = 1L"), F.lit(False))
+    side = F.broadcast(bloom) if m_bits // 8 <= MAX_BROADCAST_BYTES else bloom
+    tested = probes.join(side, "word", "left")
+    return (tested.groupBy(column, "__n").agg(F.bool_and(hit).alias("maybe_present"))
+            .filter(~F.col("maybe_present")).select(column, "__n"))
