@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 
 
 def _positions(key: Column, m_bits: int, k: int) -> Column:
-    """The ``k`` bit positions of a key (double hashing of two 64-bit hashes)."""
-    h1 = F.xxhash64(key)
-    h2 = F.xxhash64(key, F.lit(0x5BD1E995))
+    """The ``k`` bit positions of a key (double hashing of two 64-bit hashes).
+
+    Both hashes are reduced modulo ``m_bits`` first, so the combination
+    ``h1 + i * h2`` stays far from the 64-bit limit.
+    """
+    m = F.lit(m_bits).cast("long")
+    h1 = F.pmod(F.xxhash64(key), m)
+    h2 = F.pmod(F.xxhash64(key, F.lit(0x5BD1E995)), m - 1) + 1
     return F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                       lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(m_bits)))
+                       lambda i: F.pmod(h1 + i.cast("long") * h2, m))
 
 
 def sizing(expected_keys: int, bits_per_key: int) -> tuple[int, int]:
