@@ -26,7 +26,7 @@ from linesman.plans import football as fb
 from linesman.plans.cleaning import STATS_COLUMNS
 from linesman.session import fresh_location
 from linesman.sinks import issue_log
-from linesman.sinks.targets import LoadResult, load_summary, refresh_table
+from linesman.sinks.targets import LoadResult, load_summary, refresh_table, run_status
 from linesman.sources.tables import QUALITY_ERRORS, read_football, read_table
 
 VIEW_NAME = "PlayerDenormalizedView"
@@ -185,13 +185,17 @@ def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_i
     orphans = orphan_audit_of(loaded)
     publish_view(spark, layout, view_clock)
 
+    # The report describes this run, so it is taken now (eight and five
+    # rows) rather than left lazy over targets a later run may replace.
+    orphans = spark.createDataFrame(orphans.collect(), orphans.schema)
     per_child = orphans.groupBy(F.col("child_table").alias("table_name")).agg(
         F.sum("orphan_rows").alias("orphans"))
-    status = "SUCCESS" if loads and all(r.success for r in loads) else "PARTIAL SUCCESS"
+    status = run_status(loads)
     summary = (load_summary(spark, loads).join(per_child, "table_name", "left")
                .select("table_name", "expected", "actual", "success", "error",
                        F.coalesce(F.col("orphans"), F.lit(0)).cast("long").alias("orphans"),
                        F.lit(status).alias("run_status")))
+    summary = spark.createDataFrame(summary.collect(), summary.schema)
     return RefreshReport(loads, issues, orphans, summary)
 
 
@@ -302,7 +306,7 @@ def run_summary(spark: SparkSession, source: str, root: str | None = None,
     st = fb.stage(read_football(spark, source), as_of)
     report = run_refresh(spark, st, layout, run_id, _history(spark, source), view_clock=as_of)
     succeeded = sum(1 for r in report.loads if r.success)
-    status = "SUCCESS" if report.loads and succeeded == len(report.loads) else "PARTIAL SUCCESS"
+    status = run_status(report.loads)
     totals = report.orphans.agg(F.sum("orphan_rows").cast("long").alias("orphans"))
     return totals.select(
         F.lit(succeeded).cast("int").alias("tables_succeeded"),

@@ -54,3 +54,8 @@ def refresh_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
 
 def load_summary(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     return spark.createDataFrame([r.as_row() for r in results], LOAD_SUMMARY_SCHEMA)
+
+
+def run_status(results: list[LoadResult]) -> str:
+    """``SUCCESS`` only when there were loads and every one succeeded."""
+    return "SUCCESS" if results and all(r.success for r in results) else "PARTIAL SUCCESS"
