@@ -431,9 +431,17 @@ def assemble_profile(teams: DataFrame, players: DataFrame, stats: DataFrame,
     ``transfers`` may hold rows of other players; they are aggregated per
     player before the left joins, so no stat row is ever joined on its own.
     """
+    return profile_from_totals(teams, players, stats_by_player(stats), transfers, as_of,
+                               countries)
+
+
+def profile_from_totals(teams: DataFrame, players: DataFrame, totals: DataFrame,
+                        transfers: DataFrame, as_of: Column,
+                        countries: Sequence[tuple[str, str]] = VIEW_COUNTRIES) -> DataFrame:
+    """The reporting view from per-player totals (see :func:`stats_by_player`)."""
     players = players.select("PlayerID", "Name", "TeamID", "DateOfBirth")
     joined = (attach_team(teams, players)
-              .join(stats_by_player(stats), "PlayerID", "left")
+              .join(totals, "PlayerID", "left")
               .join(arrivals(teams, transfers, countries), "PlayerID", "left"))
     minutes = F.coalesce(F.col("minutes"), F.lit(0))
     age = year_difference("DateOfBirth", as_of)

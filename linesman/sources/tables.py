@@ -54,3 +54,12 @@ def read_football(spark: SparkSession, source: str) -> FootballInputs:
         stats=read_table(spark, source, PLAYER_STATS),
         transfers=read_table(spark, source, PLAYER_TRANSFERS),
     )
+
+
+def table_glob(source: str, name: str) -> str:
+    """A glob matching exactly one table, usable as a streaming file source.
+
+    File stream sources take folders or globs, not single files; the
+    one-character class keeps the pattern equal to the table's own name.
+    """
+    return f"{source.rstrip('/')}/{name}.parque[t]"
