@@ -121,6 +121,19 @@ def orphan_audit_of(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def orphan_rows_per_table(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per child table, rows with at least one dangling foreign key (each row once)."""
+    parts = []
+    for child in fb.TABLE_ORDER:
+        keys = [k for k in fb.FOREIGN_KEYS if k.child == child]
+        if not keys:
+            continue
+        checks = [(k.column, fk.key_domain(tables[k.parent], k.parent_column)) for k in keys]
+        parts.append(fk.rows_with_orphans(tables[child], checks)
+                     .select(F.lit(child).alias("table_name"), "orphan_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def approx_orphans_of(tables: dict[str, DataFrame], bits_per_key: int = 16) -> DataFrame:
     """Orphan estimates per foreign key against Bloom filters of the parent keys.
 
@@ -183,13 +196,13 @@ def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_i
              for name, df in _cleaned_tables(st, mode).items()]
     loaded = {name: spark.read.parquet(layout.target(name)) for name in fb.TABLE_ORDER}
     orphans = orphan_audit_of(loaded)
+    dangling_rows = orphan_rows_per_table(loaded)
     publish_view(spark, layout, view_clock)
 
     # The report describes this run, so it is taken now (eight and five
     # rows) rather than left lazy over targets a later run may replace.
     orphans = spark.createDataFrame(orphans.collect(), orphans.schema)
-    per_child = orphans.groupBy(F.col("child_table").alias("table_name")).agg(
-        F.sum("orphan_rows").alias("orphans"))
+    per_child = dangling_rows.withColumnRenamed("orphan_rows", "orphans")
     status = run_status(loads)
     summary = (load_summary(spark, loads).join(per_child, "table_name", "left")
                .select("table_name", "expected", "actual", "success", "error",

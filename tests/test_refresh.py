@@ -93,3 +93,12 @@ def test_view_follows_reloaded_targets(spark, source, scratch):
     players = spark.read.parquet(layout.target(fb.PLAYERS)).filter("PlayerID <> 12")
     players.checkpoint().write.mode("overwrite").parquet(layout.target(fb.PLAYERS))
     assert spark.table(refresh.VIEW_NAME).count() == 3
+
+
+def test_summary_counts_orphan_rows_per_target(spark, source, scratch):
+    df = refresh.refresh_end_to_end(spark, source, root=scratch)
+    got = {r["table_name"]: (r["expected"], r["actual"], r["orphans"], r["run_status"])
+           for r in df.collect()}
+    assert got == {"Teams": (5, 5, 0, "SUCCESS"), "Players": (4, 4, 0, "SUCCESS"),
+                   "Matches": (4, 4, 0, "SUCCESS"), "PlayerStats": (10, 10, 2, "SUCCESS"),
+                   "PlayerTransfers": (5, 5, 1, "SUCCESS")}
