@@ -86,23 +86,29 @@ def orphan_count(child: DataFrame, column: str, parent_keys: DataFrame) -> DataF
     return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("orphan_rows"))
 
 
-def rows_with_orphans(child: DataFrame, checks: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """One-row DataFrame ``orphan_rows``: child rows with at least one dangling key.
-
-    A key dangles when it is not null and absent from its parent domain;
-    a row with several dangling keys counts once.  Rows are first counted
-    per combination of their key values (partial aggregation), so the
-    membership joins see each combination once however skewed the keys.
+def orphan_counts(child: DataFrame, checks: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """One row: ``orphan_rows`` and ``orphans_<column>`` for each checked key.
+
+    A key dangles when it is not null and absent from its parent domain.
+    ``orphan_rows`` counts rows with at least one dangling key (once per
+    row); ``orphans_<column>`` counts rows whose given key dangles.  Rows
+    are first counted per combination of their key values (partial
+    aggregation), so the membership joins see each combination once however
+    skewed the keys, and the child is read once for all its keys.
     """
     columns = [c for c, _ in checks]
     combos = child.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
-    markers = []
+    dangling = []
     for i, (column, domain) in enumerate(checks):
         marker = f"__missing_{i}"
         combos = mark_missing(combos, column, domain, marker)
-        markers.append(F.col(column).isNotNull() & F.col(marker))
-    dangling = F.lit(False)
-    for m in markers:
-        dangling = dangling | m
-    return combos.agg(F.coalesce(F.sum(F.when(dangling, F.col("__n"))), F.lit(0))
-                      .cast("long").alias("orphan_rows"))
+        dangling.append(F.col(column).isNotNull() & F.col(marker))
+    any_dangling = F.lit(False)
+    for d in dangling:
+        any_dangling = any_dangling | d
+
+    def rows_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("__n"))), F.lit(0)).cast("long")
+
+    return combos.agg(rows_where(any_dangling).alias("orphan_rows"),
+                      *[rows_where(d).alias(f"orphans_{c}") for d, c in zip(dangling, columns)])

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,6 +118,20 @@ class Staged:
     player_keys: DataFrame = field(init=False)
     match_keys: DataFrame = field(init=False)
 
+    def persist(self) -> "Staged":
+        """Keep the deduplicated tables, which a run reads several times.
+
+        Only the deduplicated parent tables are kept (memory, spilling to
+        disk); the stat rows are read from the source each time.
+        """
+        for df in (self.teams, self.players_raw, self.matches_dedup, self.transfers_dedup):
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        for df in (self.teams, self.players_raw, self.matches_dedup, self.transfers_dedup):
+            df.unpersist()
+
     def __post_init__(self) -> None:
         # Keys are unique after keep-first dedup, so no distinct is needed.
         self.team_keys = fk.key_domain(self.teams, "TeamID", unique=True)
@@ -254,13 +269,13 @@ def stage_counts(staged: Staged, cascade: bool = False) -> DataFrame:
         return F.count(F.lit(1))
 
     teams = _count_row(
-        s.teams, TEAMS,
+        s.teams, TEAMS, rows_in=F.lit(None),
         after_dedup=F.count(F.lit(1)),
         after_self=F.count(F.lit(1)), after_fk=F.count(F.lit(1)),
         flagged=F.count_if(F.coalesce(missing_name_or_country(), F.lit(False))))
     players_m = fk.mark_missing(s.players, "TeamID", s.team_keys, "team_missing")
     players = _count_row(
-        players_m, PLAYERS,
+        players_m, PLAYERS, rows_in=F.lit(None),
         after_dedup=F.count(F.lit(1)), after_self=F.count(F.lit(1)),
         after_fk=F.count_if(~F.col("team_missing")),
         flagged=F.count_if(F.coalesce(F.col("ContractUntil") < as_of, F.lit(False))))
@@ -268,7 +283,7 @@ def stage_counts(staged: Staged, cascade: bool = False) -> DataFrame:
     matches_m = fk.mark_missing(matches_m, "AwayTeamID", s.team_keys, "away_missing")
     self_match = F.coalesce(same_team_match(), F.lit(False))
     matches = _count_row(
-        matches_m, MATCHES,
+        matches_m, MATCHES, rows_in=F.lit(None),
         after_dedup=F.count(F.lit(1)), after_self=F.count_if(~self_match),
         after_fk=F.count_if(~self_match & ~F.col("home_missing") & ~F.col("away_missing")),
         flagged=F.lit(0))
@@ -276,7 +291,7 @@ def stage_counts(staged: Staged, cascade: bool = False) -> DataFrame:
     pairs_m = fk.mark_missing(pairs, "PlayerID", s.player_keys, "player_missing")
     pairs_m = fk.mark_missing(pairs_m, "MatchID", s.match_keys, "match_missing")
     stats_measures = dict(
-        after_dedup=F.sum("n"), after_self=F.sum("n"),
+        rows_in=F.sum("n"), after_dedup=F.sum("n"), after_self=F.sum("n"),
         after_fk=F.coalesce(F.sum(F.when(~F.col("player_missing") & ~F.col("match_missing"),
                                          F.col("n"))), F.lit(0)),
         flagged=F.sum("n_capped"))
@@ -287,7 +302,7 @@ def stage_counts(staged: Staged, cascade: bool = False) -> DataFrame:
     transfer_ok = (~self_transfer & ~F.col("player_missing") & ~F.col("from_missing")
                    & ~F.col("to_missing"))
     transfer_measures = dict(
-        after_dedup=F.count(F.lit(1)), after_self=F.count_if(~self_transfer),
+        rows_in=F.lit(None), after_dedup=F.count(F.lit(1)), after_self=F.count_if(~self_transfer),
         after_fk=F.count_if(transfer_ok), flagged=F.lit(0))
 
     if cascade:
@@ -308,11 +323,16 @@ def stage_counts(staged: Staged, cascade: bool = False) -> DataFrame:
     transfers = _count_row(transfers_m, PLAYER_TRANSFERS, **transfer_measures)
     per_stage = reduce(DataFrame.unionByName, [teams, players, matches, stats, transfers])
 
+    # Stat rows are counted from the per-key-pair aggregate above, so the
+    # largest table is scanned once; the others need one cheap count each.
     rows_in = reduce(DataFrame.unionByName, [
         _count_row(df, name, rows_in=raw(df))
         for name, df in [(TEAMS, i.teams), (PLAYERS, i.players), (MATCHES, i.matches),
-                         (PLAYER_STATS, i.stats), (PLAYER_TRANSFERS, i.transfers)]])
-    return rows_in.join(per_stage, "table_name")
+                         (PLAYER_TRANSFERS, i.transfers)]])
+    joined = per_stage.join(rows_in.withColumnRenamed("rows_in", "__raw"), "table_name", "left")
+    return joined.select(
+        "table_name", F.coalesce(F.col("rows_in"), F.col("__raw")).cast("long").alias("rows_in"),
+        *[c for c in per_stage.columns if c not in ("table_name", "rows_in")])
 
 
 def issue_counts(counts: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ from linesman.plans import football as fb
 from linesman.plans.cleaning import STATS_COLUMNS
 from linesman.session import fresh_location
 from linesman.sinks import issue_log
-from linesman.sinks.targets import LoadResult, load_summary, refresh_table, run_status
+from linesman.sinks.targets import (LoadResult, load_summary, refresh_table,
+                                    refresh_tables_concurrently, run_status)
 from linesman.sources.tables import QUALITY_ERRORS, read_football, read_table
 
 VIEW_NAME = "PlayerDenormalizedView"
@@ -110,30 +111,45 @@ def publish_view(spark: SparkSession, layout: RefreshLayout,
     return spark.table(name)
 
 
-def orphan_audit_of(tables: dict[str, DataFrame]) -> DataFrame:
-    """For each of the eight foreign keys, child rows whose non-null key has no parent."""
-    parts = []
-    for key in fb.FOREIGN_KEYS:
-        parent_keys = fk.key_domain(tables[key.parent], key.parent_column)
-        parts.append(fk.orphan_count(tables[key.child], key.column, parent_keys).select(
-            F.lit(key.child).alias("child_table"), F.lit(key.column).alias("fk_column"),
-            F.lit(key.parent).alias("parent_table"), "orphan_rows"))
-    return reduce(DataFrame.unionByName, parts)
+def _children() -> list[tuple[str, list[fk.ForeignKey]]]:
+    out = []
+    for child in fb.TABLE_ORDER:
+        keys = [k for k in fb.FOREIGN_KEYS if k.child == child]
+        if keys:
+            out.append((child, keys))
+    return out
+
 
+def orphan_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per child table, rows with a dangling key and dangling rows per key.
 
-def orphan_rows_per_table(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per child table, rows with at least one dangling foreign key (each row once)."""
+    Columns: ``child_table``, ``orphan_rows`` and ``per_key`` (an array of
+    ``(fk_column, parent_table, orphan_rows)``).  Each child is read once.
+    """
     parts = []
-    for child in fb.TABLE_ORDER:
-        keys = [k for k in fb.FOREIGN_KEYS if k.child == child]
-        if not keys:
-            continue
+    for child, keys in _children():
         checks = [(k.column, fk.key_domain(tables[k.parent], k.parent_column)) for k in keys]
-        parts.append(fk.rows_with_orphans(tables[child], checks)
-                     .select(F.lit(child).alias("table_name"), "orphan_rows"))
+        counts = fk.orphan_counts(tables[child], checks)
+        per_key = F.array(*[F.struct(F.lit(k.column).alias("fk_column"),
+                                     F.lit(k.parent).alias("parent_table"),
+                                     F.col(f"orphans_{k.column}").alias("orphan_rows"))
+                            for k in keys])
+        parts.append(counts.select(F.lit(child).alias("child_table"), "orphan_rows",
+                                   per_key.alias("per_key")))
     return reduce(DataFrame.unionByName, parts)
 
 
+def audit_from_report(report: DataFrame) -> DataFrame:
+    """The eight-row orphan audit (one row per foreign key) from :func:`orphan_report`."""
+    return report.select("child_table", F.explode("per_key").alias("k")).select(
+        "child_table", "k.fk_column", "k.parent_table", "k.orphan_rows")
+
+
+def orphan_audit_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """For each of the eight foreign keys, child rows whose non-null key has no parent."""
+    return audit_from_report(orphan_report(tables))
+
+
 def approx_orphans_of(tables: dict[str, DataFrame], bits_per_key: int = 16) -> DataFrame:
     """Orphan estimates per foreign key against Bloom filters of the parent keys.
 
@@ -185,24 +201,29 @@ def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_i
        the others.
     4. Audit the foreign keys of what was loaded and publish the view.
     """
-    issue_rows = fb.quality_issues(st).collect()  # at most one row per catalogue rule
-    issues = spark.createDataFrame(
-        issue_rows, "Seq int, TableName string, ErrorType string, ErrorDescription string, "
-                    "AffectedRows bigint")
-    issue_log.ensure_issue_log(spark, layout.issue_log, history)
-    issue_log.append_run(spark, layout.issue_log, issues, run_id, st.as_of)
-
-    loads = [refresh_table(spark, df, layout.target(name), name)
-             for name, df in _cleaned_tables(st, mode).items()]
+    st.persist()
+    try:
+        issue_rows = fb.quality_issues(st).collect()  # at most one row per catalogue rule
+        issues = spark.createDataFrame(
+            issue_rows, "Seq int, TableName string, ErrorType string, ErrorDescription string, "
+                        "AffectedRows bigint")
+        issue_log.ensure_issue_log(spark, layout.issue_log, history)
+        issue_log.append_run(spark, layout.issue_log, issues, run_id, st.as_of)
+        targets = {name: (df, layout.target(name))
+                   for name, df in _cleaned_tables(st, mode).items()}
+        loads = refresh_tables_concurrently(spark, targets)
+    finally:
+        st.unpersist()
     loaded = {name: spark.read.parquet(layout.target(name)) for name in fb.TABLE_ORDER}
-    orphans = orphan_audit_of(loaded)
-    dangling_rows = orphan_rows_per_table(loaded)
+    # The report describes this run, so it is taken now (a handful of rows)
+    # rather than left lazy over targets a later run may replace.
+    report = orphan_report(loaded)
+    report = spark.createDataFrame(report.collect(), report.schema)
+    orphans = audit_from_report(report)
     publish_view(spark, layout, view_clock)
 
-    # The report describes this run, so it is taken now (eight and five
-    # rows) rather than left lazy over targets a later run may replace.
-    orphans = spark.createDataFrame(orphans.collect(), orphans.schema)
-    per_child = dangling_rows.withColumnRenamed("orphan_rows", "orphans")
+    per_child = report.select(F.col("child_table").alias("table_name"),
+                              F.col("orphan_rows").alias("orphans"))
     status = run_status(loads)
     summary = (load_summary(spark, loads).join(per_child, "table_name", "left")
                .select("table_name", "expected", "actual", "success", "error",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,6 +53,20 @@ def refresh_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
     return [refresh_table(spark, df, f"{root}/{name}", name) for name, df in tables.items()]
 
 
+def refresh_tables_concurrently(spark: SparkSession,
+                                targets: Mapping[str, tuple[DataFrame, str]]) -> list[LoadResult]:
+    """Load independent tables at the same time; results in the given order.
+
+    Each load is its own Spark job; submitting them together lets small
+    tables share the cluster instead of waiting for each other.  A failure
+    stays with its table.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+        futures = [pool.submit(refresh_table, spark, df, path, name)
+                   for name, (df, path) in targets.items()]
+        return [f.result() for f in futures]
+
+
 def load_summary(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     return spark.createDataFrame([r.as_row() for r in results], LOAD_SUMMARY_SCHEMA)
 
