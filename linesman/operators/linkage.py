@@ -16,10 +16,10 @@ from __future__ import annotations
 import unicodedata
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,22 +123,38 @@ def features(pairs: DataFrame) -> DataFrame:
         same("l_initials", "r_initials").alias("same_initials"))
 
 
-def fit(labelled: DataFrame, label: str = "label") -> PipelineModel:
-    """Logistic regression on the pair features; ``label`` is 1.0 for a match."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+@dataclass(frozen=True)
+class MatchModel:
+    """Logistic-regression weights over :data:`FEATURES`."""
+
+    coefficients: tuple[float, ...]
+    intercept: float
+
+    def probability(self) -> Column:
+        """Match probability as a built-in expression (no UDF in the scoring path)."""
+        margin = F.lit(self.intercept)
+        for name, w in zip(FEATURES, self.coefficients):
+            margin = margin + F.lit(w) * F.col(name)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def fit(labelled: DataFrame, label: str = "label") -> MatchModel:
+    """Fit a logistic regression on the pair features with Spark ML.
+
+    ``label`` is 1.0 for a match.  Only the weights are kept; scoring is an
+    ordinary column expression.
+    """
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
     model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50,
-                               regParam=0.001)
-    return Pipeline(stages=[assembler, model]).fit(labelled)
+                               regParam=0.001).fit(assembled)
+    return MatchModel(tuple(float(w) for w in model.coefficients), float(model.intercept))
 
 
-def score(model: PipelineModel, pairs: DataFrame) -> DataFrame:
+def score(model: MatchModel, pairs: DataFrame) -> DataFrame:
     """Pairs with ``match_probability`` (features are added if absent)."""
     if not set(FEATURES) <= set(pairs.columns):
         pairs = features(pairs)
-    scored = model.transform(pairs)
-    return scored.withColumn("match_probability",
-                             vector_to_array("probability")[1]).drop(
-        "features", "rawPrediction", "probability", "prediction")
+    return pairs.withColumn("match_probability", model.probability())
 
 
 def respelled(records: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +69,7 @@ def _self_pairs(records: DataFrame, variants: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Matcher:
-    model: PipelineModel
+    model: linkage.MatchModel
     holdout_accuracy: float
     holdout_recall: float
     holdout_pairs: int
