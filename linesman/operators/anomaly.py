@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linesman.operators.integrity import HOT_KEY_ROWS, hot_keys, lookup_split
+
 IQR_TO_SIGMA = 1.349
 QUANTILES = [0.25, 0.5, 0.75]
 
@@ -32,15 +34,20 @@ def _stats(df: DataFrame, metric: str, accuracy: int) -> Column:
 
 
 def robust_scores(df: DataFrame, group: str, metrics: Sequence[str], min_rows: int = 5,
-                  min_scale: float = 1.0, accuracy: int = 10000) -> DataFrame:
-    """``df`` plus ``anomaly_score`` (largest per-column score) and ``worst_column``."""
+                  min_scale: float = 1.0, accuracy: int = 10000,
+                  hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``df`` plus ``anomaly_score`` (largest per-column score) and ``worst_column``.
+
+    Groups with more than ``hot_rows`` rows get their statistics by
+    broadcast when joined back, so their rows are never shuffled together.
+    """
     per_group = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("__n"),
         *[_stats(df, m, accuracy).alias(f"__q_{m}") for m in metrics])
     overall = df.agg(*[_stats(df, m, accuracy).alias(m) for m in metrics],
                      *[F.stddev(F.col(m).cast("double")).alias(f"sd_{m}") for m in metrics]
                      ).first()
-    joined = df.join(per_group, group, "left")
+    joined = lookup_split(df, per_group, group, hot_keys(df, group, hot_rows))
     scores = []
     for m in metrics:
         fallback = overall[m] or [0.0, 0.0, 0.0]

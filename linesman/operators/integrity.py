@@ -112,3 +112,61 @@ def orphan_counts(child: DataFrame, checks: Sequence[tuple[str, DataFrame]]) ->
 
     return combos.agg(rows_where(any_dangling).alias("orphan_rows"),
                       *[rows_where(d).alias(f"orphans_{c}") for d, c in zip(dangling, columns)])
+
+
+# A key carried by more rows than this is handled apart from the others.
+HOT_KEY_ROWS = 2_000_000
+
+
+def hot_keys(df: DataFrame, column: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Values of ``column`` carried by more than ``min_rows`` rows.
+
+    Counted with partial aggregation (one row per key per map task reaches
+    the shuffle).  At most ``rows / min_rows`` keys qualify, so the result is
+    small enough to broadcast for any table size.
+    """
+    return (df.select(column).filter(F.col(column).isNotNull()).groupBy(column)
+            .agg(F.count(F.lit(1)).alias("__rows"))
+            .filter(F.col("__rows") > F.lit(min_rows)).select(column))
+
+
+def keep_known_split(df: DataFrame, column: str, domain: DataFrame,
+                     hot: DataFrame) -> DataFrame:
+    """:func:`keep_known` with hot keys joined by broadcast instead of by shuffle.
+
+    Rows whose key is hot are matched map-side against the hot part of the
+    domain (at most as many keys as ``hot``); only the remaining rows are
+    shuffled by key, so no join task receives a hot key's rows.  The result
+    equals :func:`keep_known`.
+    """
+    keys = domain.select(F.col(domain.columns[0]).alias(column))
+    hot = F.broadcast(hot.select(column))
+    hot_domain = F.broadcast(keys.join(hot, column, "left_semi"))
+    hot_rows = df.join(hot, column, "left_semi").join(hot_domain, column, "left_semi")
+    cold_rows = df.join(hot, column, "left_anti").join(keys, column, "left_semi")
+    return hot_rows.select(*df.columns).unionByName(cold_rows.select(*df.columns))
+
+
+def mark_missing_split(df: DataFrame, column: str, domain: DataFrame, marker: str,
+                       hot: DataFrame) -> DataFrame:
+    """:func:`mark_missing` with hot keys looked up by broadcast, the rest by shuffle."""
+    keys = domain.select(F.col(domain.columns[0]).alias(column))
+    hot = F.broadcast(hot.select(column))
+    hot_domain = keys.join(hot, column, "left_semi")
+    hot_rows = mark_missing(df.join(hot, column, "left_semi"), column,
+                            F.broadcast(hot_domain), marker)
+    cold_rows = mark_missing(df.join(hot, column, "left_anti"), column, keys, marker)
+    return hot_rows.unionByName(cold_rows)
+
+
+def lookup_split(df: DataFrame, lookup: DataFrame, column: str, hot: DataFrame) -> DataFrame:
+    """Left join of ``df`` with ``lookup`` (one row per ``column`` value), skew-safe.
+
+    Rows with a hot key are joined map-side against the hot part of the
+    lookup; the rest are shuffled by key as usual.
+    """
+    hot = F.broadcast(hot.select(column))
+    hot_lookup = F.broadcast(lookup.join(hot, column, "left_semi"))
+    hot_rows = df.join(hot, column, "left_semi").join(hot_lookup, column, "left")
+    cold_rows = df.join(hot, column, "left_anti").join(lookup, column, "left")
+    return hot_rows.unionByName(cold_rows)
