@@ -98,3 +98,19 @@ def count_flags(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Returns one row with one ``bigint`` column per rule name.
     """
     return df.agg(*[F.count_if(r.flags()).cast("long").alias(r.name) for r in rules])
+
+
+def type_violations(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Opt-in type check: per column, non-null values that do not cast to the type.
+
+    ``types`` maps column names to Spark SQL types (``"bigint"``, ``"date"``,
+    ...).  Returns one row per column: ``column_name``, ``expected_type``,
+    ``non_null`` and ``invalid``; one aggregation over ``df``.
+    """
+    names = list(types)
+    wide = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(names)],
+                  *[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(types[c]).isNull())
+                    .alias(f"b{i}") for i, c in enumerate(names)])
+    stack = ", ".join(f"'{c}', '{types[c]}', n{i}, b{i}" for i, c in enumerate(names))
+    return wide.selectExpr(
+        f"stack({len(names)}, {stack}) as (column_name, expected_type, non_null, invalid)")

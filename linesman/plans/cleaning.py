@@ -18,6 +18,7 @@ from linesman.operators.dedup import key_groups
 from linesman.plans import football as fb
 from linesman.session import fresh_location
 from linesman.sinks.files import overwrite_parquet
+from linesman.sinks.targets import refresh_tables_concurrently
 from linesman.sources.tables import FOOTBALL_TABLES, read_football
 
 STATS_COLUMNS = ["PlayerID", "MatchID", "Goals", "Assists", "YellowCards", "RedCards",
@@ -257,7 +258,12 @@ def clean_dataset(spark: SparkSession, source: str, target: str | None = None,
     overwrite_parquet(issues, f"{target}/issues")
     cleaned = fb.clean(st).by_table()
     cleaned[fb.PLAYER_STATS] = cleaned[fb.PLAYER_STATS].select(*STATS_COLUMNS)
-    written = {name: overwrite_parquet(df, f"{target}/{name}") for name, df in cleaned.items()}
+    written = {name: f"{target}/{name}" for name in cleaned}
+    loads = refresh_tables_concurrently(
+        spark, {name: (df, written[name]) for name, df in cleaned.items()})
+    failed = [r for r in loads if not r.success]
+    if failed:
+        raise RuntimeError(f"could not write {failed[0].table_name}: {failed[0].error}")
     out_rows = reduce(DataFrame.unionByName, [
         spark.read.parquet(path).agg(F.lit(name).alias("table_name"),
                                      F.count(F.lit(1)).alias("rows_out"))

@@ -24,20 +24,57 @@ class LoadResult:
         return (self.table_name, self.expected, self.actual, self.success, self.error)
 
 
-def refresh_table(spark: SparkSession, df: DataFrame, path: str, name: str) -> LoadResult:
-    """Replace everything at ``path`` with ``df`` and reconcile the row count.
+@dataclass(frozen=True)
+class Target:
+    """Where a table is loaded: a Parquet path, a catalog table or a JDBC table.
+
+    ``kind`` is ``"parquet"`` (``location`` is a path), ``"catalog"``
+    (``location`` is a table name) or ``"jdbc"`` (``location`` is a table
+    name and ``options`` carry ``url`` and credentials; the table is
+    truncated rather than dropped, so its constraints and grants survive).
+    """
 
-    ``expected`` is counted while the rows are written (an ``Observation``,
-    so the data is not scanned twice); ``actual`` is counted by reading the
-    target back.  A failure is returned, not raised, so later tables still
-    load.
+    kind: str
+    location: str
+    options: Mapping[str, str] | None = None
+
+    def write(self, df: DataFrame) -> None:
+        writer = df.write.mode("overwrite")
+        if self.kind == "parquet":
+            writer.parquet(self.location)
+        elif self.kind == "catalog":
+            writer.saveAsTable(self.location)
+        elif self.kind == "jdbc":
+            (writer.format("jdbc").option("truncate", "true").option("dbtable", self.location)
+             .options(**dict(self.options or {})).save())
+        else:
+            raise ValueError(f"unknown target kind {self.kind!r}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if self.kind == "parquet":
+            return spark.read.parquet(self.location)
+        if self.kind == "catalog":
+            spark.catalog.refreshTable(self.location)
+            return spark.table(self.location)
+        return (spark.read.format("jdbc").option("dbtable", self.location)
+                .options(**dict(self.options or {})).load())
+
+
+def refresh_table(spark: SparkSession, df: DataFrame, path: str | Target,
+                  name: str) -> LoadResult:
+    """Replace everything in the target with ``df`` and reconcile the row count.
+
+    ``path`` is a Parquet location or a :class:`Target`.  ``expected`` is
+    counted while the rows are written (an ``Observation``, so the data is
+    not scanned twice); ``actual`` is counted by reading the target back.  A
+    failure is returned, not raised, so later tables still load.
     """
+    target = path if isinstance(path, Target) else Target("parquet", path)
     observation = Observation(f"load_{name}")
     try:
-        (df.observe(observation, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(path))
+        target.write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
         expected = int(observation.get["rows"])
-        actual = spark.read.parquet(path).count()
+        actual = target.read(spark).count()
         return LoadResult(name, expected, actual, expected == actual, None)
     except Exception as exc:  # the load summary reports the failure text
         try:
@@ -54,7 +91,8 @@ def refresh_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
 
 
 def refresh_tables_concurrently(spark: SparkSession,
-                                targets: Mapping[str, tuple[DataFrame, str]]) -> list[LoadResult]:
+                                targets: Mapping[str, tuple[DataFrame, str | Target]]
+                                ) -> list[LoadResult]:
     """Load independent tables at the same time; results in the given order.
 
     Each load is its own Spark job; submitting them together lets small

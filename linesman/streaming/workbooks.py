@@ -17,6 +17,8 @@ from linesman.sources.tables import SHEET_ROWS, read_table, table_glob
 from linesman.streaming import changelog
 from linesman.streaming.stats import StreamLayout, _run
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 ROW_COLUMNS = ["SourceFile", "SheetName", "RowNumber", *[c[0] for c in workbooks.COLUMNS]]
 
 
@@ -31,7 +33,8 @@ def sheet_rows_stream(spark: SparkSession, path: str, schema,
 def xlsx_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
     """Sheet rows of ``.xlsx`` files landing under ``path``, decoded on executors."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("pathGlobFilter", "*.xlsx"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(path).select("path", "content")

@@ -128,3 +128,26 @@ def test_fixpoint_reaches_cascade_counts(spark, source):
            for r in cleaning.fk_cascade_fixpoint(spark, source).collect()}
     assert got == {"Teams": (5, 0, 2), "Players": (4, 1, 2), "Matches": (4, 1, 2),
                    "PlayerStats": (8, 2, 2), "PlayerTransfers": (4, 2, 2)}
+
+
+def test_clean_dataset_summary(spark, source, scratch):
+    got = {r["table_name"]: (r["rows_in"], r["rows_out"], r["rows_dropped"], r["issues"])
+           for r in cleaning.clean_dataset(spark, source, target=scratch).collect()}
+    assert got == {"Teams": (6, 5, 1, 1), "Players": (7, 4, 3, 2), "Matches": (8, 4, 4, 2),
+                   "PlayerStats": (12, 10, 2, 2), "PlayerTransfers": (8, 5, 3, 2)}
+    assert spark.read.parquet(f"{scratch}/PlayerStats").count() == 10
+
+
+def test_quarantine_reasons(spark, source, scratch):
+    got = sorted((r["table_name"], r["reason"], r["source_row"], r["player_id"])
+                 for r in cleaning.quarantine_rejected_rows(spark, source, target=scratch)
+                 .collect())
+    assert got == sorted([
+        ("Teams", "duplicate_key", 4, None), ("Players", "duplicate_key", 5, None),
+        ("Players", "foreign_key", 6, None), ("Players", "foreign_key", 7, None),
+        ("Matches", "duplicate_key", 6, None), ("Matches", "self_reference", 5, None),
+        ("Matches", "foreign_key", 7, None), ("Matches", "foreign_key", 8, None),
+        ("PlayerTransfers", "duplicate_key", 5, None),
+        ("PlayerTransfers", "self_reference", 6, None),
+        ("PlayerTransfers", "foreign_key", 7, None),
+        ("PlayerStats", "foreign_key", None, 11), ("PlayerStats", "foreign_key", None, 99)])

@@ -102,3 +102,25 @@ def test_summary_counts_orphan_rows_per_target(spark, source, scratch):
     assert got == {"Teams": (5, 5, 0, "SUCCESS"), "Players": (4, 4, 0, "SUCCESS"),
                    "Matches": (4, 4, 0, "SUCCESS"), "PlayerStats": (10, 10, 2, "SUCCESS"),
                    "PlayerTransfers": (5, 5, 1, "SUCCESS")}
+
+
+def test_catalog_target_round_trip(spark):
+    from linesman.sinks.targets import Target
+
+    spark.sql("DROP TABLE IF EXISTS linesman_catalog_probe")
+    target = Target("catalog", "linesman_catalog_probe")
+    first = refresh_table(spark, spark.range(7), target, "probe")
+    second = refresh_table(spark, spark.range(4), target, "probe")
+    assert (first.actual, second.expected, second.actual, second.success) == (7, 4, 4, True)
+    spark.sql("DROP TABLE linesman_catalog_probe")
+
+
+def test_type_violations(spark):
+    from linesman.operators.rules import type_violations
+
+    # Made-up text cells, one of them junk.
+    df = spark.createDataFrame([("12", "2024-01-01"), ("1O", None), (None, "2024-02-30")],
+                               "a string, d string")
+    got = {r["column_name"]: (r["non_null"], r["invalid"])
+           for r in type_violations(df, {"a": "bigint", "d": "date"}).collect()}
+    assert got == {"a": (2, 1), "d": (2, 1)}

@@ -105,3 +105,25 @@ def test_restart_neither_loses_nor_doubles_rows(spark, scratch, tmp_path):
     want = cleaning.clean_player_stats(spark, source).groupBy("PlayerID").agg(
         F.count(F.lit(1)).alias("stat_rows"))
     same(totals.select("PlayerID", "stat_rows"), want)
+
+
+def test_xlsx_stream_ingests_each_workbook_once(spark, scratch, tmp_path):
+    import collections
+
+    from tests.xlsx import write_xlsx
+
+    source = spark.read.parquet(f"{data_dir('sf0.1')}/sheet_rows.parquet")
+    by_file = collections.defaultdict(lambda: collections.defaultdict(list))
+    for r in source.collect():
+        by_file[r["SourceFile"]][r["SheetName"]].append((r["RowNumber"], list(r["Cells"])))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = sorted(by_file)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for wave in (names[: len(names) // 2], names[len(names) // 2:]):
+        for name in wave:
+            write_xlsx(str(landing / name), {s: sorted(v) for s, v in by_file[name].items()})
+        stream = stream_workbooks.xlsx_stream(spark, str(landing), max_files_per_trigger=3)
+        stats._run(stream_workbooks.ingest_stream(stream, out, ckpt))
+    got = changelog.rows(spark, f"{out}/rows", stream_workbooks.ROW_COLUMNS)
+    same(got, workbooks.extract(source)[0])
