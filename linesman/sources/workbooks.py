@@ -83,7 +83,9 @@ def bind_headers(sheet_rows: DataFrame) -> DataFrame:
     """Data rows (RowNumber >= 2) with their sheet's header row attached.
 
     The header side has one row per sheet; adaptive execution broadcasts it
-    when it turns out small and splits oversized sheets otherwise.
+    when it turns out small.  A sheet holds at most 1,048,576 rows (the
+    spreadsheet format's limit), so no join key can gather more rows than
+    that, however many workbooks arrive.
     """
     headers = (sheet_rows.filter(F.col("RowNumber") == 1)
                .select("SourceFile", "SheetName", F.col("Cells").alias("header")))
