@@ -407,6 +407,15 @@ SELECT table_name, CAST(sum(n) AS BIGINT) AS rows,
          AS conflicting_keys
 FROM rows_by_key GROUP BY table_name"""
 
+CONTRACT_EXPIRY_OUTLOOK = CLEANED_TABLES + """,
+q AS (SELECT TeamID, CAST(date_trunc('quarter', ContractUntil) AS DATE) AS quarter_start,
+             CAST(datediff('month', DATE '2025-01-01',
+                           CAST(date_trunc('quarter', ContractUntil) AS DATE)) / 3 AS INTEGER)
+               AS quarter
+      FROM clean_players WHERE ContractUntil >= TIMESTAMP '2025-01-15 12:00:00')
+SELECT TeamID, quarter, quarter_start, CAST(count(*) AS BIGINT) AS players
+FROM q WHERE quarter <= 4 GROUP BY TeamID, quarter, quarter_start"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 ORACLES = {
     "player_profile": PLAYER_PROFILE,
@@ -458,4 +467,5 @@ ORACLES = {
     "issue_history_trend": ISSUE_HISTORY_TREND,
     "issue_log_repeats": ISSUE_LOG_REPEATS,
     "primary_key_check": PRIMARY_KEY_CHECK,
+    "contract_expiry_outlook": CONTRACT_EXPIRY_OUTLOOK,
 }

@@ -252,3 +252,25 @@ def late_stat_rows(spark: SparkSession, source: str, max_lateness_days: int = 30
         F.floor((F.unix_micros(F.col("RecordedAt").cast("timestamp"))
                  - F.unix_micros(F.col("MatchDate").cast("timestamp"))) / F.lit(3_600_000_000))
         .cast("long").alias("lateness_hours"))
+
+
+def contract_expiry_outlook(spark: SparkSession, source: str, quarters: int = 4,
+                            as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+    """Per cleaned team, players whose contract ends in each coming quarter.
+
+    Quarter 0 is the calendar quarter holding ``as_of`` (contracts ending
+    after ``as_of`` within it), quarters 1 to ``quarters`` follow it.
+    Expired and open-ended contracts are left out.  One row per team and
+    quarter with at least one player; ``quarter_start`` is the quarter's
+    first day.
+    """
+    st = _staged(spark, source, as_of)
+    players = fb.clean(st).players.filter(F.col("ContractUntil") >= st.as_of)
+    start = F.date_trunc("quarter", st.as_of).cast("date")
+    ends = F.date_trunc("quarter", F.col("ContractUntil")).cast("date")
+    index = (F.months_between(ends, start) / F.lit(3)).cast("int")
+    per = (players.select("TeamID", ends.alias("quarter_start"), index.alias("quarter"))
+           .filter(F.col("quarter") <= F.lit(quarters)))
+    return (per.groupBy("TeamID", "quarter", "quarter_start")
+            .agg(F.count(F.lit(1)).alias("players"))
+            .select("TeamID", F.col("quarter").cast("int"), "quarter_start", "players"))

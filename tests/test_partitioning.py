@@ -42,3 +42,12 @@ def test_cleaning_is_idempotent(spark, scratch):
     assert again.transfers.count() == once.transfers.count()
     assert again.players.count() == once.players.count()
     assert again.matches.count() == once.matches.count()
+
+
+def test_cascade_leaves_no_orphans(spark):
+    from linesman.plans import football as fb
+    from linesman.plans.refresh import orphan_audit_of
+    from linesman.sources.tables import read_football
+
+    cleaned = fb.clean(fb.stage(read_football(spark, data_dir("odd"))), fb.CASCADE).by_table()
+    assert [r["orphan_rows"] for r in orphan_audit_of(cleaned).collect()] == [0] * 8

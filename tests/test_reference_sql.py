@@ -55,6 +55,7 @@ JOBS = {
     "issue_history_trend": history.issue_history_trend,
     "issue_log_repeats": history.issue_log_repeats,
     "primary_key_check": cleaning.primary_key_check,
+    "contract_expiry_outlook": reports.contract_expiry_outlook,
 }
 
 
