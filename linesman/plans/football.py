@@ -266,12 +266,8 @@ def stage_counts(staged: Staged, cascade: bool = False) -> DataFrame:
     after_cascade.  Five small aggregations, one per table, in one job.
     """
     s = staged
-    i = s.inputs
     as_of = s.as_of
 
-    def raw(df: DataFrame) -> Column:
-        return F.count(F.lit(1))
-
     teams = _count_row(
         s.teams, TEAMS, rows_in=F.lit(None),
         after_dedup=F.count(F.lit(1)),
@@ -329,10 +325,11 @@ def stage_counts(staged: Staged, cascade: bool = False) -> DataFrame:
 
     # Stat rows are counted from the per-key-pair aggregate above, so the
     # largest table is scanned once; the others need one cheap count each.
+    raw = s.inputs
     rows_in = reduce(DataFrame.unionByName, [
-        _count_row(df, name, rows_in=raw(df))
-        for name, df in [(TEAMS, i.teams), (PLAYERS, i.players), (MATCHES, i.matches),
-                         (PLAYER_TRANSFERS, i.transfers)]])
+        _count_row(df, name, rows_in=F.count(F.lit(1)))
+        for name, df in [(TEAMS, raw.teams), (PLAYERS, raw.players), (MATCHES, raw.matches),
+                         (PLAYER_TRANSFERS, raw.transfers)]])
     joined = per_stage.join(rows_in.withColumnRenamed("rows_in", "__raw"), "table_name", "left")
     return joined.select(
         "table_name", F.coalesce(F.col("rows_in"), F.col("__raw")).cast("long").alias("rows_in"),

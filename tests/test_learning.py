@@ -3,7 +3,6 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from linesman.operators.anomaly import robust_scores
 from linesman.operators import linkage
