@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linesman.operators.integrity import HOT_KEY_ROWS, hot_keys, lookup_split
+from linesman.operators.integrity import HOT_KEY_ROWS, hot_keys, lookup_salted
 
 IQR_TO_SIGMA = 1.349
 QUANTILES = [0.25, 0.5, 0.75]
@@ -38,8 +38,8 @@ def robust_scores(df: DataFrame, group: str, metrics: Sequence[str], min_rows: i
                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``df`` plus ``anomaly_score`` (largest per-column score) and ``worst_column``.
 
-    Groups with more than ``hot_rows`` rows get their statistics by
-    broadcast when joined back, so their rows are never shuffled together.
+    Groups with more than ``hot_rows`` rows are salted when their statistics
+    are joined back, so no task receives all of a large group's rows.
     """
     per_group = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("__n"),
@@ -47,7 +47,7 @@ def robust_scores(df: DataFrame, group: str, metrics: Sequence[str], min_rows: i
     overall = df.agg(*[_stats(df, m, accuracy).alias(m) for m in metrics],
                      *[F.stddev(F.col(m).cast("double")).alias(f"sd_{m}") for m in metrics]
                      ).first()
-    joined = lookup_split(df, per_group, group, hot_keys(df, group, hot_rows))
+    joined = lookup_salted(df, per_group, group, hot_keys(df, group, hot_rows))
     scores = []
     for m in metrics:
         fallback = overall[m] or [0.0, 0.0, 0.0]

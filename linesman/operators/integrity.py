@@ -114,59 +114,76 @@ def orphan_counts(child: DataFrame, checks: Sequence[tuple[str, DataFrame]]) ->
                       *[rows_where(d).alias(f"orphans_{c}") for d, c in zip(dangling, columns)])
 
 
-# A key carried by more rows than this is handled apart from the others.
+# A key carried by more rows than this is spread over several join tasks.
 HOT_KEY_ROWS = 2_000_000
+SALT = "__salt"
 
 
 def hot_keys(df: DataFrame, column: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Values of ``column`` carried by more than ``min_rows`` rows.
+    """Keys of ``column`` carried by more than ``min_rows`` rows, with a bucket count.
 
-    Counted with partial aggregation (one row per key per map task reaches
-    the shuffle).  At most ``rows / min_rows`` keys qualify, so the result is
-    small enough to broadcast for any table size.
+    Columns: ``column`` and ``__buckets = ceil(rows / min_rows)``, the number
+    of join tasks the key's rows are spread over.  Counted with partial
+    aggregation (one row per key per map task reaches the shuffle).  At most
+    ``rows / min_rows`` keys qualify, so the result is small enough to
+    broadcast for any table size.
     """
     return (df.select(column).filter(F.col(column).isNotNull()).groupBy(column)
             .agg(F.count(F.lit(1)).alias("__rows"))
-            .filter(F.col("__rows") > F.lit(min_rows)).select(column))
+            .filter(F.col("__rows") > F.lit(min_rows))
+            .select(column, F.ceil(F.col("__rows") / F.lit(min_rows)).cast("int")
+                    .alias("__buckets")))
 
 
-def keep_known_split(df: DataFrame, column: str, domain: DataFrame,
-                     hot: DataFrame) -> DataFrame:
-    """:func:`keep_known` with hot keys joined by broadcast instead of by shuffle.
+def _salted_rows(df: DataFrame, column: str, hot: DataFrame) -> DataFrame:
+    """``df`` plus a salt: 0 for ordinary keys, one of the key's buckets for hot keys.
 
-    Rows whose key is hot are matched map-side against the hot part of the
-    domain (at most as many keys as ``hot``); only the remaining rows are
-    shuffled by key, so no join task receives a hot key's rows.  The result
-    equals :func:`keep_known`.
+    The salt hashes the row and its input partition, so it is the same on a
+    retried task; correctness does not depend on it, since every bucket of a
+    hot key finds its parent row.
     """
-    keys = domain.select(F.col(domain.columns[0]).alias(column))
-    hot = F.broadcast(hot.select(column))
-    hot_domain = F.broadcast(keys.join(hot, column, "left_semi"))
-    hot_rows = df.join(hot, column, "left_semi").join(hot_domain, column, "left_semi")
-    cold_rows = df.join(hot, column, "left_anti").join(keys, column, "left_semi")
-    return hot_rows.select(*df.columns).unionByName(cold_rows.select(*df.columns))
+    tagged = df.join(F.broadcast(hot), column, "left")
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns]),
+                    F.col("__buckets"))
+    return tagged.withColumn(SALT, F.when(F.col("__buckets").isNotNull(), spread)
+                             .otherwise(F.lit(0)).cast("long")).drop("__buckets")
 
 
-def mark_missing_split(df: DataFrame, column: str, domain: DataFrame, marker: str,
-                       hot: DataFrame) -> DataFrame:
-    """:func:`mark_missing` with hot keys looked up by broadcast, the rest by shuffle."""
-    keys = domain.select(F.col(domain.columns[0]).alias(column))
-    hot = F.broadcast(hot.select(column))
-    hot_domain = keys.join(hot, column, "left_semi")
-    hot_rows = mark_missing(df.join(hot, column, "left_semi"), column,
-                            F.broadcast(hot_domain), marker)
-    cold_rows = mark_missing(df.join(hot, column, "left_anti"), column, keys, marker)
-    return hot_rows.unionByName(cold_rows)
+def _salted_parents(parents: DataFrame, column: str, hot: DataFrame) -> DataFrame:
+    """Parent rows repeated once per bucket of their key (once for ordinary keys)."""
+    tagged = parents.join(F.broadcast(hot), column, "left")
+    buckets = F.coalesce(F.col("__buckets"), F.lit(1)).cast("long")
+    return (tagged.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1)))
+            .drop("__buckets"))
 
 
-def lookup_split(df: DataFrame, lookup: DataFrame, column: str, hot: DataFrame) -> DataFrame:
-    """Left join of ``df`` with ``lookup`` (one row per ``column`` value), skew-safe.
+def keep_known_salted(df: DataFrame, column: str, domain: DataFrame,
+                      hot: DataFrame) -> DataFrame:
+    """:func:`keep_known` with hot keys spread over several join tasks.
 
-    Rows with a hot key are joined map-side against the hot part of the
-    lookup; the rest are shuffled by key as usual.
+    Rows of a hot key get a salt in ``[0, buckets)`` and the key's parent
+    row is repeated for every salt, so the join on ``(key, salt)`` gives no
+    task more than about ``HOT_KEY_ROWS`` rows of one key.  One scan and one
+    shuffle of ``df``; the result equals :func:`keep_known`.
     """
-    hot = F.broadcast(hot.select(column))
-    hot_lookup = F.broadcast(lookup.join(hot, column, "left_semi"))
-    hot_rows = df.join(hot, column, "left_semi").join(hot_lookup, column, "left")
-    cold_rows = df.join(hot, column, "left_anti").join(lookup, column, "left")
-    return hot_rows.unionByName(cold_rows)
+    keys = domain.select(F.col(domain.columns[0]).alias(column))
+    joined = _salted_rows(df, column, hot).join(
+        _salted_parents(keys, column, hot), [column, SALT], "left_semi")
+    return joined.select(*df.columns)
+
+
+def mark_missing_salted(df: DataFrame, column: str, domain: DataFrame, marker: str,
+                        hot: DataFrame) -> DataFrame:
+    """:func:`mark_missing` with hot keys spread over several join tasks."""
+    tag = f"__known_{marker}"
+    keys = domain.select(F.col(domain.columns[0]).alias(column), F.lit(True).alias(tag))
+    joined = _salted_rows(df, column, hot).join(
+        _salted_parents(keys, column, hot), [column, SALT], "left")
+    return joined.select(*df.columns, F.col(tag).isNull().alias(marker))
+
+
+def lookup_salted(df: DataFrame, lookup: DataFrame, column: str, hot: DataFrame) -> DataFrame:
+    """Left join of ``df`` with ``lookup`` (one row per key), hot keys spread out."""
+    joined = _salted_rows(df, column, hot).join(
+        _salted_parents(lookup, column, hot), [column, SALT], "left")
+    return joined.select(*df.columns, *[c for c in lookup.columns if c != column])

@@ -24,7 +24,7 @@ def stat_anomaly_scores(spark: SparkSession, source: str, threshold: float = THR
     """
     inputs = read_football(spark, source)
     known = fk.key_domain(keep_first(inputs.players, ["PlayerID"]), "PlayerID", unique=True)
-    stats = fk.keep_known_split(inputs.stats, "PlayerID", known,
+    stats = fk.keep_known_salted(inputs.stats, "PlayerID", known,
                                 fk.hot_keys(inputs.stats, "PlayerID"))
     scored = robust_scores(stats, "PlayerID", METRICS)
     return scored.select("PlayerID", "MatchID", "RecordedAt", *METRICS, "anomaly_score",

@@ -199,9 +199,9 @@ def clean(staged: Staged, mode: str = SNAPSHOT) -> Cleaned:
         player_keys = fk.key_domain(players, "PlayerID", unique=True)
         match_keys = fk.key_domain(matches, "MatchID", unique=True)
     # Stat rows are skewed by player (one player may own a large share), so
-    # hot players are matched by broadcast and only the rest is shuffled.
+    # the rows of hot players are salted over several join tasks.
     stats = fk.keep_known(s.stats, "MatchID", match_keys)
-    stats = fk.keep_known_split(stats, "PlayerID", player_keys, fk.hot_keys(s.stats, "PlayerID"))
+    stats = fk.keep_known_salted(stats, "PlayerID", player_keys, fk.hot_keys(s.stats, "PlayerID"))
     transfers = fk.keep_all_known(s.transfers, [("PlayerID", player_keys),
                                                 ("FromTeamID", s.team_keys),
                                                 ("ToTeamID", s.team_keys)])
@@ -224,7 +224,7 @@ def rejected_matches(staged: Staged) -> DataFrame:
 
 
 def rejected_stats(staged: Staged) -> DataFrame:
-    m = fk.mark_missing_split(staged.stats, "PlayerID", staged.player_keys, "player_missing",
+    m = fk.mark_missing_salted(staged.stats, "PlayerID", staged.player_keys, "player_missing",
                               fk.hot_keys(staged.stats, "PlayerID"))
     m = fk.mark_missing(m, "MatchID", staged.match_keys, "match_missing")
     return m.filter(F.col("player_missing") | F.col("match_missing"))

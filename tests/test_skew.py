@@ -1,4 +1,4 @@
-"""Hot-key splitting gives the same rows as the plain joins."""
+"""Salting hot keys gives the same rows as the plain joins."""
 
 from linesman.operators import integrity as fk
 from linesman.operators.anomaly import robust_scores
@@ -26,19 +26,19 @@ def test_hot_keys_are_exactly_the_big_groups(spark):
     assert 4100000007 in expected
 
 
-def test_split_semi_join_equals_plain(spark):
+def test_salted_semi_join_equals_plain(spark):
     stats, keys, hot = setup(spark)
-    assert rows(fk.keep_known_split(stats, "PlayerID", keys, hot)) == \
+    assert rows(fk.keep_known_salted(stats, "PlayerID", keys, hot)) == \
         rows(fk.keep_known(stats, "PlayerID", keys))
 
 
-def test_split_marking_equals_plain(spark):
+def test_salted_marking_equals_plain(spark):
     stats, keys, hot = setup(spark)
-    assert rows(fk.mark_missing_split(stats, "PlayerID", keys, "m", hot)) == \
+    assert rows(fk.mark_missing_salted(stats, "PlayerID", keys, "m", hot)) == \
         rows(fk.mark_missing(stats, "PlayerID", keys, "m"))
 
 
-def test_split_lookup_keeps_every_row(spark):
+def test_salted_lookup_keeps_every_row(spark):
     stats, _, _ = setup(spark)
     a = robust_scores(stats, "PlayerID", ["Goals"], hot_rows=1000)
     b = robust_scores(stats, "PlayerID", ["Goals"], hot_rows=10 ** 12)
@@ -48,6 +48,6 @@ def test_split_lookup_keeps_every_row(spark):
 
 def test_hot_rows_are_not_shuffled(spark):
     stats, keys, hot = setup(spark)
-    plan = fk.keep_known_split(stats, "PlayerID", keys, hot)._jdf.queryExecution() \
+    plan = fk.keep_known_salted(stats, "PlayerID", keys, hot)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "BroadcastHashJoin" in plan
