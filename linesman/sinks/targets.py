@@ -32,14 +32,19 @@ class Target:
     (``location`` is a table name) or ``"jdbc"`` (``location`` is a table
     name and ``options`` carry ``url`` and credentials; the table is
     truncated rather than dropped, so its constraints and grants survive).
+    ``partition_by`` lays Parquet and catalog targets out by those columns.
     """
 
     kind: str
     location: str
     options: Mapping[str, str] | None = None
+    partition_by: tuple[str, ...] = ()
 
     def write(self, df: DataFrame) -> None:
         writer = df.write.mode("overwrite")
+        if self.partition_by:
+            # Readers filtering on these columns then skip whole folders.
+            writer = writer.partitionBy(*self.partition_by)
         if self.kind == "parquet":
             writer.parquet(self.location)
         elif self.kind == "catalog":

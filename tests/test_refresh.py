@@ -124,3 +124,15 @@ def test_type_violations(spark):
     got = {r["column_name"]: (r["non_null"], r["invalid"])
            for r in type_violations(df, {"a": "bigint", "d": "date"}).collect()}
     assert got == {"a": (2, 1), "d": (2, 1)}
+
+
+def test_partitioned_target_prunes_on_read(spark, scratch):
+    from linesman.sinks.targets import Target
+
+    df = spark.range(20).selectExpr("id", "id % 4 AS part")
+    result = refresh_table(spark, df, Target("parquet", f"{scratch}/p", partition_by=("part",)),
+                           "p")
+    assert (result.expected, result.actual) == (20, 20)
+    plan = spark.read.parquet(f"{scratch}/p").filter("part = 1")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan
