@@ -50,12 +50,27 @@ class StaticSide:
     staged: fb.Staged
 
 
+# Largest static lookup shipped whole to every executor.  Micro-batches are
+# planned without adaptive execution, so the choice is made here from the
+# lookup's measured size.
+MAX_BROADCAST_ROWS = 4_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialize a static lookup and mark it for broadcast if it is small enough.
+
+    Lookups above ``max_rows`` rows are joined by shuffle instead.
+    """
+    materialized = df.checkpoint()
+    return F.broadcast(materialized) if materialized.count() <= max_rows else materialized
+
+
 def static_side(inputs: FootballInputs, as_of: str | None = fb.REFERENCE_AS_OF) -> StaticSide:
     st = fb.stage(inputs, as_of)
     return StaticSide(
-        player_keys=st.player_keys.checkpoint(),
-        match_keys=st.match_keys.checkpoint(),
-        match_dates=st.matches_dedup.select("MatchID", "MatchDate").checkpoint(),
+        player_keys=sized_broadcast(st.player_keys),
+        match_keys=sized_broadcast(st.match_keys),
+        match_dates=sized_broadcast(st.matches_dedup.select("MatchID", "MatchDate")),
         staged=st)
 
 
