@@ -14,8 +14,8 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 def as_of_literal(as_of: str | dt.datetime | None) -> Column:
     """The run's clock as a ``timestamp_ntz`` literal.
 
-    ``None`` means "now", read once per query like the source system's
-    ``GETDATE()``; tests and reproducible runs pass a fixed value.
+    ``None`` means "now", read once per query; tests and reproducible runs
+    pass a fixed value.
     """
     if as_of is None:
         return F.localtimestamp()

@@ -25,7 +25,7 @@ STATS_COLUMNS = ["PlayerID", "MatchID", "Goals", "Assists", "YellowCards", "RedC
                  "MinutesPlayed", "RecordedAt"]
 
 
-def _staged(spark: SparkSession, source: str, as_of: str | None = fb.REFERENCE_AS_OF) -> fb.Staged:
+def _staged(spark: SparkSession, source: str, as_of: str | None = fb.PINNED_AS_OF) -> fb.Staged:
     return fb.stage(read_football(spark, source), as_of)
 
 
@@ -96,7 +96,7 @@ def parse_contract_dates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def expired_contracts(spark: SparkSession, source: str,
-                      as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                      as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """Deduplicated players whose contract ended before the run time (kept as they are)."""
     st = _staged(spark, source, as_of)
     return (st.players.filter(F.col("ContractUntil") < st.as_of)
@@ -112,7 +112,7 @@ def required_team_fields(spark: SparkSession, source: str) -> DataFrame:
 
 
 def age_year_difference(spark: SparkSession, source: str,
-                        as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                        as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """Calendar-year age at the run time and the 25-to-30 flag."""
     st = _staged(spark, source, as_of)
     diff = year_difference("DateOfBirth", st.as_of)
@@ -122,7 +122,7 @@ def age_year_difference(spark: SparkSession, source: str,
 
 
 def rule_violation_counts(spark: SparkSession, source: str,
-                          as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                          as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """How many rows each of the five row rules flags, zeros included."""
     counts = fb.stage_counts(_staged(spark, source, as_of))
     measure = (F.when(F.col("table_name").isin(fb.MATCHES, fb.PLAYER_TRANSFERS),
@@ -225,13 +225,13 @@ def stage_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_issues(spark: SparkSession, source: str,
-                   as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                   as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """The issues one cleaning run records, in catalogue order and wording."""
     return fb.quality_issues(_staged(spark, source, as_of))
 
 
 def data_quality_scorecard(spark: SparkSession, source: str,
-                           as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                           as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """Per table, rows in and out of every cleaning stage and the surviving share."""
     c = fb.stage_counts(_staged(spark, source, as_of))
     return c.select(
@@ -245,7 +245,7 @@ def data_quality_scorecard(spark: SparkSession, source: str,
 
 
 def clean_dataset(spark: SparkSession, source: str, target: str | None = None,
-                  as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                  as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """Clean all five tables, write them and this run's issues, summarize per table.
 
     Output rows come from the written tables, so they describe what was

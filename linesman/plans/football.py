@@ -5,10 +5,9 @@ then row rules (report, repair or drop), then foreign keys.
 
 Foreign keys run in one of two modes:
 
-* ``snapshot``: every child is checked against its parents' key sets as they
-  stood before any foreign-key filtering.  Stats of a player who is later
-  removed for a bad team survive.  This is the behaviour of the original
-  daily job and the default.
+* ``snapshot`` (the default): every child is checked against its parents'
+  key sets as they stood before any foreign-key filtering.  Stats of a
+  player who is later removed for a bad team survive.
 * ``cascade``: children are checked against parents that were already
   filtered, so nothing dangles afterwards.
 
@@ -37,7 +36,7 @@ SNAPSHOT = "snapshot"
 CASCADE = "cascade"
 
 # Clock used when a run pins its time (tests, reruns, published examples).
-REFERENCE_AS_OF = "2025-01-15 12:00:00"
+PINNED_AS_OF = "2025-01-15 12:00:00"
 
 # Display names of the five tables, in load order.
 TEAMS, PLAYERS, MATCHES, PLAYER_STATS, PLAYER_TRANSFERS = (
@@ -151,7 +150,7 @@ def parse_contracts(players: DataFrame) -> DataFrame:
         "ContractUntil", parse_timestamp_strict("ContractUntil", "ContractUntil"))
 
 
-def stage(inputs: FootballInputs, as_of: str | None = REFERENCE_AS_OF) -> Staged:
+def stage(inputs: FootballInputs, as_of: str | None = PINNED_AS_OF) -> Staged:
     """Dedup and row rules for all five tables (no foreign keys yet)."""
     players_raw = keep_first(inputs.players, ["PlayerID"])
     matches_dedup = keep_first(inputs.matches, ["MatchID"])

@@ -257,7 +257,7 @@ def approx_orphan_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def full_refresh_load(spark: SparkSession, source: str, root: str | None = None,
-                      as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                      as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """Replace the five targets with the cleaned tables and reconcile counts."""
     layout = _layout(spark, root, "full_refresh")
     st = fb.stage(read_football(spark, source), as_of)
@@ -267,7 +267,7 @@ def full_refresh_load(spark: SparkSession, source: str, root: str | None = None,
 
 
 def issue_log_append(spark: SparkSession, source: str, root: str | None = None,
-                     run_id: str = "run-1", as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                     run_id: str = "run-1", as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """Append one run's issues to the existing log and return the whole log."""
     layout = _layout(spark, root, "issue_log")
     st = fb.stage(read_football(spark, source), as_of)
@@ -277,7 +277,7 @@ def issue_log_append(spark: SparkSession, source: str, root: str | None = None,
 
 
 def issue_log_rerun(spark: SparkSession, source: str, root: str | None = None,
-                    as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                    as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """Two runs in one session; returns only the rows the two runs added."""
     layout = _layout(spark, root, "issue_log_rerun")
     st = fb.stage(read_football(spark, source), as_of)
@@ -292,7 +292,7 @@ def issue_log_rerun(spark: SparkSession, source: str, root: str | None = None,
 
 def refresh_end_to_end(spark: SparkSession, source: str, root: str | None = None,
                        run_id: str = "run-1",
-                       as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                       as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """The daily refresh; one status row per target in load order."""
     layout = _layout(spark, root, "refresh")
     st = fb.stage(read_football(spark, source), as_of)
@@ -301,7 +301,7 @@ def refresh_end_to_end(spark: SparkSession, source: str, root: str | None = None
 
 
 def refresh_restart(spark: SparkSession, source: str, root: str | None = None,
-                    run_id: str = "run-1", as_of: str | None = fb.REFERENCE_AS_OF,
+                    run_id: str = "run-1", as_of: str | None = fb.PINNED_AS_OF,
                     loaded_before_stop: int = 2) -> DataFrame:
     """Resume a refresh that stopped part-way and return the run's log entries.
 
@@ -324,7 +324,7 @@ def refresh_restart(spark: SparkSession, source: str, root: str | None = None,
 
 
 def publish_player_view(spark: SparkSession, source: str, root: str | None = None,
-                        as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                        as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """Load the targets, publish the view over them and return its rows."""
     layout = _layout(spark, root, "publish")
     st = fb.stage(read_football(spark, source), as_of)
@@ -334,7 +334,7 @@ def publish_player_view(spark: SparkSession, source: str, root: str | None = Non
 
 
 def run_summary(spark: SparkSession, source: str, root: str | None = None,
-                run_id: str = "run-1", as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                run_id: str = "run-1", as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """One-line final report of a refresh run."""
     layout = _layout(spark, root, "run_summary")
     st = fb.stage(read_football(spark, source), as_of)

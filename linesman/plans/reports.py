@@ -18,18 +18,18 @@ from linesman.plans import football as fb
 from linesman.sources.tables import read_football
 
 
-def _staged(spark: SparkSession, source: str, as_of: str | None = fb.REFERENCE_AS_OF) -> fb.Staged:
+def _staged(spark: SparkSession, source: str, as_of: str | None = fb.PINNED_AS_OF) -> fb.Staged:
     return fb.stage(read_football(spark, source), as_of)
 
 
 def player_profile(spark: SparkSession, source: str,
-                   as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                   as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """The 14-column per-player reporting view (snapshot-mode cleaning)."""
     return fb.player_profile(_staged(spark, source, as_of), fb.SNAPSHOT)
 
 
 def player_profile_cascade(spark: SparkSession, source: str,
-                           as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                           as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """The reporting view over cascade-mode cleaned tables."""
     return fb.player_profile(_staged(spark, source, as_of), fb.CASCADE)
 
@@ -61,7 +61,7 @@ def player_stat_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def player_flags(spark: SparkSession, source: str,
-                 as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                 as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     return fb.player_profile(_staged(spark, source, as_of)).select(
         "PlayerID", "PlayedOver300Min", "AgeBetween25And30", "Scored3PlusGoalsInMatch")
 
@@ -255,7 +255,7 @@ def late_stat_rows(spark: SparkSession, source: str, max_lateness_days: int = 30
 
 
 def contract_expiry_outlook(spark: SparkSession, source: str, quarters: int = 4,
-                            as_of: str | None = fb.REFERENCE_AS_OF) -> DataFrame:
+                            as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """Per cleaned team, players whose contract ends in each coming quarter.
 
     Quarter 0 is the calendar quarter holding ``as_of`` (contracts ending

@@ -65,7 +65,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     return F.broadcast(materialized) if materialized.count() <= max_rows else materialized
 
 
-def static_side(inputs: FootballInputs, as_of: str | None = fb.REFERENCE_AS_OF) -> StaticSide:
+def static_side(inputs: FootballInputs, as_of: str | None = fb.PINNED_AS_OF) -> StaticSide:
     st = fb.stage(inputs, as_of)
     return StaticSide(
         player_keys=sized_broadcast(st.player_keys),
