@@ -14,6 +14,7 @@ state of one uninterrupted run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -181,6 +182,12 @@ def _cleaned_tables(st: fb.Staged, mode: str = fb.SNAPSHOT) -> dict[str, DataFra
     return tables
 
 
+def _log_issues(spark: SparkSession, layout: RefreshLayout, issues: DataFrame, run_id: str,
+                st: fb.Staged, history: DataFrame | None) -> None:
+    issue_log.ensure_issue_log(spark, layout.issue_log, history)
+    issue_log.append_run(spark, layout.issue_log, issues, run_id, st.as_of)
+
+
 @dataclass(frozen=True)
 class RefreshReport:
     loads: list[LoadResult]
@@ -196,10 +203,10 @@ def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_i
 
     1. Compute the run's issues.  This parses every contract date, so an
        unparseable one fails here, before anything is written.
-    2. Append the issues to the log (created from ``history`` if absent).
-    3. Replace each target, reconciling counts; a failed table does not stop
-       the others.
-    4. Audit the foreign keys of what was loaded and publish the view.
+    2. Append the issues to the log (created from ``history`` if absent)
+       and, at the same time, replace each target, reconciling counts; a
+       failed table does not stop the others.
+    3. Audit the foreign keys of what was loaded and publish the view.
     """
     st.persist()
     try:
@@ -207,11 +214,14 @@ def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_i
         issues = spark.createDataFrame(
             issue_rows, "Seq int, TableName string, ErrorType string, ErrorDescription string, "
                         "AffectedRows bigint")
-        issue_log.ensure_issue_log(spark, layout.issue_log, history)
-        issue_log.append_run(spark, layout.issue_log, issues, run_id, st.as_of)
         targets = {name: (df, layout.target(name))
                    for name, df in _cleaned_tables(st, mode).items()}
-        loads = refresh_tables_concurrently(spark, targets)
+        # The log append and the loads are independent once the issues are
+        # known, so they run side by side.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            logged = pool.submit(_log_issues, spark, layout, issues, run_id, st, history)
+            loads = refresh_tables_concurrently(spark, targets)
+            logged.result()
     finally:
         st.unpersist()
     loaded = {name: spark.read.parquet(layout.target(name)) for name in fb.TABLE_ORDER}
