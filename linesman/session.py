@@ -20,6 +20,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
+                min_partitions: int = 200, max_partitions: int = 200_000) -> dict[str, str]:
+    """Settings that keep scan splits and shuffle partitions near ``partition_bytes``.
+
+    The initial shuffle partition count follows the input size (adaptive
+    execution then merges partitions that come out small and splits skewed
+    ones), so a 100 TB run starts with enough partitions that none has to
+    spill heavily, while a small run is coalesced down.
+    """
+    wanted = -(-input_bytes // partition_bytes)
+    partitions = max(min_partitions, min(max_partitions, wanted))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(app_name: str = "linesman", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the engine expects."""
