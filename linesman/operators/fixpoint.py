@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesman.operators import integrity as fk
+from linesman.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ def prune_until_stable(spark: SparkSession, tables: Mapping[str, DataFrame],
         pruned = {}
         for name, df in current.items():
             checks = [(k.column, domains[k.parent]) for k in foreign_keys if k.child == name]
-            pruned[name] = fk.keep_all_known(df, checks).checkpoint() if checks else df
+            pruned[name] = checkpointed(fk.keep_all_known(df, checks)) if checks else df
         new_rows = _row_counts(pruned)
         changed = [name for name in current if new_rows[name] != rows[name]]
         if not changed:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linesman.session import checkpointed
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id reachable from it.
@@ -23,15 +25,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .filter(F.col("src") != F.col("dst"))
             .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-            .distinct()
-            .checkpoint())
-    labels = ids.select("id", F.col("id").alias("component")).checkpoint()
+            .distinct())
+    both = checkpointed(both)
+    labels = checkpointed(ids.select("id", F.col("id").alias("component")))
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
                   .select(F.col("dst").alias("id"), "component"))
-        updated = (labels.unionByName(offers).groupBy("id")
-                   .agg(F.min("component").alias("component"))
-                   .checkpoint())
+        updated = checkpointed(labels.unionByName(offers).groupBy("id")
+                               .agg(F.min("component").alias("component")))
         changed = (updated.join(labels.withColumnRenamed("component", "old"), "id")
                    .filter(F.col("component") != F.col("old")).limit(1).count())
         labels = updated

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesman.operators import linkage
+from linesman.session import checkpointed
 from linesman.sources import workbooks
 from linesman.sources.tables import PLAYERS, SHEET_ROWS, read_table
 
@@ -76,7 +77,7 @@ class Matcher:
 
 
 def learn(records: DataFrame) -> Matcher:
-    pairs = labelled_pairs(records).checkpoint()
+    pairs = checkpointed(labelled_pairs(records))
     model = linkage.fit(pairs.filter(~F.col("holdout")))
     tested = linkage.score(model, pairs.filter("holdout"))
     predicted = (F.col("match_probability") >= MATCH_THRESHOLD).cast("double")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linesman.plans.transfers import merge_by_key
+from linesman.session import checkpointed
 
 
 def merge_into(spark: SparkSession, target_path: str, delivery: DataFrame, key: str,
@@ -18,6 +19,6 @@ def merge_into(spark: SparkSession, target_path: str, delivery: DataFrame, key:
     target.
     """
     target = spark.read.parquet(target_path)
-    merged = merge_by_key(target, delivery, key, order_by).checkpoint()
+    merged = checkpointed(merge_by_key(target, delivery, key, order_by))
     merged.drop("action").write.mode("overwrite").parquet(target_path)
     return merged

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the engine relies on.  Adaptive execution re-plans joins from
 # measured shuffle sizes (broadcasting only sides that turn out small) and
@@ -66,6 +66,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder, cutting its lineage.
+
+    Makes sure the SparkContext writes checkpoints below ``spark.checkpoint.dir``
+    (set when the setting was given after the context started).
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+    return df.checkpoint()
+
+
 def fresh_location(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one job's outputs."""
     return f"{shared_root(spark)}/linesman/{purpose}/{uuid.uuid4().hex}"

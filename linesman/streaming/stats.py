@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linesman.operators import integrity as fk
 from linesman.plans import football as fb
 from linesman.plans.cleaning import STATS_COLUMNS
-from linesman.session import fresh_location
+from linesman.session import checkpointed, fresh_location
 from linesman.sources.tables import FootballInputs, PLAYER_STATS, read_football, table_glob
 from linesman.streaming import changelog
 
@@ -61,7 +61,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 
     Lookups above ``max_rows`` rows are joined by shuffle instead.
     """
-    materialized = df.checkpoint()
+    materialized = checkpointed(df)
     return F.broadcast(materialized) if materialized.count() <= max_rows else materialized
 
 
@@ -185,10 +185,10 @@ def profile_stream(stream: DataFrame, side: StaticSide, out: str, checkpoint: st
     Reading the latest row per player gives the current profile.
     """
     st = side.staged
-    players = fb.clean(st).players.checkpoint()
-    transfers = fk.keep_all_known(st.transfers, [("FromTeamID", st.team_keys),
-                                                 ("ToTeamID", st.team_keys)]).checkpoint()
-    teams = st.teams.checkpoint()
+    players = checkpointed(fb.clean(st).players)
+    transfers = checkpointed(fk.keep_all_known(st.transfers, [("FromTeamID", st.team_keys),
+                                                              ("ToTeamID", st.team_keys)]))
+    teams = checkpointed(st.teams)
     empty = players.sparkSession.createDataFrame(
         [], "PlayerID bigint, stat_rows bigint, goals bigint, assists bigint, minutes bigint, "
             "minute_rows bigint, max_goals int")
