@@ -48,3 +48,19 @@ def year_difference(earlier: Column | str, later: Column) -> Column:
     """
     e = F.col(earlier) if isinstance(earlier, str) else earlier
     return (F.year(later) - F.year(e)).cast("int")
+
+
+def _second_of_day(ts: Column) -> Column:
+    return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("decimal(16,6)") + F.date_part(
+        F.lit("SECOND"), ts).cast("decimal(16,6)")
+
+
+def whole_hours_between(start: Column, end: Column) -> Column:
+    """Whole hours from ``start`` to ``end`` (rounded down) for ``timestamp_ntz`` values.
+
+    Computed from calendar fields, so the session time zone (and its
+    daylight-saving gaps) never enters.
+    """
+    seconds = (F.datediff(F.to_date(end), F.to_date(start)).cast("decimal(20,6)") * 86400
+               + _second_of_day(end) - _second_of_day(start))
+    return F.floor(seconds / 3600).cast("long")

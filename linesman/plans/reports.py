@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linesman.functions.dates import whole_hours_between
 from linesman.functions.numbers import mean_half_up, units_and_rest
 from linesman.functions.text import fold_name
 from linesman.operators import integrity as fk
@@ -249,9 +250,7 @@ def late_stat_rows(spark: SparkSession, source: str, max_lateness_days: int = 30
         F.col("RecordedAt") > F.col("MatchDate") + F.make_dt_interval(F.lit(max_lateness_days)))
     return late.select(
         "PlayerID", "MatchID", "MatchDate", "RecordedAt",
-        F.floor((F.unix_micros(F.col("RecordedAt").cast("timestamp"))
-                 - F.unix_micros(F.col("MatchDate").cast("timestamp"))) / F.lit(3_600_000_000))
-        .cast("long").alias("lateness_hours"))
+        whole_hours_between(F.col("MatchDate"), F.col("RecordedAt")).alias("lateness_hours"))
 
 
 def contract_expiry_outlook(spark: SparkSession, source: str, quarters: int = 4,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linesman.functions.dates import whole_hours_between
 from linesman.operators import integrity as fk
 from linesman.plans import football as fb
 from linesman.plans.cleaning import STATS_COLUMNS
@@ -155,9 +156,7 @@ def match_day_stream(stream: DataFrame, side: StaticSide, out: str, checkpoint:
         F.lit(max_lateness_days))
     late = timed.filter(late_cond).select(
         "PlayerID", "MatchID", "MatchDate", "RecordedAt",
-        F.floor((F.unix_micros(F.col("RecordedAt").cast("timestamp"))
-                 - F.unix_micros(F.col("MatchDate").cast("timestamp"))) / F.lit(3_600_000_000))
-        .cast("long").alias("lateness_hours"))
+        whole_hours_between(F.col("MatchDate"), F.col("RecordedAt")).alias("lateness_hours"))
     late_writer = (late.writeStream.format("parquet").option("path", f"{out}/late")
                    .option("checkpointLocation", f"{checkpoint}/late"))
     per_day = timed.filter(~late_cond).groupBy(F.to_date("MatchDate").alias("match_day")).agg(
