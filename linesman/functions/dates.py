@@ -27,14 +27,28 @@ def as_of_literal(as_of: str | dt.datetime | None) -> Column:
 def parse_timestamp_strict(col: Column | str, what: str = "value") -> Column:
     """Parse ``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS`` text to ``timestamp_ntz``.
 
-    Null or empty text gives null.  Any other text raises, failing the job,
-    because a silently nulled contract date would hide a bad delivery.
+    Null or empty text gives null.  Any other text, including an impossible
+    date such as ``2025-02-30``, raises and fails the job, whatever the
+    session's ANSI setting, because a silently nulled contract date would
+    hide a bad delivery.  The value is built from its fields, so no time
+    zone is involved.
     """
     c = F.col(col) if isinstance(col, str) else col
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
+
+    has_time = c.rlike(TIMESTAMP_TEXT)
+    zero = F.lit(0)
+    parsed = F.try_make_timestamp_ntz(
+        part(1, 4), part(6, 2), part(9, 2),
+        F.when(has_time, part(12, 2)).otherwise(zero),
+        F.when(has_time, part(15, 2)).otherwise(zero),
+        F.when(has_time, part(18, 2)).otherwise(zero).cast("decimal(8,6)"))
+    shaped = has_time | c.rlike(DATE_TEXT)
     return (
         F.when(c.isNull() | (c == F.lit("")), F.lit(None).cast("timestamp_ntz"))
-        .when(c.rlike(TIMESTAMP_TEXT), F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(c.rlike(DATE_TEXT), F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd")))
+        .when(shaped & parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), c, F.lit("'")))
                    .cast("timestamp_ntz"))
     )

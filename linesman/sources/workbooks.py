@@ -74,9 +74,8 @@ def typed(cell: Column, kind: str, spark_type: str) -> Column:
     if kind == INTEGER:
         digits = F.regexp_extract(t, r"^(-?[0-9]+)", 1)
         return F.when(t.rlike(INTEGER_TEXT), digits.try_cast(spark_type))
-    day = F.try_to_timestamp(F.substring(t, 1, 10), F.lit("yyyy-MM-dd"))
-    value = F.when(t.rlike(DATE_TEXT), day)
-    return value.cast("date") if kind == DATE else value.cast("date").cast("timestamp_ntz")
+    day = F.when(t.rlike(DATE_TEXT), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    return day if kind == DATE else day.cast("timestamp_ntz")
 
 
 def bind_headers(sheet_rows: DataFrame) -> DataFrame:

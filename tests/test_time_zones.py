@@ -22,3 +22,18 @@ def test_same_result_in_other_zone(spark, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == local
+
+
+def test_impossible_contract_date_fails_without_ansi(spark, tmp_path):
+    from tests import golden
+
+    # A made-up impossible contract date.
+    bad = [p if p[0] != 12 else p[:4] + ("2025-02-30",) + p[5:] for p in golden.PLAYERS]
+    src = golden.write_golden(spark, str(tmp_path), players=bad)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        with pytest.raises(Exception, match="unparseable ContractUntil"):
+            cleaning.parse_contract_dates(spark, src).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
