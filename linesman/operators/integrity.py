@@ -59,6 +59,7 @@ def mark_missing(df: DataFrame, column: str, domain: DataFrame, marker: str) ->
 
 
 def any_true(markers: Sequence[str]) -> Column:
+    """True when any of the named boolean columns is true."""
     out = F.lit(False)
     for m in markers:
         out = out | F.col(m)

@@ -104,6 +104,7 @@ def candidates(a: DataFrame, b: DataFrame | None = None) -> DataFrame:
 
 
 def features(pairs: DataFrame) -> DataFrame:
+    """Pair features: normalized edit distance, word overlap and agreement flags (never null)."""
     lk, rk = F.col("l_key"), F.col("r_key")
     longest = F.greatest(F.length(lk), F.length(rk), F.lit(1))
     overlap = (F.size(F.array_intersect("l_tokens", "r_tokens"))

@@ -50,6 +50,7 @@ def both_equal(a: str, b: str) -> Callable[[], Column]:
 
 
 def above(col: str, upper: int) -> Callable[[], Column]:
+    """Predicate factory: ``col`` is greater than ``upper``."""
     return lambda: F.col(col) > F.lit(upper)
 
 

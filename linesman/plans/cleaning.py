@@ -59,22 +59,27 @@ def clean_transfers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dedup_players(spark: SparkSession, source: str) -> DataFrame:
+    """Players, first row per PlayerID in source order, contract text untouched."""
     return _staged(spark, source).players_raw
 
 
 def dedup_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Matches, first row per MatchID, before the self-match and team checks."""
     return _staged(spark, source).matches_dedup
 
 
 def dedup_transfers(spark: SparkSession, source: str) -> DataFrame:
+    """Transfers, first row per TransferID, before the self-transfer and key checks."""
     return _staged(spark, source).transfers_dedup
 
 
 def drop_self_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Deduplicated matches without those where a team plays itself."""
     return _staged(spark, source).matches
 
 
 def drop_self_transfers(spark: SparkSession, source: str) -> DataFrame:
+    """Deduplicated transfers without moves into the team left."""
     return _staged(spark, source).transfers
 
 
@@ -149,21 +154,25 @@ def key_domains(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fk_filter_players(spark: SparkSession, source: str) -> DataFrame:
+    """Deduplicated players removed because their team is null or unknown."""
     return fb.rejected_players(_staged(spark, source)).select(
         "PlayerID", "TeamID", "_row", F.col("TeamID").isNull().alias("team_null"))
 
 
 def fk_filter_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Matches removed because a team is null or unknown, with the failing side."""
     return fb.rejected_matches(_staged(spark, source)).select(
         "MatchID", "HomeTeamID", "AwayTeamID", "home_missing", "away_missing")
 
 
 def fk_filter_player_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Stat rows removed because their player or match is null or unknown."""
     return fb.rejected_stats(_staged(spark, source)).select(
         *STATS_COLUMNS, "player_missing", "match_missing")
 
 
 def fk_filter_transfers(spark: SparkSession, source: str) -> DataFrame:
+    """Transfers removed because their player or a team is null or unknown."""
     return fb.rejected_transfers(_staged(spark, source)).select(
         "TransferID", "PlayerID", "FromTeamID", "ToTeamID",
         "player_missing", "from_missing", "to_missing")
@@ -219,6 +228,7 @@ def fk_cascade_fixpoint(spark: SparkSession, source: str, max_rounds: int = 50)
 
 
 def stage_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Rows per table as extracted, after dedup and row rules, and after the key check."""
     counts = fb.stage_counts(_staged(spark, source))
     return counts.select("table_name", F.col("rows_in").alias("extracted"),
                          F.col("after_self").alias("cleaned"), "after_fk")

@@ -146,6 +146,7 @@ def prepare_stats(stats: DataFrame) -> DataFrame:
 
 
 def parse_contracts(players: DataFrame) -> DataFrame:
+    """Players with ``ContractUntil`` parsed strictly (bad text fails the job)."""
     return players.withColumn(
         "ContractUntil", parse_timestamp_strict("ContractUntil", "ContractUntil"))
 
@@ -212,17 +213,20 @@ def clean(staged: Staged, mode: str = SNAPSHOT) -> Cleaned:
 
 
 def rejected_players(staged: Staged) -> DataFrame:
+    """Deduplicated players whose team is null or unknown, marked ``team_missing``."""
     marked = fk.mark_missing(staged.players_raw, "TeamID", staged.team_keys, "team_missing")
     return marked.filter("team_missing")
 
 
 def rejected_matches(staged: Staged) -> DataFrame:
+    """Matches failing the team check, with ``home_missing`` and ``away_missing``."""
     m = fk.mark_missing(staged.matches, "HomeTeamID", staged.team_keys, "home_missing")
     m = fk.mark_missing(m, "AwayTeamID", staged.team_keys, "away_missing")
     return m.filter(F.col("home_missing") | F.col("away_missing"))
 
 
 def rejected_stats(staged: Staged) -> DataFrame:
+    """Stat rows failing the key check, with ``player_missing`` and ``match_missing``."""
     m = fk.mark_missing_salted(staged.stats, "PlayerID", staged.player_keys, "player_missing",
                               fk.hot_keys(staged.stats, "PlayerID"))
     m = fk.mark_missing(m, "MatchID", staged.match_keys, "match_missing")
@@ -230,6 +234,7 @@ def rejected_stats(staged: Staged) -> DataFrame:
 
 
 def rejected_transfers(staged: Staged) -> DataFrame:
+    """Transfers failing the key check, with a marker per key."""
     m = fk.mark_missing(staged.transfers, "PlayerID", staged.player_keys, "player_missing")
     m = fk.mark_missing(m, "FromTeamID", staged.team_keys, "from_missing")
     m = fk.mark_missing(m, "ToTeamID", staged.team_keys, "to_missing")
@@ -363,6 +368,7 @@ def issue_counts(counts: DataFrame) -> DataFrame:
 
 
 def catalogue_frame(spark) -> DataFrame:
+    """The issue catalogue as a small DataFrame (nine rows)."""
     return spark.createDataFrame(
         list(ISSUE_CATALOGUE),
         "Seq int, TableName string, ErrorType string, template string")
@@ -428,10 +434,12 @@ def arrivals(teams: DataFrame, transfers: DataFrame,
 
 
 def current_team(staged: Staged, players: DataFrame) -> DataFrame:
+    """Attach each player's current team name and country."""
     return attach_team(staged.teams, players)
 
 
 def attach_team(teams: DataFrame, players: DataFrame) -> DataFrame:
+    """Left join of players to teams on TeamID (``CurrentTeam``, ``Country``)."""
     teams = teams.filter(F.col("TeamID").isNotNull()).select(
         "TeamID", F.col("TeamName").alias("CurrentTeam"), "Country")
     return players.join(teams, "TeamID", "left")

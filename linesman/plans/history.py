@@ -38,8 +38,10 @@ def mark_repeats(log: DataFrame) -> DataFrame:
 
 
 def issue_history_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Daily entries and affected rows of the issue log per table and issue type."""
     return history_trend(read_table(spark, source, QUALITY_ERRORS))
 
 
 def issue_log_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """Issue-log rows that re-log an issue logged before under a smaller ErrorID."""
     return mark_repeats(read_table(spark, source, QUALITY_ERRORS))

@@ -27,6 +27,7 @@ MATCH_THRESHOLD = 0.5
 
 
 def table_records(players: DataFrame) -> DataFrame:
+    """Linkage records of the players table (id ``players/<_row>``)."""
     return linkage.prepare(players.select(
         F.format_string("players/%d", "_row").alias("record_id"),
         F.col("PlayerID").alias("player_id"), F.col("Name").alias("name"),
@@ -34,6 +35,7 @@ def table_records(players: DataFrame) -> DataFrame:
 
 
 def workbook_records(sheet_rows: DataFrame) -> DataFrame:
+    """Linkage records of the typed Players sheets (id ``<file>#<row>``)."""
     rows, _ = workbooks.extract(sheet_rows)
     players = rows.filter(F.col("SheetName") == "Players")
     return linkage.prepare(players.select(
@@ -77,6 +79,7 @@ class Matcher:
 
 
 def learn(records: DataFrame) -> Matcher:
+    """Fit the match model on labelled pairs and measure it on the held-out pairs."""
     pairs = checkpointed(labelled_pairs(records))
     model = linkage.fit(pairs.filter(~F.col("holdout")))
     tested = linkage.score(model, pairs.filter("holdout"))
@@ -90,6 +93,7 @@ def learn(records: DataFrame) -> Matcher:
 
 
 def links(matcher: Matcher, left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+    """Scored candidate pairs between ``left`` and ``right`` (or within ``left``)."""
     pairs = linkage.candidates(left, right)
     scored = linkage.score(matcher.model, pairs)
     return scored.select(

@@ -262,6 +262,7 @@ def orphan_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_orphan_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Orphan estimates per foreign key against Bloom filters of the parent keys."""
     st = fb.stage(read_football(spark, source))
     return approx_orphans_of(_cleaned_tables(st))
 

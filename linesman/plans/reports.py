@@ -36,6 +36,7 @@ def player_profile_cascade(spark: SparkSession, source: str,
 
 
 def current_team(spark: SparkSession, source: str) -> DataFrame:
+    """Each cleaned player's current team name and country."""
     st = _staged(spark, source)
     players = fb.clean(st).players.select("PlayerID", "TeamID")
     return fb.current_team(st, players).select("PlayerID", "TeamID", "CurrentTeam", "Country")
@@ -63,6 +64,7 @@ def player_stat_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def player_flags(spark: SparkSession, source: str,
                  as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
+    """The three 0/1 condition flags of the reporting view per cleaned player."""
     return fb.player_profile(_staged(spark, source, as_of)).select(
         "PlayerID", "PlayedOver300Min", "AgeBetween25And30", "Scored3PlusGoalsInMatch")
 
@@ -77,11 +79,13 @@ def estimated_matches(spark: SparkSession, source: str) -> DataFrame:
 
 
 def country_flags(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each cleaned player's current team is French or German."""
     return fb.player_profile(_staged(spark, source)).select(
         "PlayerID", "PlayedInFrance", "PlayedInGermany")
 
 
 def first_arrival_by_country(spark: SparkSession, source: str) -> DataFrame:
+    """Earliest move of each cleaned player into a French and into a German team."""
     return fb.player_profile(_staged(spark, source)).select(
         "PlayerID", "DateJoinedFrenchTeam", "DateJoinedGermanTeam")
 

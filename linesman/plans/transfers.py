@@ -31,6 +31,7 @@ def career_path(transfers: DataFrame) -> DataFrame:
 
 
 def player_career_path(spark: SparkSession, source: str) -> DataFrame:
+    """Each cleaned player's transfers numbered in time order, with gaps in days."""
     return career_path(_cleaned(spark, source)[1].transfers)
 
 

@@ -20,6 +20,7 @@ LOG_COLUMNS = ["ErrorID", "TableName", "ErrorType", "ErrorDescription", "ErrorDa
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The issue log at ``path``, or None when it does not exist yet."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
     except AnalysisException as exc:

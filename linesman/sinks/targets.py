@@ -111,6 +111,7 @@ def refresh_tables_concurrently(spark: SparkSession,
 
 
 def load_summary(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
+    """Load results as a DataFrame (one row per target)."""
     return spark.createDataFrame([r.as_row() for r in results], LOAD_SUMMARY_SCHEMA)
 
 

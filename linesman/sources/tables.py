@@ -24,10 +24,12 @@ FOOTBALL_TABLES = (TEAMS, PLAYERS, MATCHES, PLAYER_STATS, PLAYER_TRANSFERS)
 
 
 def table_path(source: str, name: str) -> str:
+    """Location of table ``name`` in a source folder."""
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Read one table of a source folder."""
     return spark.read.parquet(table_path(source, name))
 
 
@@ -47,6 +49,7 @@ class FootballInputs:
 
 
 def read_football(spark: SparkSession, source: str) -> FootballInputs:
+    """Read the five football tables of a source folder."""
     return FootballInputs(
         teams=read_table(spark, source, TEAMS),
         players=read_table(spark, source, PLAYERS),

@@ -285,8 +285,10 @@ def workbook_extract(spark: SparkSession, source: str, quarantine: str | None =
 
 
 def sheet_header_check(spark: SparkSession, source: str) -> DataFrame:
+    """Per workbook and sheet: presence, missing and extra headers, data rows."""
     return header_check(read_table(spark, source, SHEET_ROWS))
 
 
 def workbook_type_check(spark: SparkSession, source: str) -> DataFrame:
+    """Per sheet and typed column: workbooks with it, filled and invalid cells."""
     return type_check(read_table(spark, source, SHEET_ROWS))

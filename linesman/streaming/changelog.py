@@ -20,6 +20,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_all(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """Everything written at ``path`` so far, or None before the first batch."""
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)

@@ -67,6 +67,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 
 
 def static_side(inputs: FootballInputs, as_of: str | None = fb.PINNED_AS_OF) -> StaticSide:
+    """Take the static key sets and lookups once, materialized and size-checked."""
     st = fb.stage(inputs, as_of)
     return StaticSide(
         player_keys=sized_broadcast(st.player_keys),
@@ -233,12 +234,14 @@ def _setup(spark: SparkSession, source: str, root: str | None, purpose: str
 
 def stream_player_stats_clean(spark: SparkSession, source: str, root: str | None = None
                               ) -> DataFrame:
+    """Stream the stat rows through cleaning; return the kept rows written."""
     stream, side, layout = _setup(spark, source, root, "stream_stats_clean")
     _run(clean_stats_stream(stream, side, layout.output, layout.checkpoint))
     return changelog.rows(spark, f"{layout.output}/kept", STATS_COLUMNS)
 
 
 def stream_rule_counts(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Stream the stat rows through the running counters; return the final counts."""
     stream, side, layout = _setup(spark, source, root, "stream_rule_counts")
     _run(rule_counts_stream(stream, side, layout.output, layout.checkpoint))
     counts = changelog.latest(spark, layout.output, [], ["rows_seen", "red_cards_capped",
@@ -250,6 +253,7 @@ def stream_rule_counts(spark: SparkSession, source: str, root: str | None = None
 
 
 def stream_player_totals(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Stream the stat rows through running per-player totals; return them."""
     stream, side, layout = _setup(spark, source, root, "stream_player_totals")
     _run(totals_stream(stream, side, layout.output, layout.checkpoint))
     totals = changelog.latest(spark, layout.output, ["PlayerID"], TOTALS_COLUMNS)
@@ -259,6 +263,7 @@ def stream_player_totals(spark: SparkSession, source: str, root: str | None = No
 
 def stream_stats_by_match_day(spark: SparkSession, source: str, root: str | None = None
                               ) -> DataFrame:
+    """Stream the stat rows into per-day totals, late rows set aside; return the days."""
     stream, side, layout = _setup(spark, source, root, "stream_match_day")
     for query in match_day_stream(stream, side, layout.output, layout.checkpoint):
         _run(query)
@@ -267,6 +272,7 @@ def stream_stats_by_match_day(spark: SparkSession, source: str, root: str | None
 
 def stream_player_profile(spark: SparkSession, source: str, root: str | None = None
                           ) -> DataFrame:
+    """Keep the reporting view current while stat rows stream in; return it."""
     stream, side, layout = _setup(spark, source, root, "stream_profile")
     _run(profile_stream(stream, side, layout.output, layout.checkpoint))
     return changelog.latest(spark, layout.output, ["PlayerID"], PROFILE_COLUMNS)

@@ -35,6 +35,7 @@ def dedup_stream(stream: DataFrame, key: str, out: str, checkpoint: str,
 
 
 def stream_transfer_dedup(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Stream the transfers through keep-first dedup; return the kept rows."""
     schema = read_table(spark, source, PLAYER_TRANSFERS).schema
     stream = spark.readStream.schema(schema).parquet(table_glob(source, PLAYER_TRANSFERS))
     layout = StreamLayout(root or fresh_location(spark, "stream_transfer_dedup"))

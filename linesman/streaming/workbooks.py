@@ -24,6 +24,7 @@ ROW_COLUMNS = ["SourceFile", "SheetName", "RowNumber", *[c[0] for c in workbooks
 
 def sheet_rows_stream(spark: SparkSession, path: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sheet rows arriving as Parquet files at ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -57,6 +58,7 @@ def ingest_stream(stream: DataFrame, out: str, checkpoint: str,
 
 def workbook_stream_ingest(spark: SparkSession, source: str, root: str | None = None
                            ) -> DataFrame:
+    """Stream workbook sheet rows through typing; return the accepted typed rows."""
     schema = read_table(spark, source, SHEET_ROWS).schema
     stream = sheet_rows_stream(spark, table_glob(source, SHEET_ROWS), schema)
     layout = StreamLayout(root or fresh_location(spark, "workbook_stream"))
