@@ -17,12 +17,17 @@ def fold_name(col: Column | str) -> Column:
     return F.lower(F.rtrim(c))
 
 
-def same_name(col: Column | str, name: str) -> Column:
+def same_name(col: Column | str, name: str, collation: str | None = None) -> Column:
     """True when ``col`` names ``name`` ignoring case and trailing spaces.
 
-    Never null: a null value does not match.
+    With ``collation`` (a Spark collation name such as ``UTF8_LCASE_RTRIM``
+    or ``UNICODE_CI``) the comparison uses that collation instead.  Never
+    null: a null value does not match.
     """
-    return F.coalesce(fold_name(col) == F.lit(name.lower().rstrip(" ")), F.lit(False))
+    c = F.col(col) if isinstance(col, str) else col
+    if collation:
+        return F.coalesce(F.collate(c, collation) == F.lit(name), F.lit(False))
+    return F.coalesce(fold_name(c) == F.lit(name.lower().rstrip(" ")), F.lit(False))
 
 
 def is_blank(col: Column | str) -> Column:

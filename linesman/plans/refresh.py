@@ -183,9 +183,18 @@ def _cleaned_tables(st: fb.Staged, mode: str = fb.SNAPSHOT) -> dict[str, DataFra
 
 
 def _log_issues(spark: SparkSession, layout: RefreshLayout, issues: DataFrame, run_id: str,
-                st: fb.Staged, history: DataFrame | None) -> None:
-    issue_log.ensure_issue_log(spark, layout.issue_log, history)
-    issue_log.append_run(spark, layout.issue_log, issues, run_id, st.as_of)
+                st: fb.Staged, history: DataFrame | None) -> str | None:
+    """Append the run's issues; a failure is returned, not raised.
+
+    Losing the log entries must not stop the data load.  A rerun with the
+    same run id writes them again (and replaces any partial attempt).
+    """
+    try:
+        issue_log.ensure_issue_log(spark, layout.issue_log, history)
+        issue_log.append_run(spark, layout.issue_log, issues, run_id, st.as_of)
+        return None
+    except Exception as exc:  # reported in RefreshReport.log_error
+        return f"{type(exc).__name__}: {exc}"[:2000]
 
 
 @dataclass(frozen=True)
@@ -194,6 +203,7 @@ class RefreshReport:
     issues: DataFrame
     orphans: DataFrame
     summary: DataFrame
+    log_error: str | None = None
 
 
 def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_id: str,
@@ -221,7 +231,7 @@ def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_i
         with ThreadPoolExecutor(max_workers=1) as pool:
             logged = pool.submit(_log_issues, spark, layout, issues, run_id, st, history)
             loads = refresh_tables_concurrently(spark, targets)
-            logged.result()
+            log_error = logged.result()
     finally:
         st.unpersist()
     loaded = {name: spark.read.parquet(layout.target(name)) for name in fb.TABLE_ORDER}
@@ -240,7 +250,7 @@ def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_i
                        F.coalesce(F.col("orphans"), F.lit(0)).cast("long").alias("orphans"),
                        F.lit(status).alias("run_status")))
     summary = spark.createDataFrame(summary.collect(), summary.schema)
-    return RefreshReport(loads, issues, orphans, summary)
+    return RefreshReport(loads, issues, orphans, summary, log_error)
 
 
 # ---------------------------------------------------------------------------

@@ -136,3 +136,14 @@ def test_partitioned_target_prunes_on_read(spark, scratch):
     plan = spark.read.parquet(f"{scratch}/p").filter("part = 1")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(part" in plan
+
+
+def test_failed_log_append_does_not_stop_the_load(spark, source, scratch):
+    layout = refresh.RefreshLayout(scratch)
+    # Made-up obstruction: a plain file where the issue log folder should be.
+    with open(layout.issue_log, "w") as f:
+        f.write("not a table")
+    st = fb.stage(read_football(spark, source))
+    report = refresh.run_refresh(spark, st, layout, "run-1")
+    assert report.log_error
+    assert all(r.success for r in report.loads)
