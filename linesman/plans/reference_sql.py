@@ -416,6 +416,27 @@ q AS (SELECT TeamID, CAST(date_trunc('quarter', ContractUntil) AS DATE) AS quart
 SELECT TeamID, quarter, quarter_start, CAST(count(*) AS BIGINT) AS players
 FROM q WHERE quarter <= 4 GROUP BY TeamID, quarter, quarter_start"""
 
+# Exact values: the jobs compute these exactly, well inside their stated error bounds.
+APPROX_DISTINCT_PLAYERS_PER_TEAM = CLEANED_TABLES + """
+SELECT p.TeamID, CAST(count(DISTINCT s.PlayerID) AS DOUBLE) AS distinct_players,
+       CAST(count(*) AS BIGINT) AS stat_rows
+FROM clean_stats s JOIN clean_players p ON p.PlayerID = s.PlayerID
+GROUP BY p.TeamID"""
+
+APPROX_MINUTES_QUANTILES = CLEANED_TABLES + """,
+v AS (SELECT p.TeamID, s.MinutesPlayed AS m
+      FROM clean_stats s JOIN clean_players p ON p.PlayerID = s.PlayerID
+      WHERE s.MinutesPlayed IS NOT NULL),
+h AS (SELECT TeamID, m, count(*) AS c FROM v GROUP BY TeamID, m),
+r AS (SELECT TeamID, m,
+             sum(c) OVER (PARTITION BY TeamID ORDER BY m) AS cum,
+             sum(c) OVER (PARTITION BY TeamID) AS n
+      FROM h)
+SELECT TeamID, CAST(max(n) AS BIGINT) AS n,
+       CAST(min(m) FILTER (WHERE cum >= ceil(0.5 * n)) AS INTEGER) AS p50,
+       CAST(min(m) FILTER (WHERE cum >= ceil(0.9 * n)) AS INTEGER) AS p90
+FROM r GROUP BY TeamID"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 ORACLES = {
     "player_profile": PLAYER_PROFILE,
@@ -468,4 +489,6 @@ ORACLES = {
     "issue_log_repeats": ISSUE_LOG_REPEATS,
     "primary_key_check": PRIMARY_KEY_CHECK,
     "contract_expiry_outlook": CONTRACT_EXPIRY_OUTLOOK,
+    "approx_distinct_players_per_team": APPROX_DISTINCT_PLAYERS_PER_TEAM,
+    "approx_minutes_quantiles": APPROX_MINUTES_QUANTILES,
 }
