@@ -437,6 +437,60 @@ SELECT TeamID, CAST(max(n) AS BIGINT) AS n,
        CAST(min(m) FILTER (WHERE cum >= ceil(0.9 * n)) AS INTEGER) AS p90
 FROM r GROUP BY TeamID"""
 
+# Columns of the five typed tables: (table, key, [(column, is_text), ...]).
+TYPED_COLUMNS = (
+    ("teams", "TeamID", [("TeamID", False), ("TeamName", True), ("Country", True),
+                         ("City", True), ("Stadium", True), ("Manager", True), ("_row", False)]),
+    ("players", "PlayerID", [("PlayerID", False), ("Name", True), ("TeamID", False),
+                             ("DateOfBirth", False), ("ContractUntil", True),
+                             ("Nationality", True), ("MarketValue", False), ("_row", False)]),
+    ("matches", "MatchID", [("MatchID", False), ("HomeTeamID", False), ("AwayTeamID", False),
+                            ("MatchDate", False), ("HomeScore", False), ("AwayScore", False),
+                            ("Referee", True), ("_row", False)]),
+    ("player_stats", None, [("PlayerID", False), ("MatchID", False), ("Goals", False),
+                            ("Assists", False), ("YellowCards", False), ("RedCards", False),
+                            ("MinutesPlayed", False), ("RecordedAt", False)]),
+    ("player_transfers", "TransferID", [("TransferID", False), ("PlayerID", False),
+                                        ("FromTeamID", False), ("ToTeamID", False),
+                                        ("TransferDate", False), ("Fee", False), ("_row", False)]),
+)
+_DISPLAY = {"teams": "Teams", "players": "Players", "matches": "Matches",
+            "player_transfers": "PlayerTransfers"}
+
+COLUMN_NULL_PROFILE = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS nulls, "
+    + (f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}) = '') AS BIGINT)"
+       if text else "CAST(NULL AS BIGINT)")
+    + f" AS blanks FROM {t}"
+    for t, _, cols in TYPED_COLUMNS for c, text in cols)
+
+
+def _differs(c: str) -> str:
+    return f"(count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)))"
+
+
+def _key_groups(t: str, key: str, cols) -> str:
+    others = sorted(c for c, _ in cols if c != "_row")
+    names = ", ".join(f"CASE WHEN {_differs(c)} THEN '{c}' END" for c in others)
+    return (f"SELECT '{_DISPLAY[t]}' AS table_name, {key} AS key_value, "
+            f"CAST(min(_row) AS BIGINT) AS kept_row, CAST(count(*) AS BIGINT) AS copies, "
+            f"list_filter([{names}], lambda x: x IS NOT NULL) AS differing_columns "
+            f"FROM {t} GROUP BY {key}")
+
+
+_KEY_GROUPS = "\nUNION ALL ".join(_key_groups(t, k, cols) for t, k, cols in TYPED_COLUMNS if k)
+
+DEDUP_KEEP_FIRST = f"""
+WITH g AS ({_KEY_GROUPS})
+SELECT table_name, key_value, kept_row, copies, copies - 1 AS discarded,
+       len(differing_columns) > 0 AS conflicting
+FROM g"""
+
+DUPLICATE_KEY_CONFLICTS = f"""
+WITH g AS ({_KEY_GROUPS})
+SELECT table_name, key_value, copies, kept_row, differing_columns FROM g WHERE copies > 1"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 ORACLES = {
     "player_profile": PLAYER_PROFILE,
@@ -491,4 +545,7 @@ ORACLES = {
     "contract_expiry_outlook": CONTRACT_EXPIRY_OUTLOOK,
     "approx_distinct_players_per_team": APPROX_DISTINCT_PLAYERS_PER_TEAM,
     "approx_minutes_quantiles": APPROX_MINUTES_QUANTILES,
+    "column_null_profile": COLUMN_NULL_PROFILE,
+    "dedup_keep_first": DEDUP_KEEP_FIRST,
+    "duplicate_key_conflicts": DUPLICATE_KEY_CONFLICTS,
 }
