@@ -190,6 +190,12 @@ SELECT Seq, TableName, ErrorType, CAST(AffectedRows AS VARCHAR) || tail AS Error
        CAST(AffectedRows AS BIGINT) AS AffectedRows
 FROM n WHERE AffectedRows > 0"""
 
+# The run's issues as a named step, for queries built on top of them.
+_ISSUES = QUALITY_ISSUES.replace(
+    "\nSELECT Seq, TableName, ErrorType, CAST(AffectedRows AS VARCHAR) || tail",
+    ",\nissues AS (SELECT Seq, TableName, ErrorType, CAST(AffectedRows AS VARCHAR) || tail", 1
+) + ")\n"
+
 ORPHAN_AUDIT = CLEANED_TABLES + """
 SELECT 'Players' AS child_table, 'TeamID' AS fk_column, 'Teams' AS parent_table,
        (SELECT count(*) FROM clean_players WHERE TeamID IS NOT NULL
@@ -491,6 +497,77 @@ DUPLICATE_KEY_CONFLICTS = f"""
 WITH g AS ({_KEY_GROUPS})
 SELECT table_name, key_value, copies, kept_row, differing_columns FROM g WHERE copies > 1"""
 
+ISSUE_LOG_APPEND = _ISSUES + """
+SELECT ErrorID, TableName, ErrorType, ErrorDescription, ErrorDateTime,
+       CAST(NULL AS VARCHAR) AS RunID, CAST(NULL AS INTEGER) AS Seq,
+       CAST(NULL AS BIGINT) AS AffectedRows
+FROM quality_errors
+UNION ALL
+SELECT (SELECT coalesce(max(ErrorID), 0) FROM quality_errors)
+         + row_number() OVER (ORDER BY Seq), TableName, ErrorType, ErrorDescription,
+       TIMESTAMP '2025-01-15 12:00:00', 'run-1', Seq, AffectedRows
+FROM issues"""
+
+ISSUE_LOG_RERUN = _ISSUES + """,
+k AS (SELECT count(*) AS k FROM issues),
+runs AS (SELECT 'run-1' AS RunID, 0 AS r UNION ALL SELECT 'run-2', 1)
+SELECT runs.RunID, i.Seq,
+       (SELECT coalesce(max(ErrorID), 0) FROM quality_errors) + runs.r * (SELECT k FROM k)
+         + row_number() OVER (PARTITION BY runs.RunID ORDER BY i.Seq) AS ErrorID,
+       i.TableName, i.ErrorType, i.ErrorDescription, TIMESTAMP '2025-01-15 12:00:00' AS ErrorDateTime,
+       i.AffectedRows
+FROM issues i, runs"""
+
+FULL_REFRESH_LOAD = _COUNTS + """
+SELECT table_name, after_fk AS expected, after_fk AS actual, true AS success,
+       CAST(NULL AS VARCHAR) AS error
+FROM counts"""
+
+_ORPHAN_ROWS = """,
+orphan_rows AS (
+  SELECT 'Teams' AS table_name, 0 AS orphans
+  UNION ALL SELECT 'Players', count(*) FROM clean_players
+    WHERE TeamID IS NOT NULL AND TeamID NOT IN (SELECT TeamID FROM team_keys)
+  UNION ALL SELECT 'Matches', count(*) FROM clean_matches
+    WHERE (HomeTeamID IS NOT NULL AND HomeTeamID NOT IN (SELECT TeamID FROM team_keys))
+       OR (AwayTeamID IS NOT NULL AND AwayTeamID NOT IN (SELECT TeamID FROM team_keys))
+  UNION ALL SELECT 'PlayerStats', count(*) FROM clean_stats
+    WHERE (PlayerID IS NOT NULL AND PlayerID NOT IN (SELECT PlayerID FROM clean_players))
+       OR (MatchID IS NOT NULL AND MatchID NOT IN (SELECT MatchID FROM clean_matches))
+  UNION ALL SELECT 'PlayerTransfers', count(*) FROM clean_transfers
+    WHERE (PlayerID IS NOT NULL AND PlayerID NOT IN (SELECT PlayerID FROM clean_players))
+       OR (FromTeamID IS NOT NULL AND FromTeamID NOT IN (SELECT TeamID FROM team_keys))
+       OR (ToTeamID IS NOT NULL AND ToTeamID NOT IN (SELECT TeamID FROM team_keys)))
+"""
+
+REFRESH_END_TO_END = _COUNTS + _ORPHAN_ROWS + """
+SELECT c.table_name, c.after_fk AS expected, c.after_fk AS actual, true AS success,
+       CAST(NULL AS VARCHAR) AS error, CAST(o.orphans AS BIGINT) AS orphans,
+       'SUCCESS' AS run_status
+FROM counts c JOIN orphan_rows o USING (table_name)"""
+
+STREAM_RULE_COUNTS = _COUNTS + """
+SELECT CAST(rows_in AS BIGINT) AS rows_seen, CAST(flagged AS BIGINT) AS red_cards_capped,
+       CAST(after_self - after_fk AS BIGINT) AS fk_rejected,
+       CAST(after_fk AS BIGINT) AS rows_kept
+FROM counts WHERE table_name = 'PlayerStats'"""
+
+STREAM_PLAYER_TOTALS = CLEANED_TABLES + """
+SELECT PlayerID, CAST(count(*) AS BIGINT) AS stat_rows,
+       CAST(coalesce(sum(Goals), 0) AS BIGINT) AS goals,
+       CAST(coalesce(sum(Assists), 0) AS BIGINT) AS assists,
+       CAST(coalesce(sum(MinutesPlayed), 0) AS BIGINT) AS minutes,
+       max(RecordedAt) AS last_recorded
+FROM clean_stats GROUP BY PlayerID"""
+
+STREAM_STATS_BY_MATCH_DAY = CLEANED_TABLES + """
+SELECT CAST(m.MatchDate AS DATE) AS match_day, CAST(count(*) AS BIGINT) AS stat_rows,
+       CAST(coalesce(sum(s.Goals), 0) AS BIGINT) AS goals,
+       CAST(coalesce(sum(s.MinutesPlayed), 0) AS BIGINT) AS minutes
+FROM player_stats s JOIN matches_d m ON m.MatchID = s.MatchID
+WHERE m.MatchDate IS NOT NULL AND s.RecordedAt <= m.MatchDate + INTERVAL 30 DAY
+GROUP BY CAST(m.MatchDate AS DATE)"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 ORACLES = {
     "player_profile": PLAYER_PROFILE,
@@ -548,4 +625,16 @@ ORACLES = {
     "column_null_profile": COLUMN_NULL_PROFILE,
     "dedup_keep_first": DEDUP_KEEP_FIRST,
     "duplicate_key_conflicts": DUPLICATE_KEY_CONFLICTS,
+    "issue_log_append": ISSUE_LOG_APPEND,
+    "issue_log_rerun": ISSUE_LOG_RERUN,
+    "refresh_restart": QUALITY_ISSUES,
+    "full_refresh_load": FULL_REFRESH_LOAD,
+    "refresh_end_to_end": REFRESH_END_TO_END,
+    "publish_player_view": PLAYER_PROFILE,
+    "stream_player_stats_clean": CLEAN_PLAYER_STATS,
+    "stream_transfer_dedup": DEDUP_TRANSFERS,
+    "stream_player_profile": PLAYER_PROFILE,
+    "stream_rule_counts": STREAM_RULE_COUNTS,
+    "stream_player_totals": STREAM_PLAYER_TOTALS,
+    "stream_stats_by_match_day": STREAM_STATS_BY_MATCH_DAY,
 }
