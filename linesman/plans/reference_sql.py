@@ -568,6 +568,55 @@ FROM player_stats s JOIN matches_d m ON m.MatchID = s.MatchID
 WHERE m.MatchDate IS NOT NULL AND s.RecordedAt <= m.MatchDate + INTERVAL 30 DAY
 GROUP BY CAST(m.MatchDate AS DATE)"""
 
+_ORPHAN_AUDIT_BODY = ORPHAN_AUDIT[len(CLEANED_TABLES):]
+
+RUN_SUMMARY = _ISSUES + f"""
+SELECT 5 AS tables_succeeded, 0 AS tables_failed,
+       CAST((SELECT count(*) FROM issues) AS INTEGER) AS issues,
+       CAST((SELECT sum(orphan_rows) FROM ({_ORPHAN_AUDIT_BODY})) AS BIGINT) AS orphans,
+       'SUCCESS' AS status"""
+
+CLEAN_DATASET = _ISSUES + """
+SELECT c.table_name, c.rows_in, c.after_fk AS rows_out, c.rows_in - c.after_fk AS rows_dropped,
+       CAST((SELECT count(*) FROM issues i WHERE i.TableName = c.table_name) AS INTEGER) AS issues
+FROM counts c"""
+
+QUARANTINE_REJECTED_ROWS = CLEANED_TABLES + """
+SELECT 'Teams' AS table_name, _row AS source_row, TeamID AS key_value,
+       CAST(NULL AS BIGINT) AS player_id, CAST(NULL AS BIGINT) AS match_id,
+       'duplicate_key' AS reason
+FROM teams WHERE _row NOT IN (SELECT _row FROM teams_d)
+UNION ALL SELECT 'Players', _row, PlayerID, NULL, NULL, 'duplicate_key'
+  FROM players WHERE _row NOT IN (SELECT _row FROM players_d)
+UNION ALL SELECT 'Matches', _row, MatchID, NULL, NULL, 'duplicate_key'
+  FROM matches WHERE _row NOT IN (SELECT _row FROM matches_d)
+UNION ALL SELECT 'PlayerTransfers', _row, TransferID, NULL, NULL, 'duplicate_key'
+  FROM player_transfers WHERE _row NOT IN (SELECT _row FROM transfers_d)
+UNION ALL SELECT 'Matches', _row, MatchID, NULL, NULL, 'self_reference'
+  FROM matches_d WHERE coalesce(HomeTeamID = AwayTeamID, false)
+UNION ALL SELECT 'PlayerTransfers', _row, TransferID, NULL, NULL, 'self_reference'
+  FROM transfers_d WHERE coalesce(FromTeamID = ToTeamID, false)
+UNION ALL SELECT 'Players', _row, PlayerID, NULL, NULL, 'foreign_key'
+  FROM players_d WHERE _row NOT IN (SELECT _row FROM clean_players)
+UNION ALL SELECT 'Matches', _row, MatchID, NULL, NULL, 'foreign_key'
+  FROM matches_s WHERE _row NOT IN (SELECT _row FROM clean_matches)
+UNION ALL SELECT 'PlayerTransfers', _row, TransferID, NULL, NULL, 'foreign_key'
+  FROM transfers_s WHERE _row NOT IN (SELECT _row FROM clean_transfers)
+UNION ALL SELECT 'PlayerStats', NULL, NULL, PlayerID, MatchID, 'foreign_key'
+  FROM stats_c WHERE NOT (coalesce(PlayerID IN (SELECT PlayerID FROM players_d), false)
+                          AND coalesce(MatchID IN (SELECT MatchID FROM matches_s), false))"""
+
+# Rounds of the fixpoint: teams never lose rows, so players and matches settle
+# in round 1 and stats and transfers (checked against them) in round 2.
+FK_CASCADE_FIXPOINT = _COUNTS + """,
+r AS (SELECT table_name, after_cascade AS rows,
+             CASE WHEN after_cascade < after_fk THEN 2
+                  WHEN after_fk < after_self THEN 1 ELSE 0 END AS last_round
+      FROM counts)
+SELECT table_name, CAST(rows AS BIGINT) AS rows, CAST(last_round AS INTEGER) AS last_round,
+       CAST((SELECT max(last_round) FROM r) AS INTEGER) AS rounds
+FROM r"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 ORACLES = {
     "player_profile": PLAYER_PROFILE,
@@ -637,4 +686,8 @@ ORACLES = {
     "stream_rule_counts": STREAM_RULE_COUNTS,
     "stream_player_totals": STREAM_PLAYER_TOTALS,
     "stream_stats_by_match_day": STREAM_STATS_BY_MATCH_DAY,
+    "run_summary": RUN_SUMMARY,
+    "clean_dataset": CLEAN_DATASET,
+    "quarantine_rejected_rows": QUARANTINE_REJECTED_ROWS,
+    "fk_cascade_fixpoint": FK_CASCADE_FIXPOINT,
 }
