@@ -5,37 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesman.session import checkpointed
+from linesman.sinks.files import staged
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id reachable from it.
 
     ``nodes`` has one column ``id``; ``edges`` has ``src`` and ``dst``
-    (direction ignored; endpoints that are not nodes are ignored).  Labels
-    spread by min-propagation along edges, one join and one aggregation per
-    round, until no label changes; the number of rounds is bounded by the
-    graph diameter.  Each round is checkpointed to the shared folder so the
-    lineage stays short and a lost executor only recomputes one round.
-    Returns ``id`` and ``component``.
+    (direction ignored; endpoints that are not nodes are ignored).  Returns
+    ``id`` and ``component``.
+
+    Each round merges every vertex into the neighbour that comes first in a
+    pseudo-random order and rewrites the edges between the merged vertices, so
+    a constant share of the vertices disappears per round and the number of
+    rounds grows with the logarithm of the longest path.  The loop ends when no
+    edge is left.  Every round is written to the shared folder, which keeps the
+    lineage one round deep.
     """
-    ids = nodes.select("id").distinct()
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst"))
+    ids = nodes.select("id").filter(F.col("id").isNotNull()).distinct()
+    left = (edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
+            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+            .distinct()
             .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-            .distinct())
-    both = checkpointed(both)
-    labels = checkpointed(ids.select("id", F.col("id").alias("component")))
-    for _ in range(max_rounds):
-        offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                  .select(F.col("dst").alias("id"), "component"))
-        updated = checkpointed(labels.unionByName(offers).groupBy("id")
-                               .agg(F.min("component").alias("component")))
-        changed = (updated.join(labels.withColumnRenamed("component", "old"), "id")
-                   .filter(F.col("component") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    left = staged(left, "components")
+    # Only vertices that have an edge take part in the rounds.
+    place = None
+    turn = 0
+    while left.limit(1).count():
+        def order(c: str):
+            return F.struct(F.xxhash64(F.col(c), F.lit(turn)), F.col(c))
+
+        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        merged = staged(both.groupBy("src").agg(F.min(order("dst")).alias("best"))
+                        .select(F.col("src").alias("v"),
+                                F.when(F.col("best") < order("src"), F.col("best.dst"))
+                                .otherwise(F.col("src")).alias("into")), "components")
+        if place is None:
+            place = merged.select(F.col("v").alias("id"), F.col("into").alias("at"))
+        else:
+            place = (place.join(merged.withColumnRenamed("v", "at"), "at", "left")
+                     .select("id", F.coalesce("into", "at").alias("at")))
+        place = staged(place, "components")
+        left = staged(
+            left.join(merged.select(F.col("v").alias("src"), F.col("into").alias("a")), "src")
+            .join(merged.select(F.col("v").alias("dst"), F.col("into").alias("b")), "dst")
+            .filter(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct(), "components")
+        turn += 1
+    if place is None:
+        return ids.select("id", F.col("id").alias("component"))
+    smallest = place.groupBy("at").agg(F.min("id").alias("component"))
+    found = place.join(smallest, "at").select("id", "component")
+    return (ids.join(found, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))

@@ -9,8 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from linesman.session import fresh_location
+
 
 def overwrite_parquet(df: DataFrame, path: str) -> str:
     """Replace everything at ``path`` with ``df``; returns ``path``."""
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder on the shared storage and read back.
+
+    Cuts the lineage at a copy that no lost executor can take away, computes
+    ``df`` once for several uses, and gives later joins its real size.
+    """
+    path = fresh_location(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
