@@ -33,7 +33,7 @@ BANDS, ROWS = 30, 5
 HASHES = BANDS * ROWS
 BATCH = 30
 #: Centres per bucket in the passes after the first.
-CENTRES = 4
+CENTRES = 2
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 
@@ -165,6 +165,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     filled = described.filter("n_shingles > 0")
     classes = staged(filled.groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"),
+        F.any_value("n_shingles").alias("shingle_count"),
         F.any_value("signature").alias("signature")), "near-duplicates")
 
     bands = F.array(*[F.xxhash64(F.substring("signature", 4 * ROWS * b + 1, 4 * ROWS), F.lit(b))
@@ -177,8 +178,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                      "near-duplicates")
     nodes = central.select(F.col("node").alias("id"))
 
-    # Full sets of the classes that have a candidate at all, from one text of each.
-    wanted = classes.join(central, "node", "left_semi").select(
+    # From here on, only classes that have a candidate at all are read: their sketches,
+    # and the full sets from one text of each.
+    candidates = staged(classes.join(central, "node", "left_semi"), "near-duplicates")
+    sketches = candidates.select("node", F.struct("shingle_count", "signature").alias("sketch"))
+    wanted = candidates.select(
         "node", F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash"))
     sets = staged(
         texts.join(wanted, texts.doc_id.eqNullSafe(wanted.doc_id)
@@ -194,8 +198,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                                               F.col(column).alias(f"{side}_{column}")), side)
             return rows
 
-        likely = (beside(classes, "signature", pairs)
-                  .filter(promising("src_signature", "dst_signature")).select("src", "dst"))
+        # No similarity exceeds the ratio of the sets' sizes.
+        sizes = [F.col(f"{side}_sketch.shingle_count") for side in ("src", "dst")]
+        comparable = beside(sketches, "sketch", pairs).filter(
+            F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
+        likely = (comparable.filter(promising("src_sketch.signature", "dst_sketch.signature"))
+                  .select("src", "dst"))
         return staged(beside(sets, "shingles", likely)
                       .filter(similar("src_shingles", "dst_shingles")).select("src", "dst"),
                       "near-duplicates")
