@@ -15,10 +15,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     (direction ignored; endpoints that are not nodes are ignored).  Returns
     ``id`` and ``component``.
 
-    Each round merges every vertex into the neighbour that comes first in a
-    pseudo-random order and rewrites the edges between the merged vertices, so
-    a constant share of the vertices disappears per round and the number of
-    rounds grows with the logarithm of the longest path.  The loop ends when no
+    Each round merges every vertex into the neighbour that comes first in an
+    order and rewrites the edges between the merged vertices.  Every second
+    order is pseudo-random, so a constant share of the vertices disappears and
+    the number of rounds grows with the logarithm of the longest path.  The loop ends when no
     edge is left.  Every round is written to the shared folder, which keeps the
     lineage one round deep.
     """
@@ -33,14 +33,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     place = None
     turn = 0
     while left.limit(1).count():
-        def order(c: str):
-            return F.struct(F.xxhash64(F.col(c), F.lit(turn)), F.col(c))
-
         both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        merged = staged(both.groupBy("src").agg(F.min(order("dst")).alias("best"))
-                        .select(F.col("src").alias("v"),
-                                F.when(F.col("best") < order("src"), F.col("best.dst"))
-                                .otherwise(F.col("src")).alias("into")), "components")
+        # Every other round prefers neighbours with many edges, which folds a star at once.
+        degrees = both.groupBy(F.col("src").alias("v")).agg(
+            (F.count("*") if turn % 2 == 0 else F.lit(0)).cast("long").alias("edges"))
+        ranked = degrees.select("v", F.struct(
+            -F.col("edges"), F.xxhash64("v", F.lit(turn)), "v").alias("rank"))
+        merged = staged(
+            both.join(ranked.withColumnRenamed("v", "dst"), "dst").groupBy("src")
+            .agg(F.min("rank").alias("best"))
+            .join(ranked.select(F.col("v").alias("src"), F.col("rank").alias("own")), "src")
+            .select(F.col("src").alias("v"), F.least("best", "own")["v"].alias("into")),
+            "components")
         if place is None:
             place = merged.select(F.col("v").alias("id"), F.col("into").alias("at"))
         else:
