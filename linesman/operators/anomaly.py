@@ -7,8 +7,9 @@ standard deviation) but never below the column's standard deviation over
 the whole table nor below ``min_scale``: a player who always plays 90
 minutes is not flagged for a 45-minute appearance that is ordinary across
 the league, and a player who always records 0 red cards still gets a finite
-score for a 3.  Groups with fewer than ``min_rows`` rows are scored against
-the whole table instead.
+score for a 3.  A group's quantiles are averaged with the whole table's, weighted by
+its number of rows against ``prior_rows``, so a group says more the more rows it has;
+a row without a group is scored against the whole table.
 
 The group statistics come from one aggregation with ``percentile_approx``,
 a mergeable sketch that combines map-side, so a group holding a large share
@@ -33,7 +34,7 @@ def _stats(df: DataFrame, metric: str, accuracy: int) -> Column:
     return F.percentile_approx(F.col(metric).cast("double"), QUANTILES, accuracy)
 
 
-def robust_scores(df: DataFrame, group: str, metrics: Sequence[str], min_rows: int = 5,
+def robust_scores(df: DataFrame, group: str, metrics: Sequence[str], prior_rows: int = 5,
                   min_scale: float = 1.0, accuracy: int = 10000,
                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``df`` plus ``anomaly_score`` (largest per-column score) and ``worst_column``.
@@ -48,11 +49,12 @@ def robust_scores(df: DataFrame, group: str, metrics: Sequence[str], min_rows: i
                      *[F.stddev(F.col(m).cast("double")).alias(f"sd_{m}") for m in metrics]
                      ).first()
     joined = lookup_salted(df, per_group, group, hot_keys(df, group, hot_rows))
+    share = F.col("__n") / (F.col("__n") + prior_rows)
     scores = []
     for m in metrics:
         fallback = overall[m] or [0.0, 0.0, 0.0]
-        own = F.col("__n") >= F.lit(min_rows)
-        q = [F.when(own, F.col(f"__q_{m}")[i]).otherwise(F.lit(fallback[i])) for i in range(3)]
+        q = [F.coalesce(share * F.col(f"__q_{m}")[i] + (1 - share) * fallback[i],
+                        F.lit(fallback[i])) for i in range(3)]
         league = max(overall[f"sd_{m}"] or 0.0, min_scale)
         scale = F.greatest((q[2] - q[0]) / F.lit(IQR_TO_SIGMA), F.lit(league))
         scores.append(F.abs(F.col(m).cast("double") - q[1]) / scale)

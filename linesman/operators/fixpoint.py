@@ -30,7 +30,7 @@ def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def prune_until_stable(spark: SparkSession, tables: Mapping[str, DataFrame],
                        foreign_keys: Sequence[fk.ForeignKey],
-                       parent_keys: Mapping[str, str], max_rounds: int = 50) -> FixpointResult:
+                       parent_keys: Mapping[str, str]) -> FixpointResult:
     """Remove rows with a null or unknown foreign key, round after round.
 
     Every round checks all tables at once against the parents as they were
@@ -43,7 +43,8 @@ def prune_until_stable(spark: SparkSession, tables: Mapping[str, DataFrame],
     rows = _row_counts(current)
     last_round = {name: 0 for name in current}
     rounds = 0
-    for round_no in range(1, max_rounds + 1):
+    while True:  # every round but the last removes rows, so this ends
+        round_no = rounds + 1
         domains = {parent: fk.key_domain(current[parent], key)
                    for parent, key in parent_keys.items()}
         pruned = {}
@@ -58,6 +59,4 @@ def prune_until_stable(spark: SparkSession, tables: Mapping[str, DataFrame],
             last_round[name] = round_no
         rounds = round_no
         current, rows = pruned, new_rows
-    else:
-        raise RuntimeError(f"no fixpoint within {max_rounds} rounds")
     return FixpointResult(current, rows, last_round, rounds)

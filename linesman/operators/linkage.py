@@ -169,9 +169,9 @@ def respelled(records: DataFrame) -> DataFrame:
     name = F.col("name")
     n = F.greatest(F.length(name), F.lit(2))
     cut = (F.pmod(F.xxhash64("record_id", F.lit(7)), n - 1) + 1).cast("int")
-    dropped = F.concat(F.substring(name, 1, cut - 1), F.substring(name, cut + 1, 10_000))
+    dropped = F.concat(F.substring(name, 1, cut - 1), F.substring(name, cut + 1, n))
     swapped = F.concat(F.substring(name, 1, cut - 1), F.substring(name, cut + 1, 1),
-                       F.substring(name, cut, 1), F.substring(name, cut + 2, 10_000))
+                       F.substring(name, cut, 1), F.substring(name, cut + 2, n))
     edits = [F.upper(name), F.concat(F.lit("  "), name, F.lit(" ")),
              F.regexp_replace(name, " ", "  "), F.translate(name, ACCENTED, PLAIN),
              dropped, swapped]

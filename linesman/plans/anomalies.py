@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesman.operators import integrity as fk
 from linesman.operators.anomaly import robust_scores
-from linesman.operators.dedup import keep_first
-from linesman.sources.tables import read_football
+from linesman.sources.tables import PLAYER_STATS, read_table
 
 METRICS = ["Goals", "Assists", "YellowCards", "RedCards", "MinutesPlayed"]
 THRESHOLD = 4.0
@@ -16,16 +14,13 @@ THRESHOLD = 4.0
 
 def stat_anomaly_scores(spark: SparkSession, source: str, threshold: float = THRESHOLD
                         ) -> DataFrame:
-    """Every stat row of a known player with its anomaly score and flag.
+    """Every stat row with its anomaly score and flag.
 
     Scores compare each raw value (before red-card capping) with the
     player's own median and spread, so a 3 from a player who never gets
-    carded stands out while a busy defender's 1 does not.
+    carded stands out while a busy defender's 1 does not.  Rows without a player
+    are compared with the whole table.
     """
-    inputs = read_football(spark, source)
-    known = fk.key_domain(keep_first(inputs.players, ["PlayerID"]), "PlayerID", unique=True)
-    stats = fk.keep_known_salted(inputs.stats, "PlayerID", known,
-                                fk.hot_keys(inputs.stats, "PlayerID"))
-    scored = robust_scores(stats, "PlayerID", METRICS)
+    scored = robust_scores(read_table(spark, source, PLAYER_STATS), "PlayerID", METRICS)
     return scored.select("PlayerID", "MatchID", "RecordedAt", *METRICS, "anomaly_score",
                          "worst_column", (F.col("anomaly_score") > threshold).alias("is_anomaly"))

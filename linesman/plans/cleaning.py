@@ -39,8 +39,14 @@ def clean_teams(spark: SparkSession, source: str) -> DataFrame:
 
 
 def clean_players(spark: SparkSession, source: str) -> DataFrame:
-    """Players, first row per PlayerID, contract parsed, team must exist."""
-    return fb.clean(_staged(spark, source)).players
+    """Players, first row per PlayerID, contract parsed, team must exist.
+
+    A contract end that does not parse fails the job, also on a player whose
+    team is unknown, so all contracts are parsed before any player is left out.
+    """
+    st = _staged(spark, source)
+    st.players.agg(F.max("ContractUntil")).collect()
+    return fb.clean(st).players
 
 
 def clean_matches(spark: SparkSession, source: str) -> DataFrame:
@@ -203,7 +209,7 @@ def fk_cascade_counts(spark: SparkSession, source: str) -> DataFrame:
         (F.col("after_fk") - F.col("after_cascade")).alias("removed_by_cascade"))
 
 
-def fk_cascade_fixpoint(spark: SparkSession, source: str, max_rounds: int = 50) -> DataFrame:
+def fk_cascade_fixpoint(spark: SparkSession, source: str) -> DataFrame:
     """Remove dangling rows round by round, over all eight keys, until nothing changes.
 
     Each round checks every table against its parents as they stood at the
@@ -216,7 +222,7 @@ def fk_cascade_fixpoint(spark: SparkSession, source: str, max_rounds: int = 50)
     tables = {fb.TEAMS: st.teams, fb.PLAYERS: st.players_raw, fb.MATCHES: st.matches,
               fb.PLAYER_STATS: st.stats, fb.PLAYER_TRANSFERS: st.transfers}
     parent_keys = {fb.TEAMS: "TeamID", fb.PLAYERS: "PlayerID", fb.MATCHES: "MatchID"}
-    result = prune_until_stable(spark, tables, fb.FOREIGN_KEYS, parent_keys, max_rounds)
+    result = prune_until_stable(spark, tables, fb.FOREIGN_KEYS, parent_keys)
     order = {name: i for i, name in enumerate(fb.TABLE_ORDER)}
     rows = [(t, result.rows[t], result.last_round[t], result.rounds)
             for t in sorted(tables, key=order.get)]
@@ -251,7 +257,7 @@ def data_quality_scorecard(spark: SparkSession, source: str,
         (F.col("after_self") - F.col("after_fk")).alias("fk_removed"),
         F.col("flagged"),
         F.col("after_fk").alias("rows_out"),
-        (F.col("after_fk") / F.col("rows_in")).cast("double").alias("kept_share"))
+        F.try_divide("after_fk", "rows_in").cast("double").alias("kept_share"))
 
 
 def clean_dataset(spark: SparkSession, source: str, target: str | None = None,
@@ -264,10 +270,10 @@ def clean_dataset(spark: SparkSession, source: str, target: str | None = None,
     target = target or fresh_location(spark, "clean_dataset")
     st = _staged(spark, source, as_of)
     counts = fb.stage_counts(st)
+    counts = spark.createDataFrame(counts.collect(), counts.schema)  # five rows, used twice
     issues = fb.quality_issues(st, counts)
     overwrite_parquet(issues, f"{target}/issues")
     cleaned = fb.clean(st).by_table()
-    cleaned[fb.PLAYER_STATS] = cleaned[fb.PLAYER_STATS].select(*STATS_COLUMNS)
     written = {name: f"{target}/{name}" for name in cleaned}
     loads = refresh_tables_concurrently(
         spark, {name: (df, written[name]) for name, df in cleaned.items()})

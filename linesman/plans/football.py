@@ -153,14 +153,14 @@ def parse_contracts(players: DataFrame) -> DataFrame:
 
 def stage(inputs: FootballInputs, as_of: str | None = PINNED_AS_OF) -> Staged:
     """Dedup and row rules for all five tables (no foreign keys yet)."""
-    players_raw = keep_first(inputs.players, ["PlayerID"])
-    matches_dedup = keep_first(inputs.matches, ["MatchID"])
-    transfers_dedup = keep_first(inputs.transfers, ["TransferID"])
+    players_raw = keep_first(rules.nan_to_null(inputs.players), ["PlayerID"])
+    matches_dedup = keep_first(rules.nan_to_null(inputs.matches), ["MatchID"])
+    transfers_dedup = keep_first(rules.nan_to_null(inputs.transfers), ["TransferID"])
     flagged = prepare_stats(inputs.stats)
     return Staged(
         inputs=inputs,
         as_of=as_of_literal(as_of),
-        teams=keep_first(inputs.teams, ["TeamID"]),
+        teams=keep_first(rules.nan_to_null(inputs.teams), ["TeamID"]),
         players_raw=players_raw,
         players=parse_contracts(players_raw),
         matches_dedup=matches_dedup,
@@ -251,15 +251,18 @@ def _count_row(df: DataFrame, table: str, **measures: Column) -> DataFrame:
     return df.agg(*cols)
 
 
-def _stats_pair_counts(stats_flagged: DataFrame) -> DataFrame:
-    """Stat rows pre-aggregated per (PlayerID, MatchID).
+def _stats_by_player(stats_flagged: DataFrame, match_checks: dict[str, DataFrame]) -> DataFrame:
+    """Stat rows counted per player, in all and by each check of the match key.
 
-    Counting kept and rejected stat rows only needs the keys, so collapsing
-    rows per key pair before joining the key domains keeps a player who owns
-    a large share of all rows from loading one join task.
+    Matches have few rows each, so they are checked first; the player keys then
+    meet one row per player, however many stat rows a player owns.
     """
-    return stats_flagged.groupBy("PlayerID", "MatchID").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("capped").alias("n_capped"))
+    marked = stats_flagged.select("PlayerID", "MatchID", "capped")
+    for name, keys in match_checks.items():
+        marked = fk.mark_missing(marked, "MatchID", keys, f"{name}_missing")
+    return marked.groupBy("PlayerID").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("capped").alias("n_capped"),
+        *[F.count_if(~F.col(f"{name}_missing")).alias(f"n_{name}") for name in match_checks])
 
 
 def stage_counts(staged: Staged, cascade: bool = False) -> DataFrame:
@@ -291,14 +294,20 @@ def stage_counts(staged: Staged, cascade: bool = False) -> DataFrame:
         after_dedup=F.count(F.lit(1)), after_self=F.count_if(~self_match),
         after_fk=F.count_if(~self_match & ~F.col("home_missing") & ~F.col("away_missing")),
         flagged=F.lit(0))
-    pairs = _stats_pair_counts(s.stats_flagged)
-    pairs_m = fk.mark_missing(pairs, "PlayerID", s.player_keys, "player_missing")
-    pairs_m = fk.mark_missing(pairs_m, "MatchID", s.match_keys, "match_missing")
+    match_checks = {"known": s.match_keys}
+    if cascade:
+        cleaned = clean(s, SNAPSHOT)
+        kept_players = fk.key_domain(cleaned.players, "PlayerID", unique=True)
+        match_checks["kept"] = fk.key_domain(cleaned.matches, "MatchID", unique=True)
+    by_player = fk.mark_missing(_stats_by_player(s.stats_flagged, match_checks),
+                                "PlayerID", s.player_keys, "player_missing")
+
+    def total(column: str, where: Column = F.lit(True)) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0))
+
     stats_measures = dict(
-        rows_in=F.sum("n"), after_dedup=F.sum("n"), after_self=F.sum("n"),
-        after_fk=F.coalesce(F.sum(F.when(~F.col("player_missing") & ~F.col("match_missing"),
-                                         F.col("n"))), F.lit(0)),
-        flagged=F.sum("n_capped"))
+        rows_in=total("n"), after_dedup=total("n"), after_self=total("n"),
+        after_fk=total("n_known", ~F.col("player_missing")), flagged=total("n_capped"))
     transfers_m = fk.mark_missing(s.transfers_dedup, "PlayerID", s.player_keys, "player_missing")
     transfers_m = fk.mark_missing(transfers_m, "FromTeamID", s.team_keys, "from_missing")
     transfers_m = fk.mark_missing(transfers_m, "ToTeamID", s.team_keys, "to_missing")
@@ -310,24 +319,19 @@ def stage_counts(staged: Staged, cascade: bool = False) -> DataFrame:
         after_fk=F.count_if(transfer_ok), flagged=F.lit(0))
 
     if cascade:
-        cleaned = clean(s, SNAPSHOT)
-        kept_players = fk.key_domain(cleaned.players, "PlayerID", unique=True)
-        kept_matches = fk.key_domain(cleaned.matches, "MatchID", unique=True)
-        pairs_m = fk.mark_missing(pairs_m, "PlayerID", kept_players, "player_gone")
-        pairs_m = fk.mark_missing(pairs_m, "MatchID", kept_matches, "match_gone")
-        stats_measures["after_cascade"] = F.coalesce(F.sum(F.when(
-            ~F.col("player_gone") & ~F.col("match_gone"), F.col("n"))), F.lit(0))
+        by_player = fk.mark_missing(by_player, "PlayerID", kept_players, "player_gone")
+        stats_measures["after_cascade"] = total("n_kept", ~F.col("player_gone"))
         transfers_m = fk.mark_missing(transfers_m, "PlayerID", kept_players, "player_gone")
         transfer_measures["after_cascade"] = F.count_if(transfer_ok & ~F.col("player_gone"))
         teams = teams.withColumn("after_cascade", F.col("after_fk"))
         players = players.withColumn("after_cascade", F.col("after_fk"))
         matches = matches.withColumn("after_cascade", F.col("after_fk"))
 
-    stats = _count_row(pairs_m, PLAYER_STATS, **stats_measures)
+    stats = _count_row(by_player, PLAYER_STATS, **stats_measures)
     transfers = _count_row(transfers_m, PLAYER_TRANSFERS, **transfer_measures)
     per_stage = reduce(DataFrame.unionByName, [teams, players, matches, stats, transfers])
 
-    # Stat rows are counted from the per-key-pair aggregate above, so the
+    # Stat rows are counted from the per-player aggregate above, so the
     # largest table is scanned once; the others need one cheap count each.
     raw = s.inputs
     rows_in = reduce(DataFrame.unionByName, [

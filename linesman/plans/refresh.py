@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from linesman.operators import bloom
 from linesman.operators import integrity as fk
 from linesman.plans import football as fb
-from linesman.plans.cleaning import STATS_COLUMNS
 from linesman.session import fresh_location
 from linesman.sinks import issue_log
 from linesman.sinks.targets import (LoadResult, load_summary, refresh_table,
@@ -177,9 +176,7 @@ def approx_orphans_of(tables: dict[str, DataFrame], bits_per_key: int = 16) -> D
 
 
 def _cleaned_tables(st: fb.Staged, mode: str = fb.SNAPSHOT) -> dict[str, DataFrame]:
-    tables = fb.clean(st, mode).by_table()
-    tables[fb.PLAYER_STATS] = tables[fb.PLAYER_STATS].select(*STATS_COLUMNS)
-    return tables
+    return fb.clean(st, mode).by_table()
 
 
 def _log_issues(spark: SparkSession, layout: RefreshLayout, issues: DataFrame, run_id: str,
@@ -194,7 +191,7 @@ def _log_issues(spark: SparkSession, layout: RefreshLayout, issues: DataFrame, r
         issue_log.append_run(spark, layout.issue_log, issues, run_id, st.as_of)
         return None
     except Exception as exc:  # reported in RefreshReport.log_error
-        return f"{type(exc).__name__}: {exc}"[:2000]
+        return f"{type(exc).__name__}: {exc}"
 
 
 @dataclass(frozen=True)
@@ -204,6 +201,15 @@ class RefreshReport:
     orphans: DataFrame
     summary: DataFrame
     log_error: str | None = None
+    view_error: str | None = None
+
+
+def _loaded(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The target as it stands; a load that failed may have left nothing to read."""
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # the load summary has the reason
+        return spark.createDataFrame([], like.schema)
 
 
 def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_id: str,
@@ -216,7 +222,8 @@ def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_i
     2. Append the issues to the log (created from ``history`` if absent)
        and, at the same time, replace each target, reconciling counts; a
        failed table does not stop the others.
-    3. Audit the foreign keys of what was loaded and publish the view.
+    3. Audit the foreign keys of what was loaded and publish the view.  A view
+       that cannot be published (say, over a table that failed) is reported.
     """
     st.persist()
     try:
@@ -234,13 +241,17 @@ def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_i
             log_error = logged.result()
     finally:
         st.unpersist()
-    loaded = {name: spark.read.parquet(layout.target(name)) for name in fb.TABLE_ORDER}
+    loaded = {name: _loaded(spark, layout.target(name), df) for name, (df, _) in targets.items()}
     # The report describes this run, so it is taken now (a handful of rows)
     # rather than left lazy over targets a later run may replace.
     report = orphan_report(loaded)
     report = spark.createDataFrame(report.collect(), report.schema)
     orphans = audit_from_report(report)
-    publish_view(spark, layout, view_clock)
+    view_error = None
+    try:
+        publish_view(spark, layout, view_clock)
+    except Exception as exc:  # reported in RefreshReport.view_error
+        view_error = f"{type(exc).__name__}: {exc}"
 
     per_child = report.select(F.col("child_table").alias("table_name"),
                               F.col("orphan_rows").alias("orphans"))
@@ -250,7 +261,7 @@ def run_refresh(spark: SparkSession, st: fb.Staged, layout: RefreshLayout, run_i
                        F.coalesce(F.col("orphans"), F.lit(0)).cast("long").alias("orphans"),
                        F.lit(status).alias("run_status")))
     summary = spark.createDataFrame(summary.collect(), summary.schema)
-    return RefreshReport(loads, issues, orphans, summary, log_error)
+    return RefreshReport(loads, issues, orphans, summary, log_error, view_error)
 
 
 # ---------------------------------------------------------------------------

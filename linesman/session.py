@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
 
 
 def sizing_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
-                min_partitions: int = 200, max_partitions: int = 200_000) -> dict[str, str]:
+                min_partitions: int = 200) -> dict[str, str]:
     """Settings that keep scan splits and shuffle partitions near ``partition_bytes``.
 
     The initial shuffle partition count follows the input size (adaptive
@@ -30,7 +30,7 @@ def sizing_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
     spill heavily, while a small run is coalesced down.
     """
     wanted = -(-input_bytes // partition_bytes)
-    partitions = max(min_partitions, min(max_partitions, wanted))
+    partitions = max(min_partitions, wanted)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -40,12 +40,17 @@ def sizing_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
 
 
 def build_session(app_name: str = "linesman", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the engine expects."""
+                  conf: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the engine expects.
+
+    With ``input_bytes``, the size of the tables to read, partitions are sized for it.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sized = sizing_conf(input_bytes) if input_bytes is not None else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -86,7 +86,7 @@ def refresh_table(spark: SparkSession, df: DataFrame, path: str | Target,
             expected = df.count()
         except Exception:
             expected = 0
-        return LoadResult(name, expected, 0, False, f"{type(exc).__name__}: {exc}"[:2000])
+        return LoadResult(name, expected, 0, False, f"{type(exc).__name__}: {exc}")
 
 
 def refresh_tables(spark: SparkSession, tables: Mapping[str, DataFrame],

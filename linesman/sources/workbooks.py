@@ -14,6 +14,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -215,7 +216,37 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _cell_text(cell, shared: list[str]) -> str | None:
+#: Built-in number formats that show a date.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), 45, 46, 47, *range(50, 59)}
+#: Literal text, colours and escapes of a custom format, which may hold any letter.
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.|_.')
+
+
+def _date_styles(archive: zipfile.ZipFile) -> set[int]:
+    """Indexes of the cell styles that show a number as a date."""
+    if "xl/styles.xml" not in archive.namelist():
+        return set()
+    root = ElementTree.fromstring(archive.read("xl/styles.xml"))
+    dates = set(_DATE_FORMATS)
+    for custom in root.iterfind("m:numFmts/m:numFmt", _NS):
+        shown = _FORMAT_TEXT.sub("", custom.get("formatCode", "")).lower()
+        change = dates.add if re.search("[ymdhs]", shown) else dates.discard
+        change(int(custom.get("numFmtId")))
+    return {i for i, style in enumerate(root.iterfind("m:cellXfs/m:xf", _NS))
+            if int(style.get("numFmtId", 0)) in dates}
+
+
+def _date_text(serial: str, from_1904: bool) -> str:
+    """A day number as ``YYYY-MM-DD``, with the time of day if it has one."""
+    days = float(serial)
+    # Day 60 of the 1900 calendar is a 29 February that never was.
+    start = (datetime(1904, 1, 1) if from_1904
+             else datetime(1899, 12, 30) if days >= 60 else datetime(1899, 12, 31))
+    moment = start + timedelta(seconds=round(days * 86400))
+    return moment.strftime("%Y-%m-%d" if days == int(days) else "%Y-%m-%d %H:%M:%S")
+
+
+def _cell_text(cell, shared: list[str], dates: set[int], from_1904: bool) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
         return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
@@ -226,11 +257,13 @@ def _cell_text(cell, shared: list[str]) -> str | None:
         return shared[int(value.text)]
     if kind == "b":
         return "TRUE" if value.text == "1" else "FALSE"
+    if kind in (None, "n") and int(cell.get("s", 0)) in dates:
+        return _date_text(value.text, from_1904)
     return value.text
 
 
 def decode_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int, list]]:
-    """Sheet rows of one ``.xlsx`` archive: shared and inline strings, sparse cells."""
+    """Sheet rows of one ``.xlsx`` archive: strings, numbers, dates, sparse cells."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
@@ -238,6 +271,9 @@ def decode_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int,
             for si in root.findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
         book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        dates = _date_styles(z)
+        settings = book.find("m:workbookPr", _NS)
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
         for sheet in book.find("m:sheets", _NS).findall("m:sheet", _NS):
@@ -248,17 +284,27 @@ def decode_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int,
                 cells: dict[int, str | None] = {}
                 for c in row.findall("m:c", _NS):
                     letters, _ = _CELL_REF.match(c.get("r")).groups()
-                    cells[_column_index(letters)] = _cell_text(c, shared)
+                    cells[_column_index(letters)] = _cell_text(c, shared, dates, from_1904)
                 width = max(cells) + 1 if cells else 0
                 yield (name, sheet.get("name"), int(row.get("r")),
                        [cells.get(i) for i in range(width)])
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = [row for path, content in zip(batch["path"], batch["content"])
-               for row in decode_workbook(path.rsplit("/", 1)[-1], bytes(content))]
-        yield pd.DataFrame(out, columns=["SourceFile", "SheetName", "RowNumber", "Cells"])
+def _below(path: str, folder: str) -> str:
+    """The part of a file's path below ``folder``; the file's name if it lies elsewhere."""
+    file, top = (re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", p) for p in (path, folder))
+    top = top.rstrip("/") + "/"
+    return file[len(top):] if file.startswith(top) else file.rsplit("/", 1)[-1]
+
+
+def decoder(folder: str):
+    """Decodes batches of files; each workbook is named by its path below ``folder``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = [row for path, content in zip(batch["path"], batch["content"])
+                   for row in decode_workbook(_below(path, folder), bytes(content))]
+            yield pd.DataFrame(out, columns=["SourceFile", "SheetName", "RowNumber", "Cells"])
+    return run
 
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
@@ -270,7 +316,7 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(_decode_batches, SHEET_ROWS_SCHEMA)
+    return files.mapInPandas(decoder(path), SHEET_ROWS_SCHEMA)
 
 
 def workbook_extract(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:

@@ -30,10 +30,15 @@ def read_all(spark: SparkSession, path: str, schema: str | None = None) -> DataF
         raise
 
 
-def rows(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
-    """All rows written so far, without the batch column."""
+def rows(spark: SparkSession, path: str, columns: Sequence[str], like: DataFrame) -> DataFrame:
+    """All rows written so far, without the batch column.
+
+    Without any, an empty table with the columns' types in ``like``.
+    """
     df = read_all(spark, path)
-    return None if df is None else df.select(*columns)
+    if df is None:
+        df = spark.createDataFrame([], like.schema)
+    return df.select(*columns)
 
 
 def latest(spark: SparkSession, path: str, keys: Sequence[str],

@@ -199,9 +199,13 @@ def profile_stream(stream: DataFrame, side: StaticSide, out: str, checkpoint: st
     totals = fb.stats_by_player(rows)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = players.join(batch.select("PlayerID"), "PlayerID", "left_semi")
-        profile = fb.profile_from_totals(teams, changed, batch, transfers, st.as_of)
-        changelog.write_batch(profile.select(*PROFILE_COLUMNS), out, batch_id)
+        batch.persist()  # read twice: for the changed players and for their totals
+        try:
+            changed = players.join(batch.select("PlayerID"), "PlayerID", "left_semi")
+            profile = fb.profile_from_totals(teams, changed, batch, transfers, st.as_of)
+            changelog.write_batch(profile.select(*PROFILE_COLUMNS), out, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -237,7 +241,7 @@ def stream_player_stats_clean(spark: SparkSession, source: str, root: str | None
     """Stream the stat rows through cleaning; return the kept rows written."""
     stream, side, layout = _setup(spark, source, root, "stream_stats_clean")
     _run(clean_stats_stream(stream, side, layout.output, layout.checkpoint))
-    return changelog.rows(spark, f"{layout.output}/kept", STATS_COLUMNS)
+    return changelog.rows(spark, f"{layout.output}/kept", STATS_COLUMNS, side.staged.stats)
 
 
 def stream_rule_counts(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:

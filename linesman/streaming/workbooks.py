@@ -39,7 +39,7 @@ def xlsx_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(path).select("path", "content")
-    return files.mapInPandas(workbooks._decode_batches, workbooks.SHEET_ROWS_SCHEMA)
+    return files.mapInPandas(workbooks.decoder(path), workbooks.SHEET_ROWS_SCHEMA)
 
 
 def ingest_stream(stream: DataFrame, out: str, checkpoint: str,
@@ -63,4 +63,5 @@ def workbook_stream_ingest(spark: SparkSession, source: str, root: str | None =
     stream = sheet_rows_stream(spark, table_glob(source, SHEET_ROWS), schema)
     layout = StreamLayout(root or fresh_location(spark, "workbook_stream"))
     _run(ingest_stream(stream, layout.output, layout.checkpoint))
-    return changelog.rows(spark, f"{layout.output}/rows", ROW_COLUMNS)
+    typed = workbooks.extract(read_table(spark, source, SHEET_ROWS))[0]
+    return changelog.rows(spark, f"{layout.output}/rows", ROW_COLUMNS, typed)

@@ -12,12 +12,10 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.ansi.enabled", "true")
                .config("spark.ui.enabled", "false")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="linesman-ckpt-"))
                .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="linesman-wh-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="linesman-ckpt-"))
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
 
 

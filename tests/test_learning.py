@@ -28,7 +28,7 @@ def test_scores_equal_brute_force(spark):
             enumerate(rng.integers(0, 10, size=40))]
     df = spark.createDataFrame(rows, "g long, i long, v int")
     got = {(r["g"], r["i"]): r["anomaly_score"]
-           for r in robust_scores(df, "g", ["v"], min_rows=5).collect()}
+           for r in robust_scores(df, "g", ["v"], prior_rows=5).collect()}
     values = np.array([r[2] for r in rows], dtype=float)
     sd = values.std(ddof=1)
     for g in range(3):

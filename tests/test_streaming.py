@@ -99,7 +99,7 @@ def test_restart_neither_loses_nor_doubles_rows(spark, scratch, tmp_path):
                                     max_files_per_trigger=2)
         stats._run(stats.clean_stats_stream(stream, side, out, ckpt))
         stats._run(stats.totals_stream(stream, side, totals_out, totals_ckpt))
-    same(changelog.rows(spark, f"{out}/kept", cleaning.STATS_COLUMNS),
+    same(changelog.rows(spark, f"{out}/kept", cleaning.STATS_COLUMNS, inputs.stats),
          cleaning.clean_player_stats(spark, source))
     totals = changelog.latest(spark, totals_out, ["PlayerID"], stats.TOTALS_COLUMNS)
     want = cleaning.clean_player_stats(spark, source).groupBy("PlayerID").agg(
