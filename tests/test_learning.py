@@ -32,10 +32,12 @@ def test_scores_equal_brute_force(spark):
     values = np.array([r[2] for r in rows], dtype=float)
     sd = values.std(ddof=1)
     for g in range(3):
-        vs = sorted(r[2] for r in rows if r[0] == g)
+        own = sorted(r[2] for r in rows if r[0] == g)
 
         def q(p):
-            return vs[max(int(np.ceil(p * len(vs))) - 1, 0)]
+            # 40 rows of the group count against 5 in advance for the whole table.
+            of_group, of_all = (v[max(int(np.ceil(p * len(v))) - 1, 0)] for v in (own, sorted(values)))
+            return (40 * of_group + 5 * of_all) / 45
 
         scale = max((q(0.75) - q(0.25)) / 1.349, sd, 1.0)
         for r in rows:

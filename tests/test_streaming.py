@@ -125,5 +125,5 @@ def test_xlsx_stream_ingests_each_workbook_once(spark, scratch, tmp_path):
             write_xlsx(str(landing / name), {s: sorted(v) for s, v in by_file[name].items()})
         stream = stream_workbooks.xlsx_stream(spark, str(landing), max_files_per_trigger=3)
         stats._run(stream_workbooks.ingest_stream(stream, out, ckpt))
-    got = changelog.rows(spark, f"{out}/rows", stream_workbooks.ROW_COLUMNS)
-    same(got, workbooks.extract(source)[0])
+    want = workbooks.extract(source)[0]
+    same(changelog.rows(spark, f"{out}/rows", stream_workbooks.ROW_COLUMNS, want), want)
