@@ -12,13 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linesman.llm.corpus import bound
+from linesman.sinks.files import staged
+
 LEADING = 3
 #: Lines of fewer words are too short to tell a repeat from a coincidence.
 SHORTEST = 5
 #: From this length on, one half of a line may vary.
 HALVED = 16
 
-_SPACE = r"[\x20\x09-\x0D]+"
+#: White space other than one blank between two words.
+_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+#: A word with a digit.  Starts at a word's start only and never goes back.
+_NUMBERED = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
 def _templates(words: Column) -> Column:
@@ -49,8 +55,9 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
                         F.posexplode(F.split("text", "\n")).alias("line", "content"))
     # No digit is left in a word with a number, so such fields compare equal.
     words = F.split(F.regexp_replace(F.trim(F.regexp_replace("content", _SPACE, " ")),
-                                     r"[^ ]*[0-9][^ ]*", "<*>"), " ")
-    leaves = lines.select("document", "line", F.explode(_templates(words)).alias("template"))
+                                     _NUMBERED, "<*>"), " ")
+    leaves = staged(lines.select(
+        "document", "line", F.explode(bound(words, _templates)).alias("template")), "recurring-lines")
     recurring = (leaves.groupBy("template")
                  .agg(F.min("document").alias("first"), F.max("document").alias("last"))
                  .filter("first != last").select("template", "first"))

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linesman.llm.corpus import bound
 from linesman.sinks.files import staged
 
 KINDS = ("email", "ip", "card", "phone")
@@ -55,19 +56,20 @@ _LABELERS = ("format", "gazetteer", "context")
 
 
 def _card(digits: Column) -> Column:
-    """14 to 19 digits that pass the Luhn check."""
+    """Whether up to 20 digits pass the Luhn check."""
     padded = F.lpad(digits, 20, "0")
     doubled = F.translate(padded, "0123456789", "0246813579")
     total = sum((F.substring(doubled if i % 2 else padded, i, 1).cast("int")
                  for i in range(1, 21)), F.lit(0))
-    return F.length(digits).between(14, 19) & (total % 10 == 0)
+    return total % 10 == 0
 
 
 def _passes(kind: str, span: Column) -> Column:
     digits = F.regexp_replace(span, "[^0-9]", "")
+    if kind == "card":
+        return bound(digits, lambda d: F.when(F.length(d).between(14, 19), _card(d)).otherwise(False))
     part = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
     return {"email": F.lit(True), "ip": span.rlike(rf"^{part}(?:\.{part}){{3}}$"),
-            "card": F.when(F.length(digits).between(14, 19), _card(digits)).otherwise(False),
             "phone": F.length(digits).between(10, 15)}[kind]
 
 
@@ -78,8 +80,8 @@ def _found(text: Column, kind: str, pattern: str, strict: bool) -> Column:
     between, spans = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     speaks_for, against = CONTEXT[kind]
 
-    def add(state: Column, i: Column) -> Column:
-        gap, span = F.get(between, i), F.get(spans, i)
+    def add(parts: Column, state: Column, i: Column) -> Column:
+        gap, span = F.get(parts["between"], i), F.get(parts["spans"], i)
         start = state["at"] + F.length(gap)
         end = start + F.length(span)
         before = F.substring(gap, -_BEFORE, _BEFORE)
@@ -93,8 +95,11 @@ def _found(text: Column, kind: str, pattern: str, strict: bool) -> Column:
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(one)).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    steps = F.sequence(F.lit(0), F.size(spans) - 1)
-    return F.when(F.size(spans) > 0, F.aggregate(steps, start, add, lambda s: s["spans"])).otherwise(none)
+    return bound(
+        F.struct(between.alias("between"), spans.alias("spans")),
+        lambda parts: F.when(F.size(parts["spans"]) > 0, F.aggregate(
+            F.sequence(F.lit(0), F.size(parts["spans"]) - 1), start,
+            lambda state, i: add(parts, state, i), lambda state: state["spans"])).otherwise(none))
 
 
 def candidate_spans(text: Column) -> tuple[Column, Column]:
