@@ -31,7 +31,7 @@ from linesman.sinks.files import staged
 #: Pieces of one length are ranked in so many sections apart.
 SECTIONS = 1024
 #: Words whose tokens a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class WordTokens:
@@ -60,11 +60,9 @@ class WordTokens:
     def ids(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         words = ascii_words(text)
-        try:
-            return b"".join([self.known[w] for w in words])
-        except KeyError:
+        if any(w not in self.known for w in words):
             self.learn(set(words))
-            return b"".join([self.known[w] for w in words])
+        return b"".join([self.known[w] for w in words])
 
 
 @lru_cache(maxsize=1)
@@ -79,11 +77,14 @@ def _cut(definition: str, length: int, end_id: int):
         tokens = _tokens(definition)
         for batch in batches:
             found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for at, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"])):
+                if at % 500 == 0:  # new words are encoded faster together
+                    near = batch["text"].iloc[at:at + 500]
+                    tokens.learn({w for t in near for w in ascii_words(t)})
                 ids = tokens.ids(text) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at:at + 4 * length]
-                    found.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                for piece, start in enumerate(range(0, len(ids), 4 * length)):
+                    part = ids[start:start + 4 * length]
+                    found.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
             pieces = pd.DataFrame(found, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield pieces.astype({"doc_id": "Int64"})
     return run
