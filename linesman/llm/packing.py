@@ -14,6 +14,7 @@ length.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -21,9 +22,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from linesman.llm.corpus import ascii_words
 from linesman.sinks.files import staged
@@ -32,37 +35,60 @@ from linesman.sinks.files import staged
 SECTIONS = 1024
 #: Words whose tokens a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
+#: Texts that are encoded together.
+TOGETHER = 500
+#: Words, one a line, that no normalisation changes but for their case.  Special tokens
+#: start with <, so no word with that sign is among them.
+_PLAIN = regex.compile("(?m)^[!-;=-~À-ÖØ-öø-ÿ]+$")
+#: Stands between the ids of two words; no vocabulary is that large.
+_NO_ID = b"\xff" * 4
 
 
 class WordTokens:
     """Token ids of whole texts, by a tokenizer that drops white space.
 
-    Its tokens never reach across white space, so each word is encoded once and then
-    looked up.
+    Its tokens never reach across white space, nor across the parts into which its own
+    pattern splits a word.  So each part is encoded once, and each word is put together
+    once and then looked up.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        rules = json.loads(definition)["pre_tokenizer"]["pretokenizers"]
+        self.split = regex.compile(rf"\n|{rules[0]['pattern']['Regex']}")
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"\n": _NO_ID}
 
     def learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.known]
+        new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(words)
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part],
-                                                       add_special_tokens=False)
-            for word, tokens in zip(part, encoded):
-                self.known[word] = np.array(tokens.ids, "<u4").tobytes()
-
-    def ids(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = ascii_words(text)
-        if any(w not in self.known for w in words):
-            self.learn(set(words))
-        return b"".join([self.known[w] for w in words])
+            self.forget()
+            new = words
+        if not new:
+            return
+        texts = b"\n".join(new).decode()
+        plain = _PLAIN.findall(texts)
+        if plain:
+            parts = self.split.findall("\n".join(plain).lower())
+            for part in set(parts).difference(self.parts):
+                form = part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0]
+                self.parts[part] = np.array([t.id for t in self.model.tokenize(form)], "<u4").tobytes()
+            encoded = b"".join([self.parts[p] for p in parts]).split(_NO_ID)
+            self.known.update(zip([t.encode() for t in plain], encoded, strict=True))
+        other = list(set(texts.split("\n")).difference(plain))
+        for text, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[text.encode()] = np.array(found.ids, "<u4").tobytes()
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        split = [ascii_words(t) for t in texts]
+        self.learn(set().union(*split))
+        return [b"".join([self.known[w] for w in words]) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -77,14 +103,13 @@ def _cut(definition: str, length: int, end_id: int):
         tokens = _tokens(definition)
         for batch in batches:
             found = []
-            for at, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"])):
-                if at % 500 == 0:  # new words are encoded faster together
-                    near = batch["text"].iloc[at:at + 500]
-                    tokens.learn({w for t in near for w in ascii_words(t)})
-                ids = tokens.ids(text) + end
-                for piece, start in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[start:start + 4 * length]
-                    found.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
+            for at in range(0, len(batch), TOGETHER):
+                some = batch.iloc[at:at + TOGETHER]
+                for doc_id, ids in zip(some["doc_id"], tokens.ids(some["text"].tolist())):
+                    ids += end
+                    for piece, start in enumerate(range(0, len(ids), 4 * length)):
+                        part = ids[start:start + 4 * length]
+                        found.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
             pieces = pd.DataFrame(found, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield pieces.astype({"doc_id": "Int64"})
     return run
