@@ -4,8 +4,9 @@
    one class, so a text copied a million times is one item from here on.
 2. Classes whose MinHash signatures agree in a whole band share a bucket.  In
    place of all pairs, every class is compared with the most central member of
-   its buckets; later passes compare the members that stayed outside with
-   further centres.  Each pass emits a number of pairs linear in the members.
+   its buckets.  Later passes take further centres among the members that stayed
+   outside and compare them with all members of other groups, until every such
+   member has been a centre; so no link between two groups is left out.
 3. A candidate pair's signatures are compared batch by batch.  After a batch,
    the posterior probability (uniform prior) that the similarity reaches the
    threshold is looked up, and the pair is dropped once it is below ``miss``.
@@ -16,13 +17,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from math import comb
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesman.llm.corpus import ascii_words
@@ -32,7 +33,7 @@ from linesman.sinks.files import staged
 BANDS, ROWS = 30, 5
 HASHES = BANDS * ROWS
 BATCH = 30
-#: Centres per bucket in the passes after the first.
+#: Centres per bucket in the second pass; each later pass has eight times as many.
 CENTRES = 2
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
@@ -68,13 +69,13 @@ def _permutations() -> tuple[np.ndarray, np.ndarray]:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of ``HASHES`` permutations."""
+    """The low half of the set's smallest value under each of ``HASHES`` permutations."""
     scale, shift = _permutations()
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(values), 512):
         np.minimum(least, (values[start:start + 512, None] * scale + shift).min(0), out=least)
-    return least
+    return least.astype(np.uint16)
 
 
 def least_matches(threshold: float, miss: float) -> list[int]:
@@ -106,21 +107,13 @@ def _describe(width: int):
     return run
 
 
-def _full_sets(width: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(t, width).tobytes() for t in batch["text"]]
-            yield pd.DataFrame({"node": batch["node"], "shingles": sets})
-    return run
-
-
 def _promising(threshold: float, miss: float):
     wanted = least_matches(threshold, miss)
 
     @F.pandas_udf("boolean")
     def test(left: pd.Series, right: pd.Series) -> pd.Series:
-        a = np.frombuffer(b"".join(left), np.uint32).reshape(-1, HASHES)
-        b = np.frombuffer(b"".join(right), np.uint32).reshape(-1, HASHES)
+        a = np.frombuffer(b"".join(left), np.uint16).reshape(-1, HASHES)
+        b = np.frombuffer(b"".join(right), np.uint16).reshape(-1, HASHES)
         alive, equal = np.arange(len(a)), np.zeros(len(a), int)
         for step, least in enumerate(wanted):
             part = slice(step * BATCH, (step + 1) * BATCH)
@@ -132,12 +125,14 @@ def _promising(threshold: float, miss: float):
     return test
 
 
-def _similar(percent: int):
+def _similar(width: int, percent: int):
     @F.pandas_udf("boolean")
     def test(left: pd.Series, right: pd.Series) -> pd.Series:
+        # A centre is in many pairs, often one after the other.
+        full_set = lru_cache(maxsize=64)(lambda text: shingle_set(text, width))
         found = []
         for x, y in zip(left, right):
-            a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            a, b = full_set(x), full_set(y)
             both = len(np.intersect1d(a, b, assume_unique=True))
             found.append(100 * both >= percent * (len(a) + len(b) - both))
         return pd.Series(found, dtype=bool)
@@ -168,28 +163,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
         F.any_value("n_shingles").alias("shingle_count"),
         F.any_value("signature").alias("signature")), "near-duplicates")
 
-    bands = F.array(*[F.xxhash64(F.substring("signature", 4 * ROWS * b + 1, 4 * ROWS), F.lit(b))
+    bands = F.array(*[F.xxhash64(F.substring("signature", 2 * ROWS * b + 1, 2 * ROWS), F.lit(b))
                       for b in range(BANDS)])
-    placed = classes.select("node", F.explode(bands).alias("bucket"))
+    placed = classes.select("node", "shingle_count", F.explode(bands).alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     members = staged(placed.join(shared, "bucket"), "near-duplicates")
     central = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = staged(members.join(central, "node").select("bucket", "node", "weight"),
-                     "near-duplicates")
+    members = staged(members.join(central, "node")
+                     .select("bucket", "node", "weight", "shingle_count"), "near-duplicates")
     nodes = central.select(F.col("node").alias("id"))
 
     # From here on, only classes that have a candidate at all are read: their sketches,
-    # and the full sets from one text of each.
+    # and one text of each, from which its full set is made again: it is smaller than the set.
     candidates = staged(classes.join(central, "node", "left_semi"), "near-duplicates")
-    sketches = candidates.select("node", F.struct("shingle_count", "signature").alias("sketch"))
+    sketches = candidates.select("node", "signature")
     wanted = candidates.select(
         "node", F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash"))
-    sets = staged(
+    bodies = staged(
         texts.join(wanted, texts.doc_id.eqNullSafe(wanted.doc_id)
                    & (texts.text_hash == wanted.text_hash))
-        .select("node", "text").mapInPandas(_full_sets(width), "node binary, shingles binary")
-        .dropDuplicates(["node"]), "near-duplicates")
-    promising, similar = _promising(percent / 100, miss), _similar(percent)
+        .select("node", "text").dropDuplicates(["node"]), "near-duplicates")
+    promising, similar = _promising(percent / 100, miss), _similar(width, percent)
 
     def verified(pairs: DataFrame) -> DataFrame:
         def beside(table: DataFrame, column: str, rows: DataFrame) -> DataFrame:
@@ -198,21 +192,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                                               F.col(column).alias(f"{side}_{column}")), side)
             return rows
 
-        # No similarity exceeds the ratio of the sets' sizes.
-        sizes = [F.col(f"{side}_sketch.shingle_count") for side in ("src", "dst")]
-        comparable = beside(sketches, "sketch", pairs).filter(
-            F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
-        likely = (comparable.filter(promising("src_sketch.signature", "dst_sketch.signature"))
-                  .select("src", "dst"))
-        return staged(beside(sets, "shingles", likely)
-                      .filter(similar("src_shingles", "dst_shingles")).select("src", "dst"),
+        likely = (beside(sketches, "signature", pairs)
+                  .filter(promising("src_signature", "dst_signature")).select("src", "dst"))
+        return staged(beside(bodies, "text", likely)
+                      .filter(similar("src_text", "dst_text")).select("src", "dst"),
                       "near-duplicates")
 
-    centre = F.struct("weight", "node")
+    def comparable(one: Column, other: Column) -> Column:
+        # No similarity exceeds the ratio of the sets' sizes.
+        return F.least(one, other) * 100 >= F.greatest(one, other) * percent
+
+    centre = F.struct("weight", "node", "shingle_count")
     hubs = members.groupBy("bucket").agg(F.max(centre).alias("hub"))
-    links = [verified(members.join(hubs, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
-                      .select(F.col("node").alias("src"), F.col("hub.node").alias("dst"))
-                      .filter("src != dst"))]
+    links = [verified(members.join(hubs, "bucket").groupBy("node", "shingle_count")
+                      .agg(F.max("hub").alias("hub"))
+                      .filter((F.col("node") != F.col("hub.node"))
+                              & comparable(F.col("shingle_count"), F.col("hub.shingle_count")))
+                      .select(F.col("node").alias("src"), F.col("hub.node").alias("dst")))]
+    centres_each = CENTRES
     tried = None
     while True:
         found = staged(connected_components(nodes, reduce(DataFrame.unionByName, links)),
@@ -222,24 +219,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
             F.max(F.struct("weight", "node", "component")).alias("hub"),
             F.min("component").alias("low"), F.max("component").alias("high"))
         mixed = staged(placed.join(main.filter("low != high"), "bucket")
-                       .select("bucket", "node", "weight", "component",
+                       .select("bucket", "node", "weight", "shingle_count", "component",
                                (F.col("component") != F.col("hub.component")).alias("outside")),
                        "near-duplicates")
         outside = mixed.filter("outside")
         if tried is not None:
             outside = outside.join(tried, ["bucket", "node"], "left_anti")
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
-        centres = staged(outside.withColumn("rank", rank).filter(F.col("rank") <= CENTRES)
+        centres = staged(outside.withColumn("rank", rank).filter(F.col("rank") <= centres_each)
                          .select("bucket", F.col("node").alias("dst"),
+                                 F.col("shingle_count").alias("other_count"),
                                  F.col("component").alias("other")), "near-duplicates")
+        if not centres.limit(1).count():
+            break
         now = centres.select("bucket", F.col("dst").alias("node"))
         tried = now if tried is None else tried.unionByName(now)
-        more = verified(mixed.join(centres, "bucket").filter("component != other")
-                        .select(F.least("node", "dst").alias("src"),
-                                F.greatest("node", "dst").alias("dst")).distinct())
-        if not more.limit(1).count():
-            break
-        links.append(more)
+        links.append(verified(
+            mixed.join(centres, "bucket")
+            .filter((F.col("component") != F.col("other"))
+                    & comparable(F.col("shingle_count"), F.col("other_count")))
+            .select(F.least("node", "dst").alias("src"), F.greatest("node", "dst").alias("dst"))
+            .distinct()))
+        centres_each *= 8
 
     grouped = (classes.select("node", "first.doc_id")
                .join(found.withColumnRenamed("id", "node"), "node", "left")
