@@ -33,7 +33,7 @@ from linesman.sinks.files import staged
 BANDS, ROWS = 30, 5
 HASHES = BANDS * ROWS
 BATCH = 30
-#: Centres per bucket in the second pass; each later pass has eight times as many.
+#: Centres per bucket in the second pass; each later pass has 64 times as many.
 CENTRES = 2
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
@@ -240,7 +240,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                     & comparable(F.col("shingle_count"), F.col("other_count")))
             .select(F.least("node", "dst").alias("src"), F.greatest("node", "dst").alias("dst"))
             .distinct()))
-        centres_each *= 8
+        centres_each *= 64
 
     grouped = (classes.select("node", "first.doc_id")
                .join(found.withColumnRenamed("id", "node"), "node", "left")

@@ -105,6 +105,18 @@ def test_packing_is_complete_and_gapless(odd_documents):
     assert len(sequences) <= -(-sum(r.length for r in rows) // 4096) + 1
 
 
+def test_words_are_encoded_like_whole_texts():
+    # Texts made up for this test: case, accents, special tokens, other scripts, odd spaces.
+    texts = ["", " \t", "a<|endoftext|>b C", "I'M THEY'LL''VE !!!'s 12a3", "É'S naïve ½ ²x ß ÿ",
+             "ΟΔΟΣ ΣΑΣ İstanbul 你好", "e\u0301a \u0301 x\u00a0y q\u0085r", "a\x1fb \x00c \x7f"]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    whole = packing.Tokenizer.from_str(definition)
+    want = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    found = packing.WordTokens(definition).ids([None, *texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [[], *want]
+
+
 def test_plan_places_every_piece_once():
     rng = random.Random(5)
     for pieces in (1, 40, 3_000):
