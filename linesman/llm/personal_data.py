@@ -68,7 +68,7 @@ def _passes(kind: str, span: Column) -> Column:
     digits = F.regexp_replace(span, "[^0-9]", "")
     if kind == "card":
         return bound(digits, lambda d: F.when(F.length(d).between(14, 19), _card(d)).otherwise(False))
-    part = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+    part = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
     return {"email": F.lit(True), "ip": span.rlike(rf"^{part}(?:\.{part}){{3}}$"),
             "phone": F.length(digits).between(10, 15)}[kind]
 

@@ -152,8 +152,10 @@ def test_url_rules(spark):
 
 def test_personal_data(spark):
     texts = ["😀 mail a.b@c.org now", "1.2.3.4 and 256.1.1.1", "4111 1111 1111 1111 or 4111111111111112",
-             "+1 (555) 123-4567", None, "", "a@b.com_x@d.com", "1" * 30_000]
-    want = ["email:7:16", "ip:0:7", "card:0:19", "phone:0:17", "", "", "email:0:7,email:7:15", ""]
+             "+1 (555) 123-4567", None, "", "a@b.com_x@d.com", "1" * 30_000,
+             "10.0.0.1 or 0.0.0.0", "255.255.255.000 not 1.0.0.256 or 1.0.0.000300"]
+    want = ["email:7:16", "ip:0:7", "card:0:19", "phone:0:17", "", "", "email:0:7,email:7:15", "",
+            "ip:0:8,ip:12:19", "ip:0:15"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     base = F.filter("spans", lambda x: x["base"])
     got = personal_data.find_personal_data(docs).select("doc_id", personal_data.listed(base)).collect()
