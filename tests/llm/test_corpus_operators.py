@@ -175,6 +175,21 @@ def test_recurring_lines(spark):
                    4: (f"{own} x\n{own} x", 0), 5: (None, 0), 6: ("", 0)}
 
 
+def cleaned(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_recurring_lines_with_names(spark):
+    # Names and lines made up for this test.
+    names = ["Anna Smith", "Bob Jones", "Anna Miller", "Carla Diaz"]
+    texts = [f"{made_up(random.Random(i), 20)}\nPosted by {n} in World News" for i, n in enumerate(names)]
+    texts += ["Posted by the gate stood two guards", "1 2 3 4 5 6", "7 8 9 10 11 12"]
+    half = made_up(random.Random(50), 10)
+    texts += [f"{half} {made_up(random.Random(i), 10)}" for i in (51, 52)]
+    assert cleaned(spark, texts) == [texts[0]] + [t.split("\n")[0] for t in texts[1:4]] + texts[4:]
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 8) / 4]) for i in range(300)]
