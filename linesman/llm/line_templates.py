@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from linesman.llm.corpus import bound
 from linesman.sinks.files import staged
 
-#: Lines of fewer words are too short to tell a repeat from a coincidence.
-SHORT = 5
+#: Lines of fewer words recur by coincidence, so more documents must have them.
+SHORT, SHORT_DOCUMENTS = 5, 10
 #: Words from which on a sentence, or a run of sentences, is a passage.
 PASSAGE = 16
 
@@ -114,7 +114,8 @@ def _repeats(units: DataFrame, template: str) -> DataFrame:
     recurring = (units.groupBy(template, "document").agg(F.max("count").alias("count"))
                  .groupBy(template).agg(F.min("document").alias("first"), F.count("*").alias("documents"),
                                         F.max("count").alias("longest"))
-                 .filter((F.col("documents") > 1) & (F.col("longest") >= SHORT))
+                 .filter((F.col("documents") >= SHORT_DOCUMENTS)
+                         | ((F.col("documents") > 1) & (F.col("longest") >= SHORT)))
                  .select(template, "first"))
     return units.join(recurring, template).filter("document != first").select("document", "place", "whole")
 

@@ -180,6 +180,12 @@ def cleaned(spark, texts):
     return [r.text for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()]
 
 
+def test_short_lines_recur_in_many_documents(spark):
+    own = [made_up(random.Random(i), 12) for i in range(12)]
+    texts = [f"{x}\nAll rights reserved.\n\n---\n{i}" + "\nRare line" * (i < 3) for i, x in enumerate(own)]
+    assert cleaned(spark, texts) == [texts[0]] + [t.replace("\nAll rights reserved.", "") for t in texts[1:]]
+
+
 def test_recurring_lines_with_names(spark):
     # Names and lines made up for this test.
     names = ["Anna Smith", "Bob Jones", "Anna Miller", "Carla Diaz"]
