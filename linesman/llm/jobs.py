@@ -56,7 +56,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, without the lines that an earlier document has."""
+    """All documents, without the lines and passages that an earlier document has."""
     return line_templates.drop_recurring_lines(documents(spark, folder))
 
 

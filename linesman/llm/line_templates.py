@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesman.llm.corpus import bound
@@ -120,6 +120,21 @@ def _repeats(units: DataFrame, template: str) -> DataFrame:
     return units.join(recurring, template).filter("document != first").select("document", "place", "whole")
 
 
+def _passages(sentences: DataFrame) -> DataFrame:
+    """The sentences in runs of at least ``PASSAGE`` words that earlier documents have."""
+    recurring = (sentences.groupBy("key").agg(F.min("document").alias("first"), F.max("document").alias("last"))
+                 .filter("first != last").select("key", "first"))
+    order = Window.partitionBy("document").orderBy("place")
+    line, part = F.shiftright("place", 31), F.col("place").bitwiseAND(F.lit(_LINE - 1))
+    before = F.lag(F.struct("place", "last")).over(order)
+    follows = (F.col("place") == F.col("before.place") + 1) | (
+        F.col("before.last") & (part == 0) & (line == F.shiftright("before.place", 31) + 1))
+    return (sentences.join(recurring, "key").filter("document != first").withColumn("before", before)
+            .withColumn("run", F.sum(F.when(follows, 0).otherwise(1)).over(order))
+            .withColumn("length", F.sum("count").over(Window.partitionBy("document", "run")))
+            .filter(F.col("length") >= PASSAGE).select("document", "place", "whole"))
+
+
 def _without(text: Column, lines: Column, parts: Column) -> Column:
     """The text without whole lines and single parts, given by their places."""
     def line(place: Column) -> Column:
@@ -160,7 +175,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     templated = parsed.filter("leaves is not null")
     variable = templated.select("document", "place", "whole", "count", "key").join(
         _variable_templates(templated), "key")
-    found = [_repeats(parsed.filter("whole"), "key"), _repeats(variable, "template")]
+    found = [_repeats(parsed.filter("whole"), "key"), _repeats(variable, "template"),
+             _passages(parsed.filter("sentence"))]
     dropped = (reduce(DataFrame.unionAll, found).groupBy("document")
                .agg(F.collect_set(F.when(F.col("whole"), F.col("place"))).alias("lines"),
                     F.collect_set(F.when(~F.col("whole"), F.col("place"))).alias("parts"),

@@ -180,6 +180,14 @@ def cleaned(spark, texts):
     return [r.text for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()]
 
 
+def test_recurring_passages_inside_lines(spark):
+    rng = random.Random(9)
+    passage = " ".join(made_up(rng, n) + "." for n in (9, 2, 30, 12))
+    own = [made_up(rng, n) + "." for n in (20, 7, 9, 11, 8)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage}\n{own[3]}", f"{passage} {own[4]}\n\nend"]
+    assert cleaned(spark, texts) == [texts[0], f"{own[2]}\n{own[3]}", f"{own[4]}\n\nend"]
+
+
 def test_short_lines_recur_in_many_documents(spark):
     own = [made_up(random.Random(i), 12) for i in range(12)]
     texts = [f"{x}\nAll rights reserved.\n\n---\n{i}" + "\nRare line" * (i < 3) for i, x in enumerate(own)]
