@@ -21,7 +21,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesman.operators import bloom
 from linesman.operators import integrity as fk
 from linesman.plans import football as fb
 from linesman.session import fresh_location
@@ -150,28 +149,21 @@ def orphan_audit_of(tables: dict[str, DataFrame]) -> DataFrame:
     return audit_from_report(orphan_report(tables))
 
 
-def approx_orphans_of(tables: dict[str, DataFrame], bits_per_key: int = 16) -> DataFrame:
-    """Orphan estimates per foreign key against Bloom filters of the parent keys.
+def approx_orphans_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """Orphan estimates per foreign key, by 64-bit hashes of the keys.
 
-    A key the filter rules out is certainly an orphan, so estimates never
-    exceed the exact count; with 16 bits per key the filter misses about
-    0.05% of orphans.  Each parent is summarized once, in a filter sized
-    from its key count, and each child is probed per distinct key.
+    An orphan whose hash equals that of a parent key is missed, so estimates never
+    exceed the exact count.
     """
-    filters = {}
     parts = []
     for key in fb.FOREIGN_KEYS:
-        if key.parent not in filters:
-            keys = fk.key_domain(tables[key.parent], key.parent_column)
-            m_bits, k = bloom.sizing(keys.count(), bits_per_key)
-            filters[key.parent] = (bloom.build(keys, key.parent_column, m_bits, k), m_bits, k)
-        summary, m_bits, k = filters[key.parent]
-        per_key = (tables[key.child].select(key.column).filter(F.col(key.column).isNotNull())
-                   .groupBy(key.column).agg(F.count(F.lit(1)).alias("__n")))
-        absent = bloom.certainly_absent(per_key, key.column, summary, m_bits, k)
-        parts.append(absent.agg(
+        parents = tables[key.parent].filter(F.col(key.parent_column).isNotNull()).select(
+            F.xxhash64(key.parent_column).alias("hash"))
+        children = (tables[key.child].filter(F.col(key.column).isNotNull())
+                    .groupBy(F.xxhash64(key.column).alias("hash")).agg(F.count(F.lit(1)).alias("n")))
+        parts.append(children.join(parents, "hash", "left_anti").agg(
             F.lit(key.child).alias("child_table"), F.lit(key.column).alias("fk_column"),
-            F.coalesce(F.sum("__n"), F.lit(0)).cast("double").alias("orphan_estimate")))
+            F.coalesce(F.sum("n"), F.lit(0)).cast("double").alias("orphan_estimate")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -283,7 +275,7 @@ def orphan_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_orphan_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Orphan estimates per foreign key against Bloom filters of the parent keys."""
+    """Orphan estimates per foreign key by hashes of the parent keys."""
     st = fb.stage(read_football(spark, source))
     return approx_orphans_of(_cleaned_tables(st))
 

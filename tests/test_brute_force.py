@@ -6,6 +6,9 @@ from collections import defaultdict
 import pandas as pd
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
+from linesman.plans import football as fb
 from linesman.plans import cleaning, refresh, reports, transfers
 from tests import golden
 from tests.compare import data_dir
@@ -80,6 +83,17 @@ def test_orphan_estimates_never_exceed_exact(spark):
         assert 0.99 * n <= est[key] <= n, key
 
 
+def test_orphan_estimates_keep_one_row_per_key(spark):
+    keys = spark.createDataFrame([(i,) for i in range(5)], "id int")
+    tables = {name: keys.select(*[F.col("id").alias(c) for c in sorted(
+        {k.column for k in fb.FOREIGN_KEYS if k.child == name}
+        | {k.parent_column for k in fb.FOREIGN_KEYS if k.parent == name})])
+        for name in {n for k in fb.FOREIGN_KEYS for n in (k.child, k.parent)}}
+    estimates = refresh.approx_orphans_of(tables)
+    assert {r["orphan_estimate"] for r in estimates.collect()} == {0.0}
+    assert "Generate" not in estimates._jdf.queryExecution().optimizedPlan().toString()
+
+
 def profile_expectations():
     for name in ("teams", "players", "matches", "player_stats", "player_transfers"):
         df = table(name)
