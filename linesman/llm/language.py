@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesman.llm.corpus import held_out
@@ -85,22 +85,28 @@ def fit_languages(presence: np.ndarray, langs: np.ndarray, landmarks: int = 256,
                          .astype(np.float32))
 
 
-def learn_languages(docs: DataFrame, most_rows: int = 4_000) -> LanguageModel:
+def learn_languages(docs: DataFrame, most_rows: int = 4_000, most_each: int = 1_000) -> LanguageModel:
     """Fit on the text and non-null ``lang`` of documents that are not held out.
 
-    At most ``most_rows`` of them are used, picked by a hash of the id.
+    At most ``most_rows`` of them are used, and ``most_each`` of a language.  The languages
+    take turns, so that a rare one is learnt too; a hash of the id picks its documents.
     """
     chosen = (docs.select("doc_id", "text", "lang")
               .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
               .filter(~held_out(F.col("doc_id"))))
     # The ids come first: only the chosen texts are then moved.
-    ids = (chosen.select("doc_id").distinct()
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
+    ids = chosen.select("doc_id", "lang").distinct()
+    # Parts of each language are cut first, so that no task ranks all rows of a common one.
+    for parts in (["lang", F.crc32(F.col("doc_id").cast("string")) % 256], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*parts).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        ids = ids.withColumn("turn", turn).filter(F.col("turn") <= most_each)
+    ids = ids.orderBy("turn", "lang").limit(most_rows)
     pack = F.pandas_udf(lambda texts: pd.Series(
         [np.packbits(ngram_presence(t)).tobytes() for t in texts]), "binary")
-    rows = (chosen.join(F.broadcast(ids), "doc_id")
+    rows = (chosen.join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"])
             .select("doc_id", "lang", pack("text").alias("grams"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "lang", "grams").limit(most_rows).toPandas())
+            .groupBy("doc_id", "lang").agg(F.min("grams").alias("grams"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "lang").toPandas())
     presence = np.unpackbits(np.frombuffer(b"".join(rows["grams"]), np.uint8)).reshape(
         -1, 1 << BITS).astype(bool)
     return fit_languages(presence, rows["lang"].to_numpy(object))

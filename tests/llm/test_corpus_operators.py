@@ -249,6 +249,12 @@ def test_models_on_held_out_documents(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("p")).cast("int"))).first()[0] >= 0.97
 
 
+def test_rare_language_is_learnt(spark):
+    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.when(
+        F.col("id") < 10, "rare").otherwise("common").alias("lang"))
+    assert language.learn_languages(docs, most_rows=20).languages == ("common", "rare")
+
+
 def test_models_without_examples(odd_documents):
     nothing = odd_documents.limit(0)
     labels = nothing.select("doc_id", F.lit(1).alias("quality"))
