@@ -19,9 +19,10 @@ def test_clean_stream_equals_batch(spark, scratch):
     source = data_dir("odd")
     same(stats.stream_player_stats_clean(spark, source, root=scratch),
          cleaning.clean_player_stats(spark, source))
+    want = cleaning.fk_filter_player_stats(spark, source)
     rejected = changelog.rows(spark, f"{scratch}/output/quarantine",
-                              cleaning.STATS_COLUMNS + ["player_missing", "match_missing"])
-    same(rejected, cleaning.fk_filter_player_stats(spark, source))
+                              cleaning.STATS_COLUMNS + ["player_missing", "match_missing"], like=want)
+    same(rejected, want)
 
 
 def test_rule_counts_stream(spark, scratch):
