@@ -6,11 +6,12 @@ row, and returns the full result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesman.llm import (language, line_templates, mixing, near_duplicates, packing,
-                          personal_data, quality, url_rules, vector_duplicates, vector_search)
+                          personal_data, quality, text_model, url_rules, vector_duplicates,
+                          vector_search)
 from linesman.llm.corpus import documents, held_out
 from linesman.sources.tables import read_table
 
@@ -93,3 +94,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with equal labels and a cosine of 0.93 or more."""
     return vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is by a model of six sevenths of them, and by word counts."""
+    def apart(doc_id: Column) -> Column:
+        return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(True))
+    found = text_model.score_texts(documents(spark, folder), ~apart(F.col("doc_id")))
+    return found.select("doc_id", apart(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score")
