@@ -1,9 +1,10 @@
-"""Probability of texts under a probabilistic suffix tree of characters.
+"""Probability of texts under a probabilistic suffix tree.
 
-The next character is predicted from the characters before it: the rest of its word so far
-and, for a word's first one, the end of the word before.  A context stays in the tree only
+A word is its first character and then symbols of two characters.  The next symbol is
+predicted from the characters before it: those of its word so far and, for a word's first
+one, the end of the word before.  A context stays in the tree only
 if what follows it diverges enough from what follows its own suffix.  Its distribution is
-blended with the suffix's, so nothing has a chance of 0, and a character is scored by the
+blended with the suffix's, so nothing has a chance of 0, and a symbol is scored by the
 longest of its contexts that is in the tree.
 
 Texts are read once, in batches.  A batch becomes the list of its distinct words and of the
@@ -14,6 +15,7 @@ counts, and each batch gets back a value for each of its own.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -27,16 +29,26 @@ from pyspark.sql import functions as F
 from linesman.llm.corpus import ascii_words
 from linesman.sinks.files import staged
 
-#: Characters of the longest context.
-DEPTH = 6
-#: Information, in nats for each character that follows it, that a context must add.
-GAIN = 3.0
+#: Characters of a symbol, and of the longest context.
+SYMBOL, DEPTH = 2, 6
+#: Information, in nats for each symbol that follows it, that a context must add.
+GAIN = 1.5
 #: Tokens of a batch.
 TOGETHER = 1_000_000
 #: Stands for the end of a text.  No word has white space.
 _END = "\n"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Mostly small numbers, byte by byte, which compresses well."""
+    return zlib.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
 class _Batch:
     """Texts as counts of words and joints."""
 
@@ -74,9 +86,8 @@ class _Batch:
         pairs, times = np.unique(keys, return_counts=True)
         doc, kind = pairs >> 32, pairs & 0xFFFFFFFF
         learnt = np.bincount(kind, times * np.array(self.learn)[doc], len(words) + len(joints))
-        return {"batch": number, "docs": self.docs, "doc": doc.astype("<u4").tobytes(),
-                "kind": kind.astype("<u4").tobytes(), "times": times.astype("<u4").tobytes(),
-                "kinds": words + joints, "learnt": learnt.astype(np.int64)}
+        return {"batch": number, "docs": self.docs, "pairs": _packed(np.diff(pairs, prepend=0)),
+                "times": _packed(times), "kinds": words + joints, "learnt": learnt.astype(np.int64)}
 
 
 def _batches(tail: int):
@@ -94,56 +105,67 @@ def _batches(tail: int):
     return run
 
 
-def _characters(kind: Column, depth: int) -> Column:
-    """Each character that a word or joint predicts, after its context.
+def _symbols(kind: Column, depth: int) -> Column:
+    """Each symbol that a word or joint predicts, after its context and a tab.
 
-    A word predicts its second character and so on, and the blank at its end; a joint
+    A word predicts what follows its first character, with a blank at its end; a joint
     predicts its last character.
     """
     marked = F.concat(F.lit(" "), kind, F.lit(" "))
-    word = F.transform(F.sequence(F.lit(3), F.length(marked)), lambda end: F.substring(
-        marked, F.greatest(end - depth, F.lit(1)), F.least(end, F.lit(depth + 1))))
+
+    def predicted(at: Column) -> Column:
+        start = F.greatest(at - depth, F.lit(1))
+        return F.concat(F.substring(marked, start, at - start), F.lit("\t"), F.substring(marked, at, F.lit(SYMBOL)))
+    joint = F.concat(F.substring(kind, F.lit(1), F.length(kind) - 1), F.lit("\t"), F.right(kind, F.lit(1)))
     return F.when(kind == _END, F.array().cast("array<string>")).when(
-        F.contains(kind, F.lit(" ")), F.array(kind)).otherwise(word)
+        F.contains(kind, F.lit(" ")), F.array(joint)).otherwise(
+        F.transform(F.sequence(F.lit(3), F.length(marked), F.lit(SYMBOL)), predicted))
 
 
 def suffix_tree(grams: DataFrame, depth: int = DEPTH, gain: float = GAIN) -> DataFrame:
-    """``gram`` and ``chance``: the probability of its last character after the others.
+    """``gram`` and ``chance``: the probability of its symbol after its context.
 
-    ``grams`` has each distinct ``gram`` of at most ``depth`` + 1 characters and how often
-    it was ``seen`` in training, which may be 0.
+    ``grams`` has each distinct ``gram``, a context of at most ``depth`` characters, a tab
+    and a symbol, and how often it was ``seen`` in training, which may be 0.
     """
-    levels = {depth: staged(grams.select(F.expr("left(gram, length(gram) - 1)").alias("context"),
-                                         F.right("gram", F.lit(1)).alias("next"), "seen"), "text-model")}
-    for d in range(depth - 1, -1, -1):
-        shorter = F.right("context", F.lit(d)) if d else F.lit("")
-        levels[d] = staged(levels[d + 1].groupBy(shorter.alias("context"), "next")
+    lengths = range(0, depth + SYMBOL, SYMBOL)
+    levels = {lengths[-1]: grams.select(F.split_part("gram", F.lit("\t"), F.lit(1)).alias("context"),
+                                        F.split_part("gram", F.lit("\t"), F.lit(2)).alias("next"), "seen")}
+    for d in lengths[-2::-1]:
+        levels[d] = staged(levels[d + SYMBOL].groupBy(_suffix(d).alias("context"), "next")
                            .agg(F.sum("seen").alias("seen")), "text-model")
     every = Window.partitionBy("context")
     known = levels[0].withColumn("chance", (F.col("seen") + 1) / (
         F.sum("seen").over(every) + F.count("*").over(every) + 1)).drop("seen")
-    for d in range(1, depth + 1):
-        parent = known.withColumnsRenamed({"context": "suffix", "next": "other", "chance": "before"})
-        suffix = F.right("context", F.lit(d - 1)) if d > 1 else F.lit("")
-        level = levels[d].withColumn("up", suffix).join(
-            parent, (F.col("up") == F.col("suffix")) & (F.col("next") == F.col("other")))
-        total, followers = F.sum("seen").over(every), F.sum(F.signum("seen")).over(every)
-        added = F.sum(F.when(F.col("seen") > 0, F.col("seen") * F.log(
-            F.col("seen") / F.col("before")))).over(every) - F.col("total") * F.log("total")
-        level = (level.withColumn("total", total).withColumn("followers", followers)
-                 .withColumn("added", added))
-        kept = (F.length("context") == d) & (F.col("total") > 0) & (F.col("added") >= gain * F.col("followers"))
+    for d in lengths[1:]:
+        parent = known.select(F.col("context").alias("suffix"), F.col("next").alias("other"),
+                              F.col("chance").alias("before"))
+        level = levels[d].withColumn("up", _suffix(d - SYMBOL)).join(
+            parent, (F.col("up") == F.col("suffix")) & (F.col("next") == F.col("other"))).select(
+            "context", "next", "seen", "before")
+        gained = F.when(F.col("seen") > 0, F.col("seen") * F.log(F.col("seen") / F.col("before")))
+        level = (level.withColumn("total", F.sum("seen").over(every))
+                 .withColumn("followers", F.sum(F.signum("seen")).over(every))
+                 .withColumn("added", F.sum(gained).over(every) - F.col("total") * F.log("total")))
+        # Shorter contexts were judged at their own length.
+        kept = ((F.length("context") > d - SYMBOL) & (F.col("total") > 0)
+                & (F.col("added") >= gain * F.col("followers")))
         blended = (F.col("seen") + F.col("followers") * F.col("before")) / (F.col("total") + F.col("followers"))
         known = staged(level.select("context", "next", F.when(kept, blended).otherwise(F.col("before"))
                                     .alias("chance")), "text-model")
-    return known.select(F.concat("context", "next").alias("gram"), "chance")
+    return known.select(F.concat("context", F.lit("\t"), "next").alias("gram"), "chance")
+
+
+def _suffix(length: int) -> Column:
+    return F.right("context", F.lit(length)) if length else F.lit("")
 
 
 def _scored(total: int, distinct: int):
     """Sums the values of a batch's words and joints for each of its texts."""
     def run(batch: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
         row, values = batch.iloc[0], values.sort_values("at")
-        doc, kind, times = (np.frombuffer(row[c], "<u4") for c in ("doc", "kind", "times"))
+        pairs, times = np.cumsum(_unpacked(row["pairs"])), _unpacked(row["times"])
+        doc, kind = pairs >> 32, pairs & 0xFFFFFFFF
         word, seen = values["word"].to_numpy(bool), values["seen"].to_numpy(float)
         base = np.where(word, np.log10((seen + 1) / (total + distinct + 1)), 0.0)
 
@@ -164,12 +186,12 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = DEPTH, gain: float
     row per input row: ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those that
     the learnt texts have), ``train_tokens`` (of all learnt texts), ``base_score`` (by the
     smoothed frequencies of whole words alone) and ``score``.  Without any text to learn
-    from, all characters are equally likely.
+    from, all symbols are equally likely.
     """
     texts = docs.select(docs["doc_id"].cast("string").alias("doc"), docs["text"].alias("text"),
                         F.coalesce(learn, F.lit(False)).alias("learn"))
     batches = staged(texts.mapInPandas(
-        _batches(depth - 1), "batch long, docs array<string>, doc binary, kind binary, times binary, "
+        _batches(depth - 1), "batch long, docs array<string>, pairs binary, times binary, "
                              "kinds array<string>, learnt array<long>"), "text-model")
     kinds = batches.select("batch", F.posexplode(F.arrays_zip("kinds", "learnt")).alias("at", "one")).select(
         "batch", "at", F.col("one.kinds").alias("kind"), F.col("one.learnt").alias("learnt"))
@@ -177,14 +199,14 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = DEPTH, gain: float
     is_word = ~F.contains(F.col("kind"), F.lit(" "))
     sums = corpus.filter(is_word & (F.col("seen") > 0)).agg(
         F.coalesce(F.sum("seen"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    characters = corpus.select("kind", "seen", F.explode(_characters(F.col("kind"), depth)).alias("gram"))
-    grams = staged(characters.groupBy("gram").agg(F.sum("seen").alias("seen")), "text-model")
-    values = (characters.join(suffix_tree(grams, depth, gain), "gram").groupBy("kind")
+    symbols = corpus.select("kind", "seen", F.explode(_symbols(F.col("kind"), depth)).alias("gram"))
+    grams = staged(symbols.groupBy("gram").agg(F.sum("seen").alias("seen")), "text-model")
+    values = (symbols.drop("seen").join(suffix_tree(grams, depth, gain), "gram").groupBy("kind")
               .agg(F.sum(F.log10("chance")).alias("value")))
     values = staged(corpus.join(values, "kind", "left").select(
         "kind", "seen", is_word.alias("word"), F.coalesce("value", F.lit(0.0)).alias("value")), "text-model")
     answers = kinds.select(F.col("batch").alias("asked"), "at", "kind").join(values, "kind").drop("kind")
-    found = batches.select("batch", "docs", "doc", "kind", "times").groupBy("batch").cogroup(
+    found = batches.select("batch", "docs", "pairs", "times").groupBy("batch").cogroup(
         answers.groupBy("asked")).applyInPandas(
         _scored(sums["total"], sums["distinct"]),
         "doc string, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -1,4 +1,4 @@
-"""The character model against its definition.  All texts are made up for the tests."""
+"""The text model against its definition.  All texts are made up for the tests."""
 
 import math
 from collections import defaultdict
@@ -17,13 +17,13 @@ def tokens(text):
 
 
 def grams(text, depth):
-    """Every predicted character after its context."""
+    """Every predicted symbol after its context."""
     found, before = [], ""
     for word in tokens(text):
         found.append((before[-(depth - 1):] + " ", word[0]))
         if word != END:
             inside = f" {word} "
-            found += [(inside[max(i - depth, 0):i], inside[i]) for i in range(2, len(inside))]
+            found += [(inside[max(i - depth, 0):i], inside[i:i + 2]) for i in range(2, len(inside), 2)]
         before = word
     return found
 
@@ -31,21 +31,22 @@ def grams(text, depth):
 def chances(learnt, alphabet, depth, gain):
     seen = defaultdict(lambda: defaultdict(int))
     for text in learnt:
-        for context, character in grams(text, depth):
-            for d in range(len(context) + 1):
-                seen[context[len(context) - d:]][character] += 1
+        for context, symbol in grams(text, depth):
+            for suffix in {context[max(len(context) - d, 0):] for d in range(0, depth + 2, 2)}:
+                seen[suffix][symbol] += 1
 
-    def chance(context, character):
+    def chance(context, symbol):
         own = seen[context]
         total = sum(own.values())
         if not context:
-            return (own[character] + 1) / (total + len(alphabet) + 1)
-        below = chance(context[1:], character)
+            return (own[symbol] + 1) / (total + len(alphabet) + 1)
+        shorter = context[len(context) - (len(context) - 1) // 2 * 2:]
+        below = chance(shorter, symbol)
         followers = sum(n > 0 for n in own.values())
-        added = sum(n * math.log(n / total / chance(context[1:], c)) for c, n in own.items() if n)
+        added = sum(n * math.log(n / total / chance(shorter, c)) for c, n in own.items() if n)
         if not total or added < gain * followers:
             return below
-        return (own[character] + followers * below) / (total + followers)
+        return (own[symbol] + followers * below) / (total + followers)
     return chance
 
 
@@ -56,9 +57,9 @@ def test_scores_follow_the_definition(spark, monkeypatch):
     rows = [(i, t, "k", "d", 1) for i, t in enumerate(learnt)]
     rows += [(100 + i, t, "k", "d", 1) for i, t in enumerate(others)] + [(100, others[0], "k", "d", 1), (None, "a cat", "k", "d", 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    found = text_model.score_texts(docs, F.col("doc_id") < 100, depth=3, gain=0.5)
-    alphabet = {c for r in rows for _, c in grams(r[1], 3)}
-    chance = chances(learnt, alphabet, 3, 0.5)
+    found = text_model.score_texts(docs, F.col("doc_id") < 100, depth=4, gain=0.5)
+    alphabet = {c for r in rows for _, c in grams(r[1], 4)}
+    chance = chances(learnt, alphabet, 4, 0.5)
     words = defaultdict(int)
     for text in learnt:
         for word in tokens(text):
@@ -67,12 +68,12 @@ def test_scores_follow_the_definition(spark, monkeypatch):
     want = []
     for doc_id, text, *_ in rows:
         own = tokens(text)
-        for gram in grams(text, 3):
+        for gram in grams(text, 4):
             if gram not in value:
                 value[gram] = math.log10(chance(*gram))
         want.append((doc_id, len(own), sum(words[w] > 0 for w in own), total,
                      round(sum(math.log10((words[w] + 1) / (total + len([x for x in words.values() if x]) + 1))
-                               for w in own), 5), round(sum(value[g] for g in grams(text, 3)), 5)))
+                               for w in own), 5), round(sum(value[g] for g in grams(text, 4)), 5)))
     got = [(*tuple(r)[:4], round(r.base_score, 5), round(r.score, 5)) for r in found.collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
