@@ -45,7 +45,7 @@ def clean_players(spark: SparkSession, source: str) -> DataFrame:
     team is unknown, so all contracts are parsed before any player is left out.
     """
     st = _staged(spark, source)
-    st.players.agg(F.max("ContractUntil")).collect()
+    fb.check_contracts(st)
     return fb.clean(st).players
 
 

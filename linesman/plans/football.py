@@ -151,6 +151,14 @@ def parse_contracts(players: DataFrame) -> DataFrame:
         "ContractUntil", parse_timestamp_strict("ContractUntil", "ContractUntil"))
 
 
+def check_contracts(staged: Staged) -> None:
+    """Fail if any deduplicated player has a contract end that does not parse.
+
+    Players of unknown teams are left out later, which would hide their bad text.
+    """
+    staged.players.agg(F.max("ContractUntil")).collect()
+
+
 def stage(inputs: FootballInputs, as_of: str | None = PINNED_AS_OF) -> Staged:
     """Dedup and row rules for all five tables (no foreign keys yet)."""
     players_raw = keep_first(rules.nan_to_null(inputs.players), ["PlayerID"])

@@ -25,28 +25,25 @@ from linesman.operators import integrity as fk
 from linesman.plans import football as fb
 from linesman.session import fresh_location
 from linesman.sinks import issue_log
-from linesman.sinks.targets import (LoadResult, load_summary, refresh_table,
+from linesman.sinks.targets import (LoadResult, Target, load_summary, refresh_table,
                                     refresh_tables_concurrently, run_status)
 from linesman.sources.tables import QUALITY_ERRORS, read_football, read_table
 
 VIEW_NAME = "PlayerDenormalizedView"
 
-# The published reporting view, over the loaded targets.  It is SQL text so
-# that the catalog stores the query, not a resolved file listing: a reload of
-# the targets changes what the view returns without publishing it again.
-# {teams}, {players}, {stats} and {transfers} are target locations and
-# {clock} is the expression for "now".
+# The published reporting view, over the loaded tables by name: a reload changes what the
+# view returns without publishing it again.  {clock} is the expression for "now".
 PLAYER_VIEW_SQL = """
 WITH stats AS (
   SELECT PlayerID, sum(Goals) AS goals, sum(Assists) AS assists,
          sum(MinutesPlayed) AS minutes, count(MinutesPlayed) AS minute_rows,
          max(Goals) AS max_goals
-  FROM parquet.`{stats}` GROUP BY PlayerID),
+  FROM {stats} GROUP BY PlayerID),
 arrivals AS (
   SELECT t.PlayerID,
          min(CASE WHEN lower(rtrim(d.Country)) = 'france' THEN t.TransferDate END) AS french,
          min(CASE WHEN lower(rtrim(d.Country)) = 'germany' THEN t.TransferDate END) AS german
-  FROM parquet.`{transfers}` t JOIN parquet.`{teams}` d ON d.TeamID = t.ToTeamID
+  FROM {transfers} t JOIN {teams} d ON d.TeamID = t.ToTeamID
   GROUP BY t.PlayerID),
 averaged AS (
   SELECT PlayerID, goals, assists, minutes, max_goals,
@@ -69,8 +66,8 @@ SELECT p.PlayerID,
        a.french AS DateJoinedFrenchTeam,
        CASE WHEN lower(rtrim(tm.Country)) = 'germany' THEN 1 ELSE 0 END AS PlayedInGermany,
        a.german AS DateJoinedGermanTeam
-FROM parquet.`{players}` p
-LEFT JOIN (SELECT TeamID, TeamName, Country FROM parquet.`{teams}` WHERE TeamID IS NOT NULL) tm
+FROM {players} p
+LEFT JOIN (SELECT TeamID, TeamName, Country FROM {teams} WHERE TeamID IS NOT NULL) tm
   ON tm.TeamID = p.TeamID
 LEFT JOIN averaged s ON s.PlayerID = p.PlayerID
 LEFT JOIN arrivals a ON a.PlayerID = p.PlayerID
@@ -79,12 +76,20 @@ LEFT JOIN arrivals a ON a.PlayerID = p.PlayerID
 
 @dataclass(frozen=True)
 class RefreshLayout:
-    """Where one deployment keeps its targets and its issue log."""
+    """Where one deployment keeps its tables and its issue log.
+
+    The files lie below ``root``; the tables and the view are named in ``database``, by
+    default the current one.  Deployments that share a catalog need a database each.
+    """
 
     root: str
+    database: str | None = None
+
+    def name(self, table: str) -> str:
+        return f"{self.database}.{table}" if self.database else table
 
-    def target(self, table: str) -> str:
-        return f"{self.root}/targets/{table}"
+    def target(self, table: str) -> Target:
+        return Target("catalog", self.name(table), folder=f"{self.root}/targets/{table}")
 
     @property
     def issue_log(self) -> str:
@@ -103,11 +108,11 @@ def publish_view(spark: SparkSession, layout: RefreshLayout,
     should; pass a fixed time for reproducible output.
     """
     sql = PLAYER_VIEW_SQL.format(
-        teams=layout.target(fb.TEAMS), players=layout.target(fb.PLAYERS),
-        stats=layout.target(fb.PLAYER_STATS), transfers=layout.target(fb.PLAYER_TRANSFERS),
-        clock=_clock_sql(as_of))
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
-    return spark.table(name)
+        teams=layout.target(fb.TEAMS).location, players=layout.target(fb.PLAYERS).location,
+        stats=layout.target(fb.PLAYER_STATS).location,
+        transfers=layout.target(fb.PLAYER_TRANSFERS).location, clock=_clock_sql(as_of))
+    spark.sql(f"CREATE OR REPLACE VIEW {layout.name(name)} AS {sql}")
+    return spark.table(layout.name(name))
 
 
 def _children() -> list[tuple[str, list[fk.ForeignKey]]]:
@@ -196,10 +201,10 @@ class RefreshReport:
     view_error: str | None = None
 
 
-def _loaded(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The target as it stands; a load that failed may have left nothing to read."""
+def _loaded(spark: SparkSession, target: Target, like: DataFrame) -> DataFrame:
+    """The target as it stands; there is nothing to read if its first load failed."""
     try:
-        return spark.read.parquet(path)
+        return target.read(spark)
     except Exception:  # the load summary has the reason
         return spark.createDataFrame([], like.schema)
 
@@ -285,6 +290,7 @@ def full_refresh_load(spark: SparkSession, source: str, root: str | None = None,
     """Replace the five targets with the cleaned tables and reconcile counts."""
     layout = _layout(spark, root, "full_refresh")
     st = fb.stage(read_football(spark, source), as_of)
+    fb.check_contracts(st)
     loads = [refresh_table(spark, df, layout.target(name), name)
              for name, df in _cleaned_tables(st).items()]
     return load_summary(spark, loads)
@@ -352,6 +358,7 @@ def publish_player_view(spark: SparkSession, source: str, root: str | None = Non
     """Load the targets, publish the view over them and return its rows."""
     layout = _layout(spark, root, "publish")
     st = fb.stage(read_football(spark, source), as_of)
+    fb.check_contracts(st)
     for name, df in _cleaned_tables(st).items():
         refresh_table(spark, df, layout.target(name), name)
     return publish_view(spark, layout, as_of)

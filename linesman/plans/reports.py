@@ -26,13 +26,17 @@ def _staged(spark: SparkSession, source: str, as_of: str | None = fb.PINNED_AS_O
 def player_profile(spark: SparkSession, source: str,
                    as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """The 14-column per-player reporting view (snapshot-mode cleaning)."""
-    return fb.player_profile(_staged(spark, source, as_of), fb.SNAPSHOT)
+    st = _staged(spark, source, as_of)
+    fb.check_contracts(st)
+    return fb.player_profile(st, fb.SNAPSHOT)
 
 
 def player_profile_cascade(spark: SparkSession, source: str,
                            as_of: str | None = fb.PINNED_AS_OF) -> DataFrame:
     """The reporting view over cascade-mode cleaned tables."""
-    return fb.player_profile(_staged(spark, source, as_of), fb.CASCADE)
+    st = _staged(spark, source, as_of)
+    fb.check_contracts(st)
+    return fb.player_profile(st, fb.CASCADE)
 
 
 def current_team(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linesman.session import shared_root
+from linesman.sinks.files import staged
+
+#: Property of a named table: the folder that holds its rows.
+VERSION = "linesman.version"
+
 LOAD_SUMMARY_SCHEMA = "table_name string, expected bigint, actual bigint, success boolean, error string"
 
 
@@ -26,32 +32,54 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class Target:
-    """Where a table is loaded: a Parquet path, a catalog table or a JDBC table.
+    """Where a table is loaded: a named table, a Parquet path or a JDBC table.
 
-    ``kind`` is ``"parquet"`` (``location`` is a path), ``"catalog"``
-    (``location`` is a table name) or ``"jdbc"`` (``location`` is a table
-    name and ``options`` carry ``url`` and credentials; the table is
+    ``kind`` is ``"catalog"`` (``location`` is a table name), ``"parquet"`` (a path) or
+    ``"jdbc"`` (a table name; ``options`` carry ``url`` and credentials, and the table is
     truncated rather than dropped, so its constraints and grants survive).
     ``partition_by`` lays Parquet and catalog targets out by those columns.
+
+    A load that breaks off leaves the former rows readable.  A named table has two folders
+    below ``folder`` (by default below the shared root): the new rows go to the one that is
+    not in use, and only when they are complete does the name lead there, in one step.  The
+    name is a view, so readers never find the table missing or partly replaced, and what a
+    broken load left is overwritten by the next.  For the other kinds, the rows are first
+    computed and stored elsewhere, then copied; readers may notice the copying.
     """
 
     kind: str
     location: str
     options: Mapping[str, str] | None = None
     partition_by: tuple[str, ...] = ()
+    folder: str | None = None
 
-    def write(self, df: DataFrame) -> None:
+    def _write_files(self, df: DataFrame, path: str) -> None:
         writer = df.write.mode("overwrite")
         if self.partition_by:
             # Readers filtering on these columns then skip whole folders.
             writer = writer.partitionBy(*self.partition_by)
-        if self.kind == "parquet":
-            writer.parquet(self.location)
-        elif self.kind == "catalog":
-            writer.saveAsTable(self.location)
+        writer.parquet(path)
+
+    def _in_use(self, spark: SparkSession) -> str | None:
+        """The folder that the name leads to."""
+        if not spark.catalog.tableExists(self.location):
+            return None
+        found = spark.sql(f"SHOW TBLPROPERTIES {self.location} ('{VERSION}')").first()
+        return found["value"] if found else None
+
+    def write(self, df: DataFrame) -> None:
+        spark = df.sparkSession
+        if self.kind == "catalog":
+            folder = self.folder or f"{shared_root(spark)}/tables/{self.location}"
+            version = f"{folder}/{'b' if self._in_use(spark) == f'{folder}/a' else 'a'}"
+            self._write_files(df, version)
+            spark.sql(f"CREATE OR REPLACE VIEW {self.location} TBLPROPERTIES ('{VERSION}' = '{version}') "
+                      f"AS SELECT * FROM parquet.`{version}`")
+        elif self.kind == "parquet":
+            self._write_files(staged(df, "loads"), self.location)
         elif self.kind == "jdbc":
-            (writer.format("jdbc").option("truncate", "true").option("dbtable", self.location)
-             .options(**dict(self.options or {})).save())
+            (staged(df, "loads").write.mode("overwrite").format("jdbc").option("truncate", "true")
+             .option("dbtable", self.location).options(**dict(self.options or {})).save())
         else:
             raise ValueError(f"unknown target kind {self.kind!r}")
 
@@ -59,7 +87,6 @@ class Target:
         if self.kind == "parquet":
             return spark.read.parquet(self.location)
         if self.kind == "catalog":
-            spark.catalog.refreshTable(self.location)
             return spark.table(self.location)
         return (spark.read.format("jdbc").option("dbtable", self.location)
                 .options(**dict(self.options or {})).load())

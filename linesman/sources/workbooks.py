@@ -15,6 +15,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -52,8 +53,9 @@ REQUIRED = {
 }
 OPTIONAL = ("Assists",)
 
-INTEGER_TEXT = r"^-?[0-9]+(\.0+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+# \z, since $ also matches before a line break at the end.
+INTEGER_TEXT = r"^-?[0-9]+(\.0+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 
 
 def non_empty(cell: Column) -> Column:
@@ -262,13 +264,30 @@ def _cell_text(cell, shared: list[str], dates: set[int], from_1904: bool) -> str
     return value.text
 
 
+def _elements(archive: zipfile.ZipFile, path: str, within: str, name: str) -> Iterator:
+    """The ``name`` elements of a part, one at a time; each is forgotten after its use."""
+    holder = None
+    with archive.open(path) as part:
+        for event, element in ElementTree.iterparse(part, events=("start", "end")):
+            if event == "start":
+                if element.tag == f"{{{_NS['m']}}}{within}":
+                    holder = element
+            elif element.tag == f"{{{_NS['m']}}}{name}":
+                yield element
+                if holder is not None:
+                    holder.clear()
+
+
 def decode_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int, list]]:
-    """Sheet rows of one ``.xlsx`` archive: strings, numbers, dates, sparse cells."""
+    """Sheet rows of one ``.xlsx`` archive: strings, numbers, dates, sparse cells.
+
+    Sheets are read row by row, so memory holds the compressed file and its table of
+    shared texts, however long the sheets are.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
+            for si in _elements(z, "xl/sharedStrings.xml", "sst", "si"):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
         book = ElementTree.fromstring(z.read("xl/workbook.xml"))
         dates = _date_styles(z)
@@ -279,8 +298,7 @@ def decode_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int,
         for sheet in book.find("m:sheets", _NS).findall("m:sheet", _NS):
             target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
             path = target if target.startswith("xl/") else f"xl/{target}"
-            root = ElementTree.fromstring(z.read(path))
-            for row in root.iter(f"{{{_NS['m']}}}row"):
+            for row in _elements(z, path, "sheetData", "row"):
                 cells: dict[int, str | None] = {}
                 for c in row.findall("m:c", _NS):
                     letters, _ = _CELL_REF.match(c.get("r")).groups()
@@ -297,13 +315,18 @@ def _below(path: str, folder: str) -> str:
     return file[len(top):] if file.startswith(top) else file.rsplit("/", 1)[-1]
 
 
+#: Sheet rows that leave a Python worker together.
+ROWS_TOGETHER = 10_000
+
+
 def decoder(folder: str):
     """Decodes batches of files; each workbook is named by its path below ``folder``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [row for path, content in zip(batch["path"], batch["content"])
-                   for row in decode_workbook(_below(path, folder), bytes(content))]
-            yield pd.DataFrame(out, columns=["SourceFile", "SheetName", "RowNumber", "Cells"])
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = decode_workbook(_below(path, folder), bytes(content))
+                while some := list(islice(rows, ROWS_TOGETHER)):
+                    yield pd.DataFrame(some, columns=["SourceFile", "SheetName", "RowNumber", "Cells"])
     return run
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linesman.plans import football as fb
 from linesman.plans import refresh
 from linesman.sinks import issue_log
-from linesman.sinks.targets import refresh_table, refresh_tables, run_status
+from linesman.sinks.targets import Target, refresh_table, refresh_tables, run_status
 from linesman.sources.tables import read_football, read_table
 from tests import golden
 
@@ -19,7 +19,7 @@ def source(spark, tmp_path_factory):
 
 
 def target_rows(spark, layout, table):
-    return sorted(tuple(r) for r in spark.read.parquet(layout.target(table)).collect())
+    return sorted(tuple(r) for r in layout.target(table).read(spark).collect())
 
 
 def test_rerun_gives_same_targets_and_logs_each_run_once(spark, source, scratch):
@@ -54,7 +54,7 @@ def test_restart_logs_each_issue_once(spark, source, scratch):
     st = fb.stage(read_football(spark, source))
     cleaned = fb.clean(st).by_table()
     for table in fb.TABLE_ORDER:
-        assert spark.read.parquet(layout.target(table)).count() == cleaned[table].count()
+        assert layout.target(table).read(spark).count() == cleaned[table].count()
 
 
 def test_failed_table_does_not_stop_later_tables(spark, scratch):
@@ -90,8 +90,8 @@ def test_view_follows_reloaded_targets(spark, source, scratch):
     st = fb.stage(read_football(spark, source))
     refresh.run_refresh(spark, st, layout, "run-1", view_clock=golden.AS_OF)
     assert spark.table(refresh.VIEW_NAME).count() == 4
-    players = spark.read.parquet(layout.target(fb.PLAYERS)).filter("PlayerID <> 12")
-    players.checkpoint().write.mode("overwrite").parquet(layout.target(fb.PLAYERS))
+    players = layout.target(fb.PLAYERS)
+    assert refresh_table(spark, players.read(spark).filter("PlayerID <> 12"), players, "Players").success
     assert spark.table(refresh.VIEW_NAME).count() == 3
 
 
@@ -105,14 +105,12 @@ def test_summary_counts_orphan_rows_per_target(spark, source, scratch):
 
 
 def test_catalog_target_round_trip(spark):
-    from linesman.sinks.targets import Target
-
-    spark.sql("DROP TABLE IF EXISTS linesman_catalog_probe")
+    spark.sql("DROP VIEW IF EXISTS linesman_catalog_probe")
     target = Target("catalog", "linesman_catalog_probe")
     first = refresh_table(spark, spark.range(7), target, "probe")
     second = refresh_table(spark, spark.range(4), target, "probe")
     assert (first.actual, second.expected, second.actual, second.success) == (7, 4, 4, True)
-    spark.sql("DROP TABLE linesman_catalog_probe")
+    spark.sql("DROP VIEW linesman_catalog_probe")
 
 
 def test_type_violations(spark):
@@ -127,8 +125,6 @@ def test_type_violations(spark):
 
 
 def test_partitioned_target_prunes_on_read(spark, scratch):
-    from linesman.sinks.targets import Target
-
     df = spark.range(20).selectExpr("id", "id % 4 AS part")
     result = refresh_table(spark, df, Target("parquet", f"{scratch}/p", partition_by=("part",)),
                            "p")
@@ -147,3 +143,20 @@ def test_failed_log_append_does_not_stop_the_load(spark, source, scratch):
     report = refresh.run_refresh(spark, st, layout, "run-1")
     assert report.log_error
     assert all(r.success for r in report.loads)
+
+
+@pytest.mark.parametrize("kind", ["catalog", "parquet"])
+def test_a_broken_load_keeps_the_former_rows(spark, scratch, kind):
+    target = Target(kind, "linesman_broken_load" if kind == "catalog" else f"{scratch}/t", folder=f"{scratch}/v")
+    # A made-up fault after most rows were written.
+    broken = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") < 990, F.col("id")).otherwise(
+        F.raise_error(F.lit("made-up load failure")).cast("long")).alias("id"))
+    assert not refresh_table(spark, broken, target, "t").success
+    for rows in (7, 5, 3):
+        assert refresh_table(spark, spark.range(rows), target, "t").actual == rows
+        reader = target.read(spark)
+        failed = refresh_table(spark, broken, target, "t")
+        assert (failed.expected, failed.actual, failed.success) == (1000, 0, False)
+        assert reader.count() == target.read(spark).count() == rows
+    if kind == "catalog":
+        spark.sql("DROP VIEW linesman_broken_load")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linesman.operators.graph import connected_components
 from linesman.plans import cleaning, refresh
 from linesman.plans import football as fb
+from linesman.sinks.targets import Target
 from linesman.sources.tables import QUALITY_ERRORS, read_football, read_table
 from linesman.sources.workbooks import read_workbooks
 
@@ -24,7 +25,7 @@ def test_refresh_reports_a_target_that_cannot_be_written(spark, scratch):
 
     class Layout(refresh.RefreshLayout):
         def target(self, table):
-            return "unknown-scheme://nowhere" if table == fb.TEAMS else super().target(table)
+            return Target("catalog", "no_database.Teams") if table == fb.TEAMS else super().target(table)
 
     report = refresh.run_refresh(spark, st, Layout(scratch), "run-1",
                                  read_table(spark, SOURCE, QUALITY_ERRORS))

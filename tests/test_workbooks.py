@@ -77,3 +77,11 @@ def test_xlsx_round_trip_equals_sheet_rows(spark, tmp_path):
     got = workbooks.extract(decoded)[0]
     assert normalized(tuple(r) for r in got.collect()) == normalized(tuple(r) for r in want.collect())
     assert decoded.select("SourceFile").distinct().count() == len(by_file)
+
+
+def test_line_breaks_do_not_fit_numbers_and_dates(spark):
+    # Made-up cells that end in a line break.
+    rows = [("a.xlsx", "Players", 1, ["PlayerID", "DateOfBirth"]),
+            ("a.xlsx", "Players", 2, ["12\n", "2000-01-01\n"])]
+    row = workbooks.extract(sheet_rows(spark, rows))[0].first()
+    assert (row["PlayerID"], row["DateOfBirth"]) == (None, None)
