@@ -618,7 +618,80 @@ SELECT table_name, CAST(rows AS BIGINT) AS rows, CAST(last_round AS INTEGER) AS
 FROM r"""
 
 # Query name -> reference SQL, for the queries whose result SQL can state.
+TEAM_SEASON_RESULTS = CLEANED_TABLES + """,
+scored AS (SELECT * FROM clean_matches
+           WHERE MatchDate IS NOT NULL AND HomeScore IS NOT NULL AND AwayScore IS NOT NULL),
+sides AS (SELECT HomeTeamID AS TeamID, MatchDate, HomeScore AS own, AwayScore AS other FROM scored
+          UNION ALL SELECT AwayTeamID, MatchDate, AwayScore, HomeScore FROM scored)
+SELECT TeamID, CAST(year(MatchDate - INTERVAL 6 MONTH) AS INTEGER) AS season, count(*) AS played,
+       count(*) FILTER (own > other) AS won, count(*) FILTER (own = other) AS drawn,
+       count(*) FILTER (own < other) AS lost,
+       CAST(sum(own) AS BIGINT) AS goals_for, CAST(sum(other) AS BIGINT) AS goals_against
+FROM sides GROUP BY ALL"""
+
+STAT_ROWS_PER_MATCH_CHECK = CLEANED_TABLES + """
+SELECT MatchID, count(DISTINCT PlayerID) AS players, count(*) AS stat_rows,
+       count(DISTINCT PlayerID) - 32 AS excess
+FROM clean_stats GROUP BY MatchID HAVING count(DISTINCT PlayerID) > 32"""
+
+PLAYER_CLUB_RECORD = CLEANED_TABLES + """,
+played AS (SELECT s.*, m.MatchDate, p.TeamID AS own FROM clean_stats s
+           JOIN matches_d m ON m.MatchID = s.MatchID JOIN clean_players p ON p.PlayerID = s.PlayerID
+           WHERE m.MatchDate IS NOT NULL),
+moves AS (SELECT *, row_number() OVER (PARTITION BY PlayerID ORDER BY TransferDate, TransferID) AS n
+          FROM clean_transfers WHERE TransferDate IS NOT NULL),
+days AS (SELECT DISTINCT PlayerID, CAST(MatchDate AS DATE) AS day FROM played),
+clubs AS (SELECT d.PlayerID, d.day, coalesce(
+            arg_max(t.ToTeamID, t.n) FILTER (t.TransferDate <= d.day), arg_min(t.FromTeamID, t.n)) AS club
+          FROM days d JOIN moves t ON t.PlayerID = d.PlayerID GROUP BY ALL)
+SELECT p.PlayerID, coalesce(c.club, p.own) AS TeamID, count(*) AS stat_rows,
+       CAST(coalesce(sum(Goals), 0) AS BIGINT) AS goals, CAST(coalesce(sum(Assists), 0) AS BIGINT) AS assists,
+       CAST(coalesce(sum(MinutesPlayed), 0) AS BIGINT) AS minutes,
+       min(MatchDate) AS first_match, max(MatchDate) AS last_match
+FROM played p LEFT JOIN clubs c ON c.PlayerID = p.PlayerID AND c.day = CAST(p.MatchDate AS DATE)
+GROUP BY ALL"""
+
+MONTHLY_TOTALS = CLEANED_TABLES + """,
+dated AS (SELECT s.*, CAST(date_trunc('month', m.MatchDate) AS DATE) AS month
+          FROM clean_stats s LEFT JOIN matches_d m ON m.MatchID = s.MatchID),
+months AS (SELECT month, bool_or(RecordedAt >= TIMESTAMP '2025-01-15 12:00:00') AS rewritten
+           FROM dated GROUP BY month)
+SELECT d.month, PlayerID, count(*) AS stat_rows,
+       CAST(coalesce(sum(Goals), 0) AS BIGINT) AS goals, CAST(coalesce(sum(Assists), 0) AS BIGINT) AS assists,
+       CAST(coalesce(sum(MinutesPlayed), 0) AS BIGINT) AS minutes, any_value(rewritten) AS rewritten
+FROM dated d JOIN months ON d.month IS NOT DISTINCT FROM months.month GROUP BY d.month, PlayerID"""
+
+ISSUE_LOG_LATEST_RUN = """
+WITH runs AS (
+  SELECT CAST(ErrorDateTime AS DATE) AS run, row_number() OVER (ORDER BY CAST(ErrorDateTime AS DATE) DESC) AS age,
+         list({'t': TableName, 'e': ErrorType, 'd': ErrorDescription} ORDER BY ErrorID) AS entries
+  FROM quality_errors GROUP BY CAST(ErrorDateTime AS DATE)),
+own AS (
+  SELECT r.run, r.age, unnest(CASE WHEN len(r.entries) > len(b.entries) AND r.entries[:len(b.entries)] = b.entries
+                                   THEN r.entries[len(b.entries) + 1:] ELSE r.entries END) AS entry,
+         generate_subscripts(CASE WHEN len(r.entries) > len(b.entries) AND r.entries[:len(b.entries)] = b.entries
+                                  THEN r.entries[len(b.entries) + 1:] ELSE r.entries END, 1) AS place
+  FROM runs r LEFT JOIN runs b ON b.age = r.age + 1 WHERE r.age <= 2),
+last AS (SELECT entry.t AS TableName, entry.e AS ErrorType, age, arg_max(entry.d, place) AS text
+         FROM own GROUP BY ALL),
+numbers AS (SELECT *, CASE WHEN regexp_full_match(split_part(text, ' ', 1), '[0-9]+') AND contains(text, ' ')
+                           THEN CAST(split_part(text, ' ', 1) AS BIGINT) END AS n FROM last),
+pairs AS (SELECT TableName, ErrorType,
+                 CASE WHEN bool_or(age = 1) THEN max(n) FILTER (age = 1) ELSE 0 END AS latest_rows,
+                 CASE WHEN (SELECT max(age) FROM runs) = 1 THEN NULL
+                      WHEN bool_or(age = 2) THEN max(n) FILTER (age = 2) ELSE 0 END AS previous_rows
+          FROM numbers GROUP BY ALL)
+SELECT TableName, ErrorType, (SELECT run FROM runs WHERE age = 1) AS latest_run,
+       (SELECT run FROM runs WHERE age = 2) AS previous_run, latest_rows, previous_rows,
+       latest_rows - previous_rows AS change
+FROM pairs"""
+
 ORACLES = {
+    "team_season_results": TEAM_SEASON_RESULTS,
+    "stat_rows_per_match_check": STAT_ROWS_PER_MATCH_CHECK,
+    "player_club_record": PLAYER_CLUB_RECORD,
+    "monthly_totals_backfill": MONTHLY_TOTALS,
+    "issue_log_latest_run": ISSUE_LOG_LATEST_RUN,
     "player_profile": PLAYER_PROFILE,
     "player_profile_cascade": PLAYER_PROFILE_CASCADE,
     "clean_teams": CLEAN_TEAMS,

@@ -176,6 +176,17 @@ def _cleaned_tables(st: fb.Staged, mode: str = fb.SNAPSHOT) -> dict[str, DataFra
     return fb.clean(st, mode).by_table()
 
 
+def load_tables(spark: SparkSession, tables: dict[str, DataFrame], layout: RefreshLayout) -> DataFrame:
+    """Replace the named tables in order; one row each, with the rows readers now find.
+
+    A table whose load fails keeps its former rows, and the later ones still load.
+    """
+    loads = [refresh_table(spark, df, layout.target(name), name) for name, df in tables.items()]
+    readable = [(name, _loaded(spark, layout.target(name), df).count()) for name, df in tables.items()]
+    return load_summary(spark, loads).join(
+        spark.createDataFrame(readable, "table_name string, readable_rows bigint"), "table_name")
+
+
 def _log_issues(spark: SparkSession, layout: RefreshLayout, issues: DataFrame, run_id: str,
                 st: fb.Staged, history: DataFrame | None) -> str | None:
     """Append the run's issues; a failure is returned, not raised.

@@ -8,7 +8,7 @@ share of all rows never concentrates a join on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesman.functions.dates import whole_hours_between
@@ -281,3 +281,35 @@ def contract_expiry_outlook(spark: SparkSession, source: str, quarters: int = 4,
     return (per.groupBy("TeamID", "quarter", "quarter_start")
             .agg(F.count(F.lit(1)).alias("players"))
             .select("TeamID", F.col("quarter").cast("int"), "quarter_start", "players"))
+
+
+def team_season_results(spark: SparkSession, source: str) -> DataFrame:
+    """Won, drawn and lost matches and goals of each team per season.
+
+    A season runs from 1 July to 30 June and has the year in which it begins.  Matches
+    without a date or a score are left out.
+    """
+    matches = fb.clean(_staged(spark, source)).matches.dropna(subset=["MatchDate", "HomeScore", "AwayScore"])
+    season = F.year("MatchDate") - F.when(F.month("MatchDate") < 7, 1).otherwise(0)
+
+    def side(team: str, own: str, other: str) -> Column:
+        return F.struct(F.col(team).alias("TeamID"), F.col(own).alias("own"), F.col(other).alias("other"))
+    sides = matches.select(season.cast("int").alias("season"), F.inline(F.array(
+        side("HomeTeamID", "HomeScore", "AwayScore"), side("AwayTeamID", "AwayScore", "HomeScore"))))
+    return sides.groupBy("TeamID", "season").agg(
+        F.count("*").alias("played"), F.count_if(F.col("own") > F.col("other")).alias("won"),
+        F.count_if(F.col("own") == F.col("other")).alias("drawn"),
+        F.count_if(F.col("own") < F.col("other")).alias("lost"),
+        F.sum("own").cast("long").alias("goals_for"), F.sum("other").cast("long").alias("goals_against"))
+
+
+def stat_rows_per_match_check(spark: SparkSession, source: str, max_per_side: int = 16) -> DataFrame:
+    """Matches whose stat rows name more players than two sides can field.
+
+    Stat rows don't say for which side a player played, so a match is judged as a whole.
+    """
+    stats = fb.clean(_staged(spark, source)).stats
+    # One row per player and match first, so that no match gathers repeated rows.
+    return (stats.groupBy("MatchID", "PlayerID").agg(F.count("*").alias("n")).groupBy("MatchID")
+            .agg(F.count("*").alias("players"), F.sum("n").alias("stat_rows"))
+            .withColumn("excess", F.col("players") - 2 * max_per_side).filter("excess > 0"))

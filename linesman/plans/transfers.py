@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesman.functions.text import fold_name
+from linesman.operators import integrity as fk
 from linesman.operators.dedup import keep_first
 from linesman.operators.graph import connected_components
 from linesman.plans import football as fb
@@ -112,3 +113,48 @@ def merge_by_key(target: DataFrame, delivery: DataFrame, key: str,
                  .select(*target.columns).withColumn("action", F.lit("unchanged")))
     return applied.unionByName(untouched)
 
+
+
+def club_on_day(days: DataFrame, transfers: DataFrame) -> DataFrame:
+    """``days`` (``PlayerID``, ``day``, ``own_team`` and others) with the club of that day.
+
+    An as-of join: both tables are merged in time order, and each day takes the club of
+    the last transfer on or before it.  Before the first transfer, it is the club that this
+    one left; without any, ``own_team``.  ``days`` should have one row per player and day,
+    so that no player has more rows than there are days.
+    """
+    rest = [c for c in days.columns if c != "PlayerID"]
+    moves = transfers.filter(F.col("TransferDate").isNotNull()).select(
+        "PlayerID", F.col("TransferDate").alias("day"), F.col("TransferID").alias("move"),
+        F.struct("FromTeamID", "ToTeamID").alias("clubs"))
+    events = moves.unionByName(days.select("PlayerID", "day", F.struct(*rest).alias("row")),
+                               allowMissingColumns=True)
+    # On one day, transfers come first, by their id.
+    order = Window.partitionBy("PlayerID").orderBy("day", F.col("move").asc_nulls_last())
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    club = F.coalesce(F.last("clubs", ignorenulls=True).over(so_far)["ToTeamID"],
+                      F.first("clubs", ignorenulls=True).over(whole)["FromTeamID"], F.col("row.own_team"))
+    return (events.withColumn("club", club).filter(F.col("row").isNotNull())
+            .select("PlayerID", "row.*", "club"))
+
+
+def player_club_record(spark: SparkSession, source: str) -> DataFrame:
+    """Goals, assists and minutes of each player per club, by the club on match day."""
+    st, cleaned = _cleaned(spark, source)
+    matches = keep_first(st.inputs.matches, ["MatchID"]).select("MatchID", "MatchDate").filter(
+        F.col("MatchDate").isNotNull())
+    # The key check of the players follows from the join with the cleaned ones below.
+    stats = fk.keep_known(st.stats, "MatchID", st.match_keys)
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    # Summed per day first, which leaves a player at most one row a day.
+    days = (stats.join(matches, "MatchID").groupBy("PlayerID", F.to_date("MatchDate").alias("day"))
+            .agg(F.count("*").alias("stat_rows"), total("Goals").alias("goals"),
+                 total("Assists").alias("assists"), total("MinutesPlayed").alias("minutes"),
+                 F.min("MatchDate").alias("first_match"), F.max("MatchDate").alias("last_match"))
+            .join(cleaned.players.select("PlayerID", F.col("TeamID").alias("own_team")), "PlayerID"))
+    return (club_on_day(days, cleaned.transfers).groupBy("PlayerID", F.col("club").alias("TeamID"))
+            .agg(*[F.sum(c).alias(c) for c in ("stat_rows", "goals", "assists", "minutes")],
+                 F.min("first_match").alias("first_match"), F.max("last_match").alias("last_match")))

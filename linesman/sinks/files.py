@@ -18,6 +18,12 @@ def overwrite_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows for, no others."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a new folder on the shared storage and read back.
 

@@ -2,12 +2,18 @@
 
 import pytest
 
-from linesman.plans import cleaning, history, refresh, reports, reference_sql, transfers
+from linesman.plans import (cleaning, history, monthly_totals, refresh, reference_sql, reports,
+                            transfers)
 from linesman.streaming import stats as stream_stats
 from linesman.streaming import transfers as stream_transfers
 from tests.compare import assert_same, data_dir
 
 JOBS = {
+    "team_season_results": reports.team_season_results,
+    "stat_rows_per_match_check": reports.stat_rows_per_match_check,
+    "player_club_record": transfers.player_club_record,
+    "monthly_totals_backfill": monthly_totals.monthly_totals_backfill,
+    "issue_log_latest_run": history.issue_log_latest_run,
     "player_profile": reports.player_profile,
     "player_profile_cascade": reports.player_profile_cascade,
     "clean_teams": cleaning.clean_teams,
