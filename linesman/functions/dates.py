@@ -79,3 +79,9 @@ def whole_hours_between(start: Column, end: Column) -> Column:
     seconds = (F.datediff(F.to_date(end), F.to_date(start)).cast("decimal(20,6)") * 86400
                + _second_of_day(end) - _second_of_day(start))
     return F.floor(seconds / 3600).cast("long")
+
+
+def microseconds(ts: Column) -> Column:
+    """Microseconds from 1970 to a ``timestamp_ntz`` value, from its calendar fields."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86_400_000_000 + (_second_of_day(ts) * 1_000_000).cast("long")

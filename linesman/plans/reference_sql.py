@@ -661,6 +661,15 @@ SELECT d.month, PlayerID, count(*) AS stat_rows,
        CAST(coalesce(sum(MinutesPlayed), 0) AS BIGINT) AS minutes, any_value(rewritten) AS rewritten
 FROM dated d JOIN months ON d.month IS NOT DISTINCT FROM months.month GROUP BY d.month, PlayerID"""
 
+OVERLAPPING_APPEARANCES = CLEANED_TABLES + """,
+seen AS (SELECT s.PlayerID, s.MatchID, m.MatchDate, count(*) AS stat_rows
+         FROM clean_stats s JOIN matches_d m ON m.MatchID = s.MatchID
+         WHERE m.MatchDate IS NOT NULL GROUP BY ALL)
+SELECT a.PlayerID, a.MatchID, a.MatchDate, count(*) AS clashes, any_value(a.stat_rows) AS stat_rows
+FROM seen a JOIN seen b ON a.PlayerID = b.PlayerID AND a.MatchID <> b.MatchID
+  AND b.MatchDate > a.MatchDate - INTERVAL 90 MINUTE AND b.MatchDate < a.MatchDate + INTERVAL 90 MINUTE
+GROUP BY a.PlayerID, a.MatchID, a.MatchDate"""
+
 ISSUE_LOG_LATEST_RUN = """
 WITH runs AS (
   SELECT CAST(ErrorDateTime AS DATE) AS run, row_number() OVER (ORDER BY CAST(ErrorDateTime AS DATE) DESC) AS age,
@@ -687,6 +696,7 @@ SELECT TableName, ErrorType, (SELECT run FROM runs WHERE age = 1) AS latest_run,
 FROM pairs"""
 
 ORACLES = {
+    "overlapping_appearances": OVERLAPPING_APPEARANCES,
     "team_season_results": TEAM_SEASON_RESULTS,
     "stat_rows_per_match_check": STAT_ROWS_PER_MATCH_CHECK,
     "player_club_record": PLAYER_CLUB_RECORD,

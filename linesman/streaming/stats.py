@@ -116,7 +116,7 @@ def rule_counts_stream(stream: DataFrame, side: StaticSide, out: str, checkpoint
         F.count_if(F.col("player_missing") | F.col("match_missing")).alias("fk_rejected"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, out, batch_id)
+        changelog.write_batch(batch, out, batch_id, keys=[])
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -135,7 +135,7 @@ def totals_stream(stream: DataFrame, side: StaticSide, out: str, checkpoint: str
         F.max("RecordedAt").alias("last_recorded"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch.select(*TOTALS_COLUMNS), out, batch_id)
+        changelog.write_batch(batch.select(*TOTALS_COLUMNS), out, batch_id, keys=["PlayerID"])
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -166,7 +166,8 @@ def match_day_stream(stream: DataFrame, side: StaticSide, out: str, checkpoint:
         F.coalesce(F.sum("MinutesPlayed"), F.lit(0)).cast("long").alias("minutes"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch.select(*MATCH_DAY_COLUMNS), f"{out}/days", batch_id)
+        changelog.write_batch(batch.select(*MATCH_DAY_COLUMNS), f"{out}/days", batch_id,
+                              keys=["match_day"])
 
     day_writer = (per_day.writeStream.outputMode("update").foreachBatch(write)
                   .option("checkpointLocation", f"{checkpoint}/days"))
@@ -203,7 +204,7 @@ def profile_stream(stream: DataFrame, side: StaticSide, out: str, checkpoint: st
         try:
             changed = players.join(batch.select("PlayerID"), "PlayerID", "left_semi")
             profile = fb.profile_from_totals(teams, changed, batch, transfers, st.as_of)
-            changelog.write_batch(profile.select(*PROFILE_COLUMNS), out, batch_id)
+            changelog.write_batch(profile.select(*PROFILE_COLUMNS), out, batch_id, keys=["PlayerID"])
         finally:
             batch.unpersist()
 

@@ -27,7 +27,7 @@ def dedup_stream(stream: DataFrame, key: str, out: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         flat = batch.select(key, "__best.*").select(*columns)
-        changelog.write_batch(flat, out, batch_id)
+        changelog.write_batch(flat, out, batch_id, keys=[key])
 
     writer = (best.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))

@@ -2,7 +2,7 @@
 
 import os
 
-from linesman.plans import history, monthly_totals
+from linesman.plans import changes, history, monthly_totals
 from linesman.plans.upsert import create_keyed, merge_into
 
 
@@ -68,3 +68,20 @@ def test_latest_run_leaves_out_what_was_logged_again(spark):
     assert run(spark, [[a], [a, b], [a, b, c]]) == {("T", "x"): (9, 0, 9), ("T", "y"): (0, 7, -7)}
     assert run(spark, [[a, ("T", "z", "many rows")]]) == {("T", "x"): (5, None, None), ("T", "z"): (None, None, None)}
     assert run(spark, []) == {}
+
+
+def changed(df):
+    return {r["key_value"]: (r["change"], r["changed_columns"]) for r in df.collect()}
+
+
+def test_changes_between_deliveries(spark):
+    schema = "k long, name string, b int, _row long"
+    old = spark.createDataFrame([(1, "a", 1, 1), (2, "b", None, 2), (3, "c", 3, 3), (None, "n", 1, 4)], schema)
+    new = spark.createDataFrame([(1, "a", 1, 9), (2, "B", 5, 2), (4, "d", 3, 3), (None, "m", 1, 4)], schema)
+    assert changed(changes.keyed_changes(old, new, "k")) == {
+        2: ("changed", ["b", "name"]), 3: ("removed", []), 4: ("added", []), None: ("changed", ["name"])}
+    assert changed(changes.keyed_changes(new, old, "k"))[4] == ("removed", [])
+    rows = "select * from values (1L, 5), (1L, 5), (2L, 5), (3L, 1), (5L, null) as t(k, v)"
+    other = "select * from values (1L, 5), (2L, 5), (4L, 1), (5L, null) as t(k, v)"
+    assert changed(changes.grouped_changes(spark.sql(rows), spark.sql(other), "k")) == {
+        1: ("changed", []), 3: ("removed", []), 4: ("added", [])}

@@ -2,13 +2,14 @@
 
 import pytest
 
-from linesman.plans import (cleaning, history, monthly_totals, refresh, reference_sql, reports,
-                            transfers)
+from linesman.plans import (anomalies, cleaning, history, monthly_totals, refresh, reference_sql,
+                            reports, transfers)
 from linesman.streaming import stats as stream_stats
 from linesman.streaming import transfers as stream_transfers
 from tests.compare import assert_same, data_dir
 
 JOBS = {
+    "overlapping_appearances": anomalies.overlapping_appearances,
     "team_season_results": reports.team_season_results,
     "stat_rows_per_match_check": reports.stat_rows_per_match_check,
     "player_club_record": transfers.player_club_record,

@@ -1,5 +1,7 @@
 """Streaming jobs end equal to their batch counterparts, across restarts."""
 
+import shutil
+
 from pyspark.sql import functions as F
 
 from linesman.plans import cleaning, reports
@@ -128,3 +130,17 @@ def test_xlsx_stream_ingests_each_workbook_once(spark, scratch, tmp_path):
         stats._run(stream_workbooks.ingest_stream(stream, out, ckpt))
     want = workbooks.extract(source)[0]
     same(changelog.rows(spark, f"{out}/rows", stream_workbooks.ROW_COLUMNS, want), want)
+
+
+def test_reading_the_latest_rows_skips_old_batches(spark, scratch):
+    path, last = f"{scratch}/log", {}
+    for batch in range(25):
+        rows = [(key, batch) for key in range(batch % 7, 30, 7)]
+        last |= dict(rows)
+        for _ in range(1 + (batch == 19)):  # one batch is replayed
+            changelog.write_batch(spark.createDataFrame(rows, "k long, v long"), path, batch, keys=["k"])
+    # What the last snapshot covers is not read again.
+    for batch in range(20):
+        shutil.rmtree(f"{path}/batch={batch}")
+    found = changelog.latest(spark, path, ["k"], ["k", "v"])
+    assert {r["k"]: r["v"] for r in found.collect()} == last
