@@ -272,8 +272,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
             .unionByName(empty.withColumn("single", F.lit(False)))
             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
                     F.col("single").alias("_single")))
-    own = docs.withColumn("_text", F.xxhash64("text"))
-    kept = own.join(stay, own.doc_id.eqNullSafe(stay._id) & (own._text == stay._hash))
-    copy = F.row_number().over(Window.partitionBy("doc_id", "_text").orderBy(F.lit(0)))
+    # Packed, so that no column of the documents can clash with those added here.
+    own = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
+                      docs["doc_id"].alias("own_id"), F.xxhash64(docs["text"]).alias("own_hash"))
+    kept = own.join(stay, own.own_id.eqNullSafe(stay._id) & (own.own_hash == stay._hash))
+    copy = F.row_number().over(Window.partitionBy("own_id", "own_hash").orderBy(F.lit(0)))
     return (kept.withColumn("_copy", copy).filter("_copy = 1 or not _single")
-            .select(*[kept[f"`{c}`"] for c in docs.columns]))
+            .select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns]))

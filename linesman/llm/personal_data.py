@@ -52,6 +52,8 @@ CONTEXT = {
     "phone": (r"(?i)\b(?:phone|tel|call|mobile|fax)\b", r"(?i)\b(?:order|serial|part|version)\b"),
 }
 _BEFORE = 40
+#: An array is copied for each span that is added, so spans are gathered in groups first.
+_GROUP = 128
 _LABELERS = ("format", "gazetteer", "context")
 
 
@@ -94,12 +96,19 @@ def _found(text: Column, kind: str, pattern: str, strict: bool) -> Column:
             .alias("context"), span.rlike("[ ()]").alias("separated"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(one)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    def group(parts: Column, state: Column, first: Column) -> Column:
+        last = F.least(first + _GROUP, F.size(parts["spans"])) - 1
+        start = F.struct(state["at"].alias("at"), none.alias("spans"))
+        return bound(F.aggregate(F.sequence(first, last), start, lambda inner, i: add(parts, inner, i)),
+                     lambda inner: F.struct(inner["at"].alias("at"), F.concat(
+                         state["groups"], F.array(inner["spans"])).alias("groups")))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.filter(F.array(none), lambda x: F.lit(False)).alias("groups"))
     return bound(
         F.struct(between.alias("between"), spans.alias("spans")),
-        lambda parts: F.when(F.size(parts["spans"]) > 0, F.aggregate(
-            F.sequence(F.lit(0), F.size(parts["spans"]) - 1), start,
-            lambda state, i: add(parts, state, i), lambda state: state["spans"])).otherwise(none))
+        lambda parts: F.when(F.size(parts["spans"]) > 0, F.flatten(F.aggregate(
+            F.sequence(F.lit(0), F.size(parts["spans"]) - 1, F.lit(_GROUP)), nothing,
+            lambda state, first: group(parts, state, first), lambda state: state["groups"]))).otherwise(none))
 
 
 def candidate_spans(text: Column) -> tuple[Column, Column]:

@@ -5,10 +5,12 @@ All texts, addresses, card and phone numbers here are made up for the tests.
 
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,13 @@ def test_near_duplicates_equal_brute_force(odd_documents):
     assert sorted(i for i in ids if i is not None) == sorted({w[0] for w in want if w[3]})
 
 
+def test_documents_may_have_any_column_names(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", "x", 1, "r"), (2, "a b c d e f", "y", 2, "s")],
+                                 "doc_id long, text string, _text string, _copy int, row string")
+    assert [tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()] == [
+        (1, "a b c d e f", "x", 1, "r")]
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     wanted = near_duplicates.least_matches(0.8, 1e-5)
     rng = np.random.default_rng(1)
@@ -249,6 +258,46 @@ def test_models_on_held_out_documents(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("p")).cast("int"))).first()[0] >= 0.97
 
 
+def test_noise_is_no_good_text(spark):
+    # Made-up prose, keyboard noise and texts without words.
+    texts = ["The house on the hill was sold to a family from the city, and they were happy there.",
+             "La maison de la colline est grande et belle pour les enfants.",
+             "xkcd qpwo zmxn vbtr", "asdf qwer zxcv jkl; uiop hjkl", "", None, "the the the the the the"]
+    scores = quality.learn_quality(documents(spark, SOURCE), read_table(spark, SOURCE, "labels")).scores(
+        pd.Series(texts, dtype=object))
+    assert min(scores[:2]) > 0.6 and max(scores[2:]) < 0.5 and max(scores[4:]) < quality.CUTOFF
+
+
+def base_spans(text):
+    """The strict patterns in plain form."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    found = []
+    for order, (kind, pattern) in enumerate(plain.items()):
+        for m in re.finditer(pattern, text or ""):
+            digits = re.sub("[^0-9]", "", m[0])
+            if {"email": True, "ip": kind == "ip" and all(int(x) < 256 for x in m[0].split(".")),
+                    "card": 14 <= len(digits) <= 19 and luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]:
+                found.append((m.start(), order, m.end()))
+    return sorted(found)
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    rng, texts = random.Random(8), [None, "", "a@b.c" * 3, "x" * 200_000 + "@a.b", "1.2.3.4.5.6.7.8 +1234567890"]
+    parts = ["me@host.org", "é", " ", "10.0.0.1", "4111 1111 1111 1111", "+44 20 7946 0958", "-", ".", "@", "+", "7",
+             "256.1.1.1", "a.b@c-d.e.f", "4111111111111112", "(", "𝄞"]
+    texts += ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(400)]
+    texts.append(" ".join(f"u{i}@host{i}.org" for i in range(1_000)))
+    docs = spark.createDataFrame([(i, t, "s", 1) for i, t in enumerate(texts)] + [(4, texts[4], "s", 1)],
+                                 "doc_id long, text string, spans string, base int")
+    found = personal_data.find_personal_data(docs).collect()
+    assert len(found) == len(texts) + 1
+    for r in found:
+        assert [(x["start"], x["kind"], x["end"]) for x in r.spans if x["base"]] == base_spans(texts[r.doc_id])
+
+
 def test_rare_language_is_learnt(spark):
     docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.when(
         F.col("id") < 10, "rare").otherwise("common").alias("lang"))
