@@ -94,6 +94,8 @@ class QualityModel:
     def scores(self, texts: pd.Series) -> np.ndarray:
         features = np.array([text_features(t, self.values) for t in texts]).reshape(-1, len(self.weights))
         margin = self.scale * (features @ np.array(self.weights) - self.threshold)
+        if any(self.weights):  # a text without words is no good text, whatever the labels show
+            margin[~features.any(axis=1)] = -np.inf
         return 1 / (1 + np.exp(-np.clip(margin + np.log(CUTOFF / (1 - CUTOFF)), -30, 30)))
 
 
@@ -166,8 +168,8 @@ def quality_score(model: QualityModel, text: Column) -> Column:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score at least ``CUTOFF``, with all their columns.
 
-    A null or empty text, or one without words, has nothing that speaks for it.  It
-    scores below all labelled good texts, and goes; without labels of both kinds, all stay.
+    A null or empty text, or one without words, scores lowest and goes.  Without labels of
+    both kinds there is nothing to judge by, and all documents stay.
     """
     model = learn_quality(docs, labels)
     return docs.filter(quality_score(model, docs["text"]) >= CUTOFF)
