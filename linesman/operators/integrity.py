@@ -92,27 +92,26 @@ def orphan_counts(child: DataFrame, checks: Sequence[tuple[str, DataFrame]]) ->
 
     A key dangles when it is not null and absent from its parent domain.
     ``orphan_rows`` counts rows with at least one dangling key (once per
-    row); ``orphans_<column>`` counts rows whose given key dangles.  Rows
-    are first counted per combination of their key values (partial
-    aggregation), so the membership joins see each combination once however
-    skewed the keys, and the child is read once for all its keys.
+    row); ``orphans_<column>`` counts rows whose given key dangles.  The keys
+    are checked from the last to the first, and rows are counted per
+    combination of the keys that are left before each further join.  So the
+    first key, which should be the most skewed one, is joined with one row
+    per value and combination of markers; the child is read once.
     """
     columns = [c for c, _ in checks]
-    combos = child.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
-    dangling = []
-    for i, (column, domain) in enumerate(checks):
-        marker = f"__missing_{i}"
-        combos = mark_missing(combos, column, domain, marker)
-        dangling.append(F.col(column).isNotNull() & F.col(marker))
-    any_dangling = F.lit(False)
-    for d in dangling:
-        any_dangling = any_dangling | d
+    left, dangling = child.select(*columns, F.lit(1).alias("__n")), []
+    for i in reversed(range(len(checks))):
+        column, domain = checks[i]
+        left = mark_missing(left, column, domain, "__missing").withColumn(
+            f"__dangling_{i}", F.col("__missing") & F.col(column).isNotNull())
+        dangling.append(f"__dangling_{i}")
+        left = left.groupBy(*columns[:i], *dangling).agg(F.sum("__n").alias("__n"))
 
     def rows_where(cond: Column) -> Column:
         return F.coalesce(F.sum(F.when(cond, F.col("__n"))), F.lit(0)).cast("long")
 
-    return combos.agg(rows_where(any_dangling).alias("orphan_rows"),
-                      *[rows_where(d).alias(f"orphans_{c}") for d, c in zip(dangling, columns)])
+    return left.agg(rows_where(any_true(dangling)).alias("orphan_rows"),
+                    *[rows_where(F.col(f"__dangling_{i}")).alias(f"orphans_{c}") for i, c in enumerate(columns)])
 
 
 # A key carried by more rows than this is spread over several join tasks.
