@@ -629,6 +629,15 @@ SELECT TeamID, CAST(year(MatchDate - INTERVAL 6 MONTH) AS INTEGER) AS season, co
        CAST(sum(own) AS BIGINT) AS goals_for, CAST(sum(other) AS BIGINT) AS goals_against
 FROM sides GROUP BY ALL"""
 
+CURRENT_CLUBS = CLEANED_TABLES + """,
+moves AS (SELECT PlayerID, count(*) AS transfers,
+                 max({'at': TransferDate, 'id': TransferID, 'team': ToTeamID})
+                     FILTER (TransferDate IS NOT NULL) AS last
+          FROM clean_transfers GROUP BY PlayerID)
+SELECT p.PlayerID, coalesce(m.last.team, p.TeamID) AS TeamID, m.last.at AS since,
+       coalesce(m.transfers, 0) AS transfers
+FROM clean_players p LEFT JOIN moves m ON m.PlayerID = p.PlayerID"""
+
 STAT_ROWS_PER_MATCH_CHECK = CLEANED_TABLES + """
 SELECT MatchID, count(DISTINCT PlayerID) AS players, count(*) AS stat_rows,
        count(DISTINCT PlayerID) - 32 AS excess
@@ -698,6 +707,7 @@ FROM pairs"""
 ORACLES = {
     "overlapping_appearances": OVERLAPPING_APPEARANCES,
     "team_season_results": TEAM_SEASON_RESULTS,
+    "stream_current_club": CURRENT_CLUBS,
     "stat_rows_per_match_check": STAT_ROWS_PER_MATCH_CHECK,
     "player_club_record": PLAYER_CLUB_RECORD,
     "monthly_totals_backfill": MONTHLY_TOTALS,

@@ -11,6 +11,7 @@ from tests.compare import assert_same, data_dir
 JOBS = {
     "overlapping_appearances": anomalies.overlapping_appearances,
     "team_season_results": reports.team_season_results,
+    "stream_current_club": stream_transfers.stream_current_club,
     "stat_rows_per_match_check": reports.stat_rows_per_match_check,
     "player_club_record": transfers.player_club_record,
     "monthly_totals_backfill": monthly_totals.monthly_totals_backfill,

@@ -4,7 +4,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from linesman.plans import cleaning, reports
+from linesman.plans import cleaning, football, reports
 from linesman.sources import workbooks
 from linesman.sources.tables import read_football
 from linesman.streaming import changelog, stats, transfers
@@ -144,3 +144,22 @@ def test_reading_the_latest_rows_skips_old_batches(spark, scratch):
         shutil.rmtree(f"{path}/batch={batch}")
     found = changelog.latest(spark, path, ["k"], ["k", "v"])
     assert {r["k"]: r["v"] for r in found.collect()} == last
+
+
+def test_current_club_follows_earlier_copies_across_restarts(spark, scratch, tmp_path):
+    """Transfers land last rows first, so that earlier copies keep replacing later ones."""
+    source = data_dir("odd")
+    inputs = read_football(spark, source)
+    staged = football.stage(inputs)
+    landing, out = tmp_path / "landing", f"{scratch}/out"
+    rows = sorted(r["_row"] for r in inputs.transfers.select("_row").collect())
+    edges = [rows[len(rows) * tenth // 10] for tenth in (0, 1, 3, 5, 8)] + [rows[-1] + 1]
+    for turn, (start, end) in enumerate(reversed(list(zip(edges, edges[1:])))):
+        some = inputs.transfers.filter((F.col("_row") >= start) & (F.col("_row") < end))
+        some.coalesce(1).write.mode("append").parquet(str(landing))
+        if turn == 2:
+            continue  # two files wait for the next start
+        stream = stats.stats_stream(spark, str(landing), inputs.transfers.schema, max_files_per_trigger=1)
+        stats._run(transfers.current_club_stream(stream, staged, out, f"{scratch}/ckpt"))
+    same(transfers.current_clubs(football.clean(staged).players, out),
+         transfers.stream_current_club(spark, source, root=f"{scratch}/once"))
