@@ -95,7 +95,8 @@ def bind_headers(sheet_rows: DataFrame) -> DataFrame:
     return data.join(headers, ["SourceFile", "SheetName"], "inner")
 
 
-def _raw(name: str) -> Column:
+def raw_cell(name: str) -> Column:
+    """The text in the column with this header; null if the sheet lacks it."""
     pos = F.array_position(F.col("header"), F.lit(name))
     return F.when(pos > 0, F.try_element_at(F.col("Cells"), pos.cast("int")))
 
@@ -113,12 +114,12 @@ def typed_rows(sheet_rows: DataFrame) -> DataFrame:
     bound = bind_headers(sheet_rows).filter(F.col("SheetName").isin(*SHEETS))
     cols = [F.col("SourceFile"), F.col("SheetName"), F.col("RowNumber")]
     for name, kind, spark_type in COLUMNS:
-        value = typed(_raw(name), kind, spark_type)
+        value = typed(raw_cell(name), kind, spark_type)
         if name == "Assists":
             value = F.when((F.col("SheetName") == "PlayerStats") & ~_has_header("Assists"),
                            F.lit(0)).otherwise(value)
         cols.append(value.cast(spark_type).alias(name))
-    contract = _raw("ContractUntil")
+    contract = raw_cell("ContractUntil")
     bad = ((F.col("SheetName") == "Players") & non_empty(contract)
            & typed(contract, TIMESTAMP, "timestamp_ntz").isNull())
     cols.append(bad.alias("bad_contract"))
@@ -183,7 +184,7 @@ def type_check(sheet_rows: DataFrame) -> DataFrame:
     bound = bind_headers(sheet_rows)
     measures = []
     for i, (name, kind, spark_type) in enumerate(COLUMNS):
-        raw = _raw(name)
+        raw = raw_cell(name)
         measures.append(F.count_if(non_empty(raw)).alias(f"n{i}"))
         bad = non_empty(raw) & typed(raw, kind, spark_type).isNull()
         measures.append((F.count_if(bad) if kind != TEXT else F.lit(0).cast("long")).alias(f"b{i}"))
