@@ -15,8 +15,10 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from itertools import islice
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -209,9 +211,9 @@ SHEET_ROWS_SCHEMA = "SourceFile string, SheetName string, RowNumber int, Cells a
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
+@cache
 def _column_index(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -249,20 +251,72 @@ def _date_text(serial: str, from_1904: bool) -> str:
     return moment.strftime("%Y-%m-%d" if days == int(days) else "%Y-%m-%d %H:%M:%S")
 
 
-def _cell_text(cell, shared: list[str], dates: set[int], from_1904: bool) -> str | None:
-    kind = cell.get("t")
+def _cell_text(attributes: dict[str, str], text: str, shared: list[str], dates: set[int],
+               from_1904: bool) -> str | None:
+    kind = attributes.get("t", "n")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-    value = cell.find("m:v", _NS)
-    if value is None or value.text is None:
+        return text
+    if not text:
         return None
     if kind == "s":
-        return shared[int(value.text)]
+        return shared[int(text)]
     if kind == "b":
-        return "TRUE" if value.text == "1" else "FALSE"
-    if kind in (None, "n") and int(cell.get("s", 0)) in dates:
-        return _date_text(value.text, from_1904)
-    return value.text
+        return "TRUE" if text == "1" else "FALSE"
+    if kind == "n" and dates and int(attributes.get("s", 0)) in dates:
+        return _date_text(text, from_1904)
+    return text
+
+
+class _SheetParser:
+    """Gathers the rows of a sheet while its XML streams by.
+
+    A row is its number and, by column, each cell's attributes and text.
+    """
+
+    ROW, CELL, VALUE, TEXT = (f"{_NS['m']} {name}" for name in ("row", "c", "v", "t"))
+
+    def __init__(self):
+        self.rows: list[tuple[int, dict[int, tuple[dict, str]]]] = []
+        self.number, self.column, self.cells = 0, -1, {}
+        self.attributes, self.texts, self.reads = {}, [], False
+        self.parser = expat.ParserCreate(namespace_separator=" ")
+        self.parser.buffer_text = True
+        self.parser.StartElementHandler = self.start
+        self.parser.EndElementHandler = self.end
+        self.parser.CharacterDataHandler = self.data
+
+    def start(self, name: str, attributes: dict[str, str]) -> None:
+        if name == self.CELL:
+            place = attributes.get("r")  # without one, a cell follows the one before it
+            self.column = _column_index(place.rstrip("0123456789")) if place else self.column + 1
+            self.attributes, self.texts = attributes, []
+        elif name == self.VALUE or name == self.TEXT:
+            self.reads = (name == self.TEXT) == (self.attributes.get("t") == "inlineStr")
+        elif name == self.ROW:
+            self.number = int(attributes.get("r", self.number + 1))
+            self.column, self.cells = -1, {}
+
+    def end(self, name: str) -> None:
+        self.reads = False
+        if name == self.CELL:
+            self.cells[self.column] = self.attributes, "".join(self.texts)
+        elif name == self.ROW:
+            self.rows.append((self.number, self.cells))
+
+    def data(self, text: str) -> None:
+        if self.reads:
+            self.texts.append(text)
+
+
+def _sheet_rows(archive: zipfile.ZipFile, path: str) -> Iterator[tuple[int, dict[int, tuple[dict, str]]]]:
+    """The rows of a sheet; only those of one piece of its XML are held at a time."""
+    sheet = _SheetParser()
+    with archive.open(path) as part:
+        while piece := part.read(1 << 16):
+            sheet.parser.Parse(piece)
+            yield from sheet.rows
+            sheet.rows.clear()
+        sheet.parser.Parse(b"", True)
 
 
 def _elements(archive: zipfile.ZipFile, path: str, within: str, name: str) -> Iterator:
@@ -299,14 +353,10 @@ def decode_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int,
         for sheet in book.find("m:sheets", _NS).findall("m:sheet", _NS):
             target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
             path = target if target.startswith("xl/") else f"xl/{target}"
-            for row in _elements(z, path, "sheetData", "row"):
-                cells: dict[int, str | None] = {}
-                for c in row.findall("m:c", _NS):
-                    letters, _ = _CELL_REF.match(c.get("r")).groups()
-                    cells[_column_index(letters)] = _cell_text(c, shared, dates, from_1904)
-                width = max(cells) + 1 if cells else 0
-                yield (name, sheet.get("name"), int(row.get("r")),
-                       [cells.get(i) for i in range(width)])
+            for number, found in _sheet_rows(z, path):
+                cells = {at: _cell_text(*cell, shared, dates, from_1904) for at, cell in found.items()}
+                yield (name, sheet.get("name"), number,
+                       [cells.get(i) for i in range(max(cells, default=-1) + 1)])
 
 
 def _below(path: str, folder: str) -> str:
