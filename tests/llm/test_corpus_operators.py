@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from linesman.llm import (language, line_templates, mixing, near_duplicates, packing,
+from linesman.llm import (jobs, language, line_templates, mixing, near_duplicates, packing,
                           personal_data, quality, url_rules, vector_duplicates, vector_search)
 from linesman.llm.corpus import documents, held_out
 from linesman.sources.tables import read_table
@@ -298,6 +298,16 @@ def test_personal_data_equals_plain_patterns(spark):
         assert [(x["start"], x["kind"], x["end"]) for x in r.spans if x["base"]] == base_spans(texts[r.doc_id])
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # Addresses and numbers made up for this test.
+    texts = ["a@b.org c@d.org e@f.org", "1.2.3.4 and 5.6.7.8 or a@b.org", "+1 (555) 123-4567 or 4111111111111111", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.personal_data_spans(spark, scratch).collect()
+    assert {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found} == {
+        0: (3, 0, 0, 0), 1: (1, 2, 0, 0), 2: (0, 0, 1, 1), 3: (0, 0, 0, 0)}
+
+
 def test_rare_language_is_learnt(spark):
     docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.when(
         F.col("id") < 10, "rare").otherwise("common").alias("lang"))
