@@ -3,6 +3,7 @@
 from linesman.operators import integrity as fk
 from linesman.operators.anomaly import robust_scores
 from linesman.operators.dedup import keep_first
+from linesman.plans import football as fb
 from linesman.sources.tables import read_football
 from tests.compare import data_dir, normalized
 
@@ -51,3 +52,22 @@ def test_hot_rows_are_not_shuffled(spark):
     plan = fk.keep_known_salted(stats, "PlayerID", keys, hot)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_checks_in_place_equal_plain_ones(spark):
+    rows_in = [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (3, "d"), (4, "e"), (4, None)]
+    df = spark.createDataFrame(rows_in, "k long, v string")
+    keys = spark.createDataFrame([(1,), (3,), (9,)], "id long")
+    for most in (fk.MOST_STRAYS, 0):
+        assert rows(fk.keep_known_in_place(df, "k", keys, most)) == rows(fk.keep_known(df, "k", keys))
+        assert rows(fk.mark_missing_in_place(df, "k", keys, "m", most)) == rows(fk.mark_missing(df, "k", keys, "m"))
+
+
+def test_stat_rows_are_checked_without_a_shuffle(spark):
+    staged = fb.stage(read_football(spark, data_dir("odd")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large key tables
+    try:
+        for df in (fb.clean(staged).stats, fb.rejected_stats(staged)):
+            assert "hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
