@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesman.operators import integrity as fk
-from linesman.session import checkpointed
+from linesman.sinks.files import staged
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ def prune_until_stable(spark: SparkSession, tables: Mapping[str, DataFrame],
     """Remove rows with a null or unknown foreign key, round after round.
 
     Every round checks all tables at once against the parents as they were
-    at the start of the round.  Each round's tables are checkpointed (to the
+    at the start of the round.  Each round's tables are stored (below the
     folder named by ``spark.checkpoint.dir``), so lineage never grows with
     the number of rounds and a lost executor only recomputes one round.
     Only per-table row counts come back to the driver.
@@ -50,7 +50,9 @@ def prune_until_stable(spark: SparkSession, tables: Mapping[str, DataFrame],
         pruned = {}
         for name, df in current.items():
             checks = [(k.column, domains[k.parent]) for k in foreign_keys if k.child == name]
-            pruned[name] = checkpointed(fk.keep_all_known(df, checks)) if checks else df
+            for column, domain in checks:
+                df = fk.keep_known_in_place(df, column, domain)
+            pruned[name] = staged(df, "pruned") if checks else df
         new_rows = _row_counts(pruned)
         changed = [name for name in current if new_rows[name] != rows[name]]
         if not changed:
