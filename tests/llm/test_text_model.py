@@ -92,3 +92,14 @@ def test_nothing_to_learn_from(spark):
     row = text_model.score_texts(docs, F.lit(False)).collect()[0]
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score < 0
     assert text_model.score_texts(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_words_of_a_batch_are_stored_as_rows(spark, monkeypatch):
+    monkeypatch.setattr(text_model, "SENT", 100)
+    texts = spark.createDataFrame([("1", " ".join(f"w{i}" for i in range(1000)), True), ("2", "w7 w7", False)],
+                                  "doc string, text string, learn boolean").coalesce(1)
+    stored = texts.mapInPandas(text_model._batches(5), text_model.BATCHES).collect()
+    assert [r.docs for r in stored if r.kind is None] == [["1", "2"]]
+    words = [r for r in stored if r.kind is not None and " " not in r.kind]
+    assert {r.kind: r.learnt for r in words} == {END: 1} | {f"w{i}": 1 for i in range(1000)}
+    assert sorted(r.at for r in stored if r.kind is not None) == list(range(len(stored) - 1))
