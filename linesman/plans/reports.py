@@ -166,7 +166,7 @@ def match_participation(spark: SparkSession, source: str) -> DataFrame:
     unique player keys.
     """
     st = _staged(spark, source)
-    pairs = (fk.keep_known_in_place(st.stats, "MatchID", st.match_keys)
+    pairs = (st.known_stats("MatchID", st.match_keys)
              .groupBy("MatchID", "PlayerID")
              .agg(F.count(F.lit(1)).alias("rows"), F.sum("Goals").alias("goals"),
                   F.sum("MinutesPlayed").alias("minutes"), F.sum("RedCards").alias("cards")))

@@ -71,3 +71,16 @@ def test_stat_rows_are_checked_without_a_shuffle(spark):
             assert "hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_keys_are_compared_once_each(spark, monkeypatch):
+    plans, store = [], fk.staged
+
+    def noted(df, purpose):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df, purpose)
+    monkeypatch.setattr(fk, "staged", noted)
+    df = spark.range(100).selectExpr("id % 4 as k")
+    assert fk.mark_missing_in_place(df, "k", spark.range(3), "m").filter("m").count() == 25
+    # In one plan, the join would be moved below the distinct, to every row.
+    assert plans and not any("Aggregate" in p and "LeftAnti" in p for p in plans)
