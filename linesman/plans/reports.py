@@ -16,6 +16,7 @@ from linesman.functions.numbers import mean_half_up, units_and_rest
 from linesman.functions.text import fold_name
 from linesman.operators import integrity as fk
 from linesman.plans import football as fb
+from linesman.sinks.files import staged
 from linesman.sources.tables import read_football
 
 
@@ -308,8 +309,13 @@ def stat_rows_per_match_check(spark: SparkSession, source: str, max_per_side: in
 
     Stat rows don't say for which side a player played, so a match is judged as a whole.
     """
-    stats = fb.clean(_staged(spark, source)).stats
+    most = 2 * max_per_side
+    stats = fb.clean(_staged(spark, source)).stats.select("MatchID", "PlayerID")
+    # Too many players take at least as many rows, so the rows of other matches are only counted.
+    full = staged(stats.groupBy("MatchID").agg(F.count("*").alias("n")).filter(F.col("n") > most)
+                  .select("MatchID"), "full-matches")
     # One row per player and match first, so that no match gathers repeated rows.
-    return (stats.groupBy("MatchID", "PlayerID").agg(F.count("*").alias("n")).groupBy("MatchID")
+    return (fk.keep_known(stats, "MatchID", full)
+            .groupBy("MatchID", "PlayerID").agg(F.count("*").alias("n")).groupBy("MatchID")
             .agg(F.count("*").alias("players"), F.sum("n").alias("stat_rows"))
-            .withColumn("excess", F.col("players") - 2 * max_per_side).filter("excess > 0"))
+            .withColumn("excess", F.col("players") - most).filter("excess > 0"))

@@ -4,6 +4,7 @@ from linesman.operators import integrity as fk
 from linesman.operators.anomaly import robust_scores
 from linesman.operators.dedup import keep_first
 from linesman.plans import football as fb
+from linesman.plans import reports
 from linesman.sources.tables import read_football
 from tests.compare import data_dir, normalized
 
@@ -84,3 +85,8 @@ def test_keys_are_compared_once_each(spark, monkeypatch):
     assert fk.mark_missing_in_place(df, "k", spark.range(3), "m").filter("m").count() == 25
     # In one plan, the join would be moved below the distinct, to every row.
     assert plans and not any("Aggregate" in p and "LeftAnti" in p for p in plans)
+
+
+def test_players_are_told_apart_only_in_matches_with_many_rows(spark):
+    plan = reports.stat_rows_per_match_check(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
