@@ -4,7 +4,7 @@ from linesman.operators import integrity as fk
 from linesman.operators.anomaly import robust_scores
 from linesman.operators.dedup import keep_first
 from linesman.plans import football as fb
-from linesman.plans import reports
+from linesman.plans import refresh, reports
 from linesman.sources.tables import read_football
 from tests.compare import data_dir, normalized
 
@@ -87,6 +87,11 @@ def test_keys_are_compared_once_each(spark, monkeypatch):
     assert plans and not any("Aggregate" in p and "LeftAnti" in p for p in plans)
 
 
+def test_hashes_are_counted_before_they_meet_the_parents(spark):
+    tables = fb.clean(fb.stage(read_football(spark, data_dir("odd")))).by_table()
+    assert "LeftAnti" not in refresh.approx_orphans_of(tables)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_players_are_told_apart_only_in_matches_with_many_rows(spark):
     plan = reports.stat_rows_per_match_check(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
