@@ -230,7 +230,7 @@ def approx_minutes_quantiles(spark: SparkSession, source: str,
     percentile is the exact value of rank ``ceil(q * n)``.
     """
     st = _staged(spark, source)
-    stats = fk.keep_known(st.stats, "MatchID", st.match_keys)
+    stats = st.known_stats("MatchID", st.match_keys)
     hist = (stats.filter(F.col("MinutesPlayed").isNotNull())
             .groupBy("PlayerID", "MinutesPlayed").agg(F.count(F.lit(1)).alias("c")))
     players = fb.clean(st).players.select("PlayerID", "TeamID")
