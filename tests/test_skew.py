@@ -6,6 +6,7 @@ from linesman.operators.dedup import keep_first
 from linesman.plans import football as fb
 from linesman.plans import refresh, reports
 from linesman.sources.tables import read_football
+from tests import golden
 from tests.compare import data_dir, normalized
 
 
@@ -87,11 +88,27 @@ def test_keys_are_compared_once_each(spark, monkeypatch):
     assert plans and not any("Aggregate" in p and "LeftAnti" in p for p in plans)
 
 
-def test_hashes_are_counted_before_they_meet_the_parents(spark):
-    tables = fb.clean(fb.stage(read_football(spark, data_dir("odd")))).by_table()
+def test_hashes_are_counted_before_they_meet_the_parents(spark, scratch):
+    tables = fb.clean(fb.stage(read_football(spark, golden.write_golden(spark, scratch)))).by_table()
     assert "LeftAnti" not in refresh.approx_orphans_of(tables)._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_players_are_told_apart_only_in_matches_with_many_rows(spark):
-    plan = reports.stat_rows_per_match_check(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+def test_stat_rows_are_counted_without_a_shuffle_by_match(spark, scratch):
+    source = golden.write_golden(spark, scratch)
+    staged = fb.stage(read_football(spark, source))
+    stats = fb.clean(staged).stats
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large key tables
+    try:
+        for df in (fb.profile_stats(staged), fb._stats_by_player(staged, {"known": staged.match_keys}),
+                   reports.approx_minutes_quantiles(spark, source),
+                   fk.orphan_counts(stats, [("PlayerID", staged.player_keys), ("MatchID", staged.match_keys)],
+                                    in_place=True)):
+            assert "hashpartitioning(MatchID" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_players_are_told_apart_only_in_matches_with_many_rows(spark, scratch):
+    source = golden.write_golden(spark, scratch)
+    plan = reports.stat_rows_per_match_check(spark, source)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
