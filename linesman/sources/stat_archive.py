@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesman.sinks.files import staged
-from linesman.sources.workbooks import INTEGER, bind_headers, non_empty, raw_cell, read_workbooks, typed
+from linesman.sources.workbooks import INTEGER, non_empty, read_columns, typed
 
 SHEET = "PlayerStats"
 INTEGERS = {"PlayerID": "bigint", "MatchID": "bigint", "Goals": "int", "Assists": "int",
@@ -15,9 +15,9 @@ INTEGERS = {"PlayerID": "bigint", "MatchID": "bigint", "Goals": "int", "Assists"
 MOMENT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 
-def _or_fail(name: str, value: Column) -> Column:
-    cell = raw_cell(name)
-    return F.when(non_empty(cell) & value.isNull(), F.raise_error(F.concat(
+def _or_fail(name: str) -> Column:
+    cell, value = F.col(name), F.col(f"typed_{name}")
+    return F.when(value.isNull() & non_empty(cell), F.raise_error(F.concat(
         F.lit(f"unreadable {name} in "), "SourceFile", F.lit(", row "), F.col("RowNumber").cast("string"),
         F.lit(": "), cell))).otherwise(value).alias(name)
 
@@ -28,11 +28,12 @@ def import_stats(spark: SparkSession, folder: str) -> DataFrame:
     Columns are found by their header.  An empty cell, or a column that a workbook lacks,
     gives null; other columns are ignored.  A cell that does not fit its column's type
     fails the job and is named, since an archive holds the only copy of its rows.  Sheets
-    may be as long as the format allows: they are decoded in small batches and written to
-    the shared folder once, so no task holds a sheet.
+    may be as long as the format allows: they are decoded in small batches, and the typed
+    rows are written to the shared folder once, so no task holds a sheet.
     """
-    rows = bind_headers(staged(read_workbooks(spark, folder).filter(F.col("SheetName") == SHEET), "stat-archive"))
-    moment = F.trim(raw_cell("RecordedAt"))
-    return rows.select(
-        *[_or_fail(name, typed(raw_cell(name), INTEGER, kind)) for name, kind in INTEGERS.items()],
-        _or_fail("RecordedAt", F.when(moment.rlike(MOMENT_TEXT), moment.try_cast("timestamp_ntz"))))
+    cells = read_columns(spark, folder, SHEET, [*INTEGERS, "RecordedAt"])
+    moment = F.trim("RecordedAt")
+    values = cells.withColumns({
+        **{f"typed_{name}": typed(F.col(name), INTEGER, kind) for name, kind in INTEGERS.items()},
+        "typed_RecordedAt": F.when(moment.rlike(MOMENT_TEXT), moment.try_cast("timestamp_ntz"))})
+    return staged(values.select(*[_or_fail(name) for name in (*INTEGERS, "RecordedAt")]), "stat-archive")

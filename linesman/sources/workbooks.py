@@ -13,14 +13,17 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
 from functools import cache
 from itertools import islice
 from xml.etree import ElementTree
 from xml.parsers import expat
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,8 +80,9 @@ def typed(cell: Column, kind: str, spark_type: str) -> Column:
         return cell
     t = F.trim(cell)
     if kind == INTEGER:
-        digits = F.regexp_extract(t, r"^(-?[0-9]+)", 1)
-        return F.when(t.rlike(INTEGER_TEXT), digits.try_cast(spark_type))
+        digits, number = F.regexp_extract(t, r"^(-?[0-9]+)", 1), t.try_cast(spark_type)
+        # Most cells hold a number just as it is written here, and need no pattern.
+        return F.when(number.cast("string") == t, number).when(t.rlike(INTEGER_TEXT), digits.try_cast(spark_type))
     day = F.when(t.rlike(DATE_TEXT), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
     return day if kind == DATE else day.cast("timestamp_ntz")
 
@@ -207,6 +211,9 @@ def type_check(sheet_rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # .xlsx decoding
 
+#: Sheet rows that an XML parser hands on together.
+ROWS_TOGETHER = 10_000
+
 SHEET_ROWS_SCHEMA = "SourceFile string, SheetName string, RowNumber int, Cells array<string>"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -267,16 +274,17 @@ def _cell_text(attributes: dict[str, str], text: str, shared: list[str], dates:
     return text
 
 
-class _SheetParser:
-    """Gathers the rows of a sheet while its XML streams by.
+#: A row's number and, by column, each cell's attributes and text.
+Row = tuple[int, dict[int, tuple[dict, str]]]
 
-    A row is its number and, by column, each cell's attributes and text.
-    """
+
+class _SheetParser:
+    """Gathers the rows of a sheet while its XML streams by."""
 
     ROW, CELL, VALUE, TEXT = (f"{_NS['m']} {name}" for name in ("row", "c", "v", "t"))
 
     def __init__(self):
-        self.rows: list[tuple[int, dict[int, tuple[dict, str]]]] = []
+        self.rows: list[Row] = []
         self.number, self.column, self.cells = 0, -1, {}
         self.attributes, self.texts, self.reads = {}, [], False
         self.parser = expat.ParserCreate(namespace_separator=" ")
@@ -308,7 +316,7 @@ class _SheetParser:
             self.texts.append(text)
 
 
-def _sheet_rows(archive: zipfile.ZipFile, path: str) -> Iterator[tuple[int, dict[int, tuple[dict, str]]]]:
+def _sheet_rows(archive: zipfile.ZipFile, path: str) -> Iterator[Row]:
     """The rows of a sheet; only those of one piece of its XML are held at a time."""
     sheet = _SheetParser()
     with archive.open(path) as part:
@@ -333,10 +341,104 @@ def _elements(archive: zipfile.ZipFile, path: str, within: str, name: str) -> It
                     holder.clear()
 
 
-def decode_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int, list]]:
-    """Sheet rows of one ``.xlsx`` archive: strings, numbers, dates, sparse cells.
+# Most sheets are written plainly: rows and cells have their places, a cell has one value or
+# one text, and there are no entities or comments.  Arrow reads these several times as fast.
+_PLAIN_START = re.compile(
+    rb'(?:<\?xml version="1.0"(?: encoding="(?i:utf-8)")?(?: standalone="[a-z]+")?\?>\s*)?'
+    rb'<worksheet (?:[^>]* )?xmlns="%s"[^>]*>[^!]*?<sheetData>' % re.escape(_NS["m"]).encode())
+_PLAIN_ROW = r'^\s*<row r="(?P<number>[0-9]+)"(?:[^>]*[^>/])?>$'
+_PLAIN_CELL = (r'^r="(?P<column>[A-Z]+)[0-9]+"(?P<attributes>(?: [a-z]+="[^"<]*")*)(?:/>|>(?:<v>(?P<value>[^<]*)</v>|'
+               r'<is><t(?: xml:space="preserve")?>(?P<text>[^<]*)</t></is>)</c>)$')
+_NOT_PLAIN = (b"&", b"\r", b"<!", b"<?")
+
+#: Row numbers, and for each row the texts of its cells.
+Rows = tuple[pa.Array, pa.Array]
+#: The text that a cell shows, by its attributes and what is written in it.
+Shown = Callable[[dict[str, str], str], str | None]
 
-    Sheets are read row by row, so memory holds the compressed file and its table of
+
+def _plain_rows(xml: bytes, shown: Shown) -> Rows | None:
+    """Whole rows of a sheet; None if they are not written plainly."""
+    if any(odd in xml for odd in _NOT_PLAIN):
+        return None
+    parts = pc.split_pattern(pa.array(xml.decode().split("</row>")[:-1], "string"), "<c ")
+    starts, flat = parts.offsets.to_numpy(), parts.flatten()
+    is_cell = np.ones(len(flat), bool)
+    is_cell[starts[:-1]] = False
+    heads = pc.extract_regex(flat.filter(pa.array(~is_cell)), _PLAIN_ROW)
+    cells = pc.extract_regex(flat.filter(pa.array(is_cell)), _PLAIN_CELL)
+    if heads.null_count or cells.null_count:
+        return None
+    column, attributes, value, text = cells.flatten()
+    column, attributes = column.dictionary_encode(), attributes.dictionary_encode()
+    texts = pc.if_else(pc.equal(value, ""), None, value)
+    for i, written in enumerate(attributes.dictionary.to_pylist()):  # a sheet has few kinds of cells
+        if not written:
+            continue
+        kind, chosen = dict(re.findall('([a-z]+)="([^"]*)"', written)), pc.equal(attributes.indices, i)
+        if kind.get("t") == "inlineStr":
+            texts = pc.if_else(chosen, text, texts)
+        else:
+            found = value.filter(chosen).dictionary_encode()
+            known = pa.array([shown(kind, v) for v in found.dictionary.to_pylist()], "string")
+            texts = pc.replace_with_mask(texts, chosen, known.take(found.indices))
+    at = np.array([_column_index(c) for c in column.dictionary.to_pylist()], int)[column.indices.to_numpy()]
+    row = np.repeat(np.arange(len(parts)), np.diff(starts) - 1)
+    widths = np.zeros(len(parts), int)
+    np.maximum.at(widths, row, at + 1)
+    ends = np.concatenate([[0], np.cumsum(widths)])
+    places = np.full(ends[-1], -1)
+    places[ends[row] + at] = np.arange(len(row))
+    return heads.field("number").cast("int32"), pa.ListArray.from_arrays(
+        pa.array(ends, "int32"), texts.take(pa.array(places, "int64", mask=places < 0)))
+
+
+def _plain_sheet(archive: zipfile.ZipFile, path: str, shown: Shown) -> Iterator[Rows | None]:
+    """The rows of a sheet, piece by piece; None where they are no longer written plainly."""
+    with archive.open(path) as part:
+        left = part.read(1 << 18)
+        start = _PLAIN_START.match(left)
+        left = left[start.end():] if start else b""
+        while start:
+            end = left.rfind(b"</row>") + len(b"</row>")
+            if end >= len(b"</row>"):
+                rows = _plain_rows(left[:end], shown)
+                if rows is None:
+                    break
+                yield rows
+                left = left[end:]
+            if left.lstrip().startswith(b"</sheetData>"):
+                while part.read(1 << 18):  # to the end, where the archive's checksum is compared
+                    pass
+                return
+            piece = part.read(1 << 18)
+            if not piece:
+                break
+            left += piece
+    yield None
+
+
+def _sheet(archive: zipfile.ZipFile, path: str, shown: Shown) -> Iterator[Rows]:
+    """The rows of a sheet; an XML parser reads those from the first odd piece on."""
+    done = 0
+    for rows in _plain_sheet(archive, path, shown):
+        if rows is not None:
+            done += len(rows[0])
+            yield rows
+            continue
+        others = islice(_sheet_rows(archive, path), done, None)
+        while some := list(islice(others, ROWS_TOGETHER)):
+            texts = [{at: shown(*cell) for at, cell in cells.items()} for _, cells in some]
+            yield pa.array([number for number, _ in some], "int32"), pa.array(
+                [[cells.get(i) for i in range(max(cells, default=-1) + 1)] for cells in texts], pa.list_(pa.string()))
+
+
+def decode_sheets(content: bytes, only: str | None = None) -> Iterator[tuple[str, Rows]]:
+    """Sheet names and rows of one ``.xlsx`` archive: strings, numbers, dates, sparse cells.
+
+    ``only`` names the one sheet to read, if not all.
+
+    Sheets are read piece by piece, so memory holds the compressed file and its table of
     shared texts, however long the sheets are.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -350,13 +452,23 @@ def decode_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int,
         from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
+
+        def shown(attributes: dict[str, str], text: str) -> str | None:
+            return _cell_text(attributes, text, shared, dates, from_1904)
         for sheet in book.find("m:sheets", _NS).findall("m:sheet", _NS):
+            if only is not None and sheet.get("name") != only:
+                continue
             target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
             path = target if target.startswith("xl/") else f"xl/{target}"
-            for number, found in _sheet_rows(z, path):
-                cells = {at: _cell_text(*cell, shared, dates, from_1904) for at, cell in found.items()}
-                yield (name, sheet.get("name"), number,
-                       [cells.get(i) for i in range(max(cells, default=-1) + 1)])
+            for rows in _sheet(z, path, shown):
+                yield sheet.get("name"), rows
+
+
+def decode_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int, list]]:
+    """The sheet rows of one workbook, row by row."""
+    for sheet, (numbers, cells) in decode_sheets(content):
+        for number, texts in zip(numbers.to_pylist(), cells.to_pylist()):
+            yield name, sheet, number, texts
 
 
 def _below(path: str, folder: str) -> str:
@@ -366,21 +478,23 @@ def _below(path: str, folder: str) -> str:
     return file[len(top):] if file.startswith(top) else file.rsplit("/", 1)[-1]
 
 
-#: Sheet rows that leave a Python worker together.
-ROWS_TOGETHER = 10_000
-
-
 def decoder(folder: str):
     """Decodes batches of files; each workbook is named by its path below ``folder``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = decode_workbook(_below(path, folder), bytes(content))
-                while some := list(islice(rows, ROWS_TOGETHER)):
-                    yield pd.DataFrame(some, columns=["SourceFile", "SheetName", "RowNumber", "Cells"])
+                name = _below(path, folder)
+                for sheet, (numbers, cells) in decode_sheets(bytes(content)):
+                    yield pd.DataFrame({"SourceFile": name, "SheetName": sheet, "RowNumber": numbers.to_numpy(),
+                                        "Cells": pd.Series(cells, dtype=pd.ArrowDtype(cells.type))})
     return run
 
 
+def _workbook_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+
+
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """Sheet rows of every workbook under ``path``, decoded on the executors.
 
@@ -388,9 +502,39 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
     Python task; scale comes from the number of files, which Spark spreads
     over the cluster.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(decoder(path), SHEET_ROWS_SCHEMA)
+    return _workbook_files(spark, path, glob).mapInPandas(decoder(path), SHEET_ROWS_SCHEMA)
+
+
+def _column_texts(cells: pa.Array, at: int | None) -> pa.Array:
+    """The texts in one column of a sheet's rows; null where a row is shorter."""
+    starts = cells.offsets.to_numpy().astype("int64")
+    if at is None:
+        return pa.nulls(len(cells), "string")
+    return cells.values.take(pa.array(starts[:-1] + at, mask=starts[:-1] + at >= starts[1:]))
+
+
+def read_columns(spark: SparkSession, path: str, sheet: str, names: Sequence[str],
+                 glob: str = "*.xlsx") -> DataFrame:
+    """The texts below the given headers in one sheet of every workbook under ``path``.
+
+    One row for each data row, with its ``SourceFile`` and ``RowNumber``; a column that a
+    workbook lacks is null.  For long sheets, since no row is joined with its header.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file, content in zip(batch["path"], batch["content"]):
+                header = None
+                for _, (numbers, cells) in decode_sheets(bytes(content), sheet):
+                    if header is None:
+                        if not len(numbers) or numbers[0].as_py() != 1:
+                            break  # without a header, nothing tells what the cells are
+                        header, numbers, cells = cells[0].as_py(), numbers[1:], cells[1:]
+                    texts = {name: _column_texts(cells, header.index(name) if name in header else None)
+                             for name in names}
+                    yield pd.DataFrame({"SourceFile": _below(file, path), "RowNumber": numbers.to_numpy(), **{
+                        name: pd.Series(found, dtype=pd.ArrowDtype(found.type)) for name, found in texts.items()}})
+    return _workbook_files(spark, path, glob).mapInPandas(
+        run, ", ".join(["SourceFile string", "RowNumber int", *[f"{name} string" for name in names]]))
 
 
 def workbook_extract(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import collections
 import datetime as dt
+import io
+import zipfile
 
 import pytest
 
 from linesman.sources import workbook_sql, workbooks
 from tests.compare import assert_same, data_dir, normalized
-from tests.xlsx import write_xlsx
+from tests.xlsx import MAIN, write_xlsx
 
 CASES = [
     (workbooks.workbook_extract, workbook_sql.WORKBOOK_EXTRACT),
@@ -85,3 +87,39 @@ def test_line_breaks_do_not_fit_numbers_and_dates(spark):
             ("a.xlsx", "Players", 2, ["12\n", "2000-01-01\n"])]
     row = workbooks.extract(sheet_rows(spark, rows))[0].first()
     assert (row["PlayerID"], row["DateOfBirth"]) == (None, None)
+
+
+def sheet_xml(*rows: str) -> bytes:
+    """A made-up workbook with one sheet and two shared texts."""
+    out = io.BytesIO()
+    write_xlsx(out, {"Teams": [(1, ["Paris", "Lyon"])]})
+    changed = io.BytesIO()
+    with zipfile.ZipFile(out) as old, zipfile.ZipFile(changed, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name) if "sheet1" not in name else
+                         f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(rows)}</sheetData></worksheet>')
+    return changed.getvalue()
+
+
+PLAIN = ['<row r="1"><c r="A1" t="s"><v>1</v></c><c r="C1" t="inlineStr"><is><t></t></is></c></row>',
+         '<row r="2" spans="1:2"><c r="B2" s="1"/></row>', '<row r="4"></row>',
+         '<row r="5"><c r="AA5" t="b"><v>1</v></c><c r="B5"><v>7.0</v></c></row>']
+TEXTS = [(1, ["Lyon", None, ""]), (2, [None, None]), (4, []), (5, [None, "7.0"] + [None] * 24 + ["TRUE"])]
+
+
+def test_plain_sheets_need_no_xml_parser(monkeypatch):
+    monkeypatch.setattr(workbooks, "_SheetParser", None)
+    rows = list(workbooks.decode_workbook("x", sheet_xml(*PLAIN)))
+    assert rows == [("x", "Teams", number, texts) for number, texts in TEXTS]
+
+
+@pytest.mark.parametrize("odd, texts", [
+    ('<row r="6"><c r="A6" t="inlineStr"><is><t>A &amp; B</t></is></c></row>', ["A & B"]),
+    ('<row r="6"><!-- <c r="B6"/> --><c r="A6"><f>1+1</f><v>2</v></c></row>', ["2"]),
+    ("<row r='6'><c t='s' r='A6'><v>0</v></c></row>", ["Paris"]), ('<row r="6"/>', []),
+    ('<row><c t="inlineStr"><is><r><t>A</t></r><r><t>B</t></r></is></c></row>', ["AB"])])
+def test_odd_rows_are_read_as_well(odd, texts):
+    for before in (PLAIN, PLAIN + [f'<row r="5"><c r="A5"><v>{i}</v></c></row>' for i in range(9000)]):
+        rows = list(workbooks.decode_workbook("x", sheet_xml(*before, odd)))
+        assert len(rows) == len(before) + 1 and rows[-1] == ("x", "Teams", 6, texts)
+        assert rows[:4] == [("x", "Teams", number, shown) for number, shown in TEXTS]
